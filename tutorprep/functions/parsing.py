@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNSIGNED_NUMBER = r"[0-9]{1,9}(?:[.][0-9]+)?"
+# In these patterns, \d matches ASCII digits only.
+UNSIGNED_NUMBER = r"\d{1,9}(?:\.\d+)?"
 PADDED_NUMBER = rf" *-?{UNSIGNED_NUMBER} *"
-
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{1,6})?"
-
-
-def _captured(text: Column, pattern: str, data_type: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(data_type)
+_TIMESTAMP = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 
 def timestamp_token(text: Column, index: int) -> Column:
@@ -45,7 +38,8 @@ def parse_minute(date: Column, time_of_day: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``; a zone or other text after a space is ignored."""
-    return _captured(text, rf"\A({_DATE} {_TIME_OF_DAY})(?: |\z)", "timestamp_ntz")
+    moment = F.substring_index(text, " ", 2).try_cast("timestamp_ntz")
+    return F.when(text.rlike(rf"\A{_TIMESTAMP}(?: |\z)"), moment)
 
 
 def to_float(text: Column, pattern: str = PADDED_NUMBER) -> Column:
@@ -58,7 +52,8 @@ def to_float(text: Column, pattern: str = PADDED_NUMBER) -> Column:
 
 def suffix_number(text: Column, marker: str = "Box") -> Column:
     """The integer that makes up everything after the first ``marker``."""
-    return _captured(text, rf"(?s)\A(?>.*?{re.escape(marker)})([0-9]{{1,9}})\z", "int")
+    suffix = F.substr(text, F.instr(text, marker) + len(marker))
+    return F.when(text.contains(marker) & suffix.rlike(r"\A\d{1,9}\z"), suffix.try_cast("int"))
 
 
 def starts_with_digit(text: Column) -> Column:

@@ -40,8 +40,9 @@ class ProgressTable:
             blocked = keep_keys(stored, "transaction_id", blocklist)
             blocked = stage(blocked.select("student_id", "event_minute", "row_id"), "blocked")
             gaps = blocked.groupBy("student_id").agg(F.min(position).alias("first_gap"))
-            affected = exclude_keys(lookup(stored, gaps, ["student_id"], "inner"), "row_id", blocked)
-            recomputed = running_progress(affected, *_INPUTS, "first_gap")
+            affected = lookup(stored, gaps, ["student_id"], "inner")
+            remaining = exclude_keys(affected, "row_id", blocked)
+            recomputed = running_progress(remaining, *_INPUTS, "first_gap")
             repaired = recomputed.where(position > F.col("first_gap")).drop("first_gap")
             self.table.upsert(label, repaired, remove=blocked)
         return self._report(label)

@@ -6,7 +6,7 @@ student, so the estimates stay in a table and are never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorprep.operators.columns import select_as
@@ -37,8 +37,8 @@ def _evaluate(cells: DataFrame, estimates: DataFrame) -> DataFrame:
     ``ease`` is an ability or a negated difficulty, which makes the two kinds alike.
     """
     for kind in ("student", "step"):
-        side = select_as(keep_equal(estimates, "kind", kind), {"entity": kind, "ease": f"{kind}_ease"})
-        cells = lookup(cells, side, [kind])
+        names = {"entity": kind, "ease": f"{kind}_ease"}
+        cells = lookup(cells, select_as(keep_equal(estimates, "kind", kind), names), [kind])
     chance, n_attempts = F.col("chance"), F.col("n_attempts")
     terms = {
         "slope": F.col("n_correct") - n_attempts * chance,
@@ -76,25 +76,21 @@ def fit_ability_difficulty(
     )
     ease, sign = F.col("ease"), F.when(F.col("kind") == "student", 1).otherwise(-1)
     newton = F.greatest(F.least(F.expr("slope / curvature"), F.lit(MAX_STEP)), F.lit(-MAX_STEP))
-    progress = [
-        F.max(F.abs("slope") / (F.col("n_attempts") + 1)).alias("worst"),
-        F.avg(sign * ease).alias("offset"),
-        F.avg(sign * newton).alias("drift"),
-    ]
+    steepness = F.abs("slope") / (F.col("n_attempts") + 1)
+    progress = F.max(steepness), F.avg(sign * ease), F.avg(sign * newton)
 
     estimates, share, previous = stage(_first_guess(cells), "estimates"), BOLD_SHARE, float("inf")
     for _ in range(max_passes):
-        observation = Observation()
-        evaluated = stage(_evaluate(cells, estimates).observe(observation, *progress), "estimates")
-        seen = observation.get
-        if (seen.get("worst") or 0.0) <= tolerance:
+        evaluated = stage(_evaluate(cells, estimates), "estimates")
+        worst, mean_estimate, mean_step = evaluated.agg(*progress).first()
+        if worst is None or worst <= tolerance:
             estimate = (sign * ease).alias("estimate")
             return evaluated.select("kind", "entity", "n_attempts", "n_correct", estimate)
-        if seen["worst"] >= previous:
+        if worst >= previous:
             share = CAUTIOUS_SHARE
-        previous = seen["worst"]
+        previous = worst
         # Raising all abilities and difficulties alike changes no chance, so that shift can be set
         # at once to what the prior prefers: a mean of zero.
-        shift = seen["offset"] + share * seen["drift"]
+        shift = mean_estimate + share * mean_step
         estimates = evaluated.withColumn("ease", ease + share * newton - sign * shift)
     raise RuntimeError(f"The estimates did not converge in {max_passes} passes")

@@ -6,7 +6,8 @@ from collections.abc import Collection, Iterable, Mapping
 from itertools import chain, count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tutorprep.functions.names import named
 from tutorprep.functions.values import translate
@@ -48,6 +49,16 @@ def select_as(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*(named(old).alias(new) for old, new in mapping.items()))
 
 
+def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are both filtered on and kept.
+
+    Spark pushes a filter below a projection by copying its expressions, which would compute these
+    twice. It does not do so with the output of a generator; filters on other columns still pass.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(values)))
+
+
 def move_first(df: DataFrame, *names: str) -> DataFrame:
     others = [name for name in df.columns if name not in names]
     return df.select(*map(named, [*names, *others]))

@@ -162,67 +162,67 @@ class History:
     def _want(self, kind: str, column: str | None) -> Column:
         return F.col(self._wanted.setdefault((kind, column), f"{self._prefix}{len(self._wanted)}"))
 
-    def _measures(self, partition: list[Column]) -> dict[str, _Measure]:
-        order = [named(name) for name in self.order_by]
-        rows = Window.partitionBy(*partition).orderBy(*order)
+    def _window(self, *more_keys: str) -> WindowSpec:
+        partitioned = Window.partitionBy(*map(named, [*self.keys, *more_keys]))
+        return partitioned.orderBy(*map(named, self.order_by))
+
+    def _measure(self, kind: str, column: str | None, rows: WindowSpec) -> _Measure:
+        name = self._wanted[kind, column]
+        value = F.lit(1) if column is None else named(column)
+        own, carried = F.col(name), F.col(f"{name}_carry")
         blocks = Window.partitionBy("_carry_key").orderBy("_carry_block")
-        measures = {}
-        for (kind, column), name in self._wanted.items():
-            value = F.lit(1) if column is None else named(column)
-            own, carried = F.col(name), F.col(f"{name}_carry")
-            if kind == "sum":
-                measures[name] = _Measure(
-                    within_block=F.sum(value).over(_up_to_here(rows)),
-                    block_total=F.sum(value),
-                    carry=F.sum(own).over(_before_here(blocks)),
-                    with_carry=F.coalesce(own + carried, own, carried),
-                )
-            elif kind == "max":
-                measures[name] = _Measure(
-                    within_block=F.max(value).over(_up_to_here(rows)),
-                    block_total=F.max(value),
-                    carry=F.max(own).over(_before_here(blocks)),
-                    with_carry=F.greatest(own, carried),
-                )
-            else:
-                measures[name] = _Measure(
-                    within_block=F.lag(value).over(rows),
-                    block_total=F.max_by(value, F.struct(*order)),
-                    carry=F.lag(own).over(blocks),
-                    with_carry=F.when(F.col("_place") == 1, carried).otherwise(own),
-                )
-        return measures
-
-    def add_values(self, frame: DataFrame, source: DataFrame, blocks: Blocks) -> DataFrame:
-        """Add the wanted values to ``frame``, which holds the rows of ``source``."""
-        partition = [named(name) for name in self.keys]
-        if not blocks.any_hot:
-            measures = self._measures(partition)
-            return frame.withColumns({name: m.within_block for name, m in measures.items()})
-
-        partition.append(F.col(self._block))
-        measures = self._measures(partition)
+        if kind == "sum":
+            return _Measure(
+                within_block=F.sum(value).over(_up_to_here(rows)),
+                block_total=F.sum(value),
+                carry=F.sum(own).over(_before_here(blocks)),
+                with_carry=F.coalesce(own + carried, own, carried),
+            )
+        if kind == "max":
+            return _Measure(
+                within_block=F.max(value).over(_up_to_here(rows)),
+                block_total=F.max(value),
+                carry=F.max(own).over(_before_here(blocks)),
+                with_carry=F.greatest(own, carried),
+            )
+        return _Measure(
+            within_block=F.lag(value).over(rows),
+            block_total=F.max_by(value, F.struct(*map(named, self.order_by))),
+            carry=F.lag(own).over(blocks),
+            with_carry=F.when(F.col("_place") == 1, carried).otherwise(own),
+        )
+
+    def _measures(self, rows: WindowSpec) -> dict[str, _Measure]:
+        return {name: self._measure(*wanted, rows) for wanted, name in self._wanted.items()}
+
+    def add_by_window(self, frame: DataFrame) -> DataFrame:
+        """Add the wanted values where no key is hot."""
+        measures = self._measures(self._window())
+        return frame.withColumns({name: each.within_block for name, each in measures.items()})
+
+    def add_by_blocks(self, frame: DataFrame, source: DataFrame, blocks: Blocks) -> DataFrame:
+        """Add the wanted values to ``frame``, which holds the same rows as ``source``."""
         frame = blocks.assign(frame, self._block)
+        window = self._window(self._block)
+        measures = self._measures(window)
         if not measures:
             return frame
         carries = (
             blocks.assign(source, "_carry_block", hot_only=True)
             .groupBy(blocks.key.alias("_carry_key"), "_carry_block")
-            .agg(*(m.block_total.alias(name) for name, m in measures.items()))
-            .withColumns({f"{name}_carry": m.carry for name, m in measures.items()})
+            .agg(*(each.block_total.alias(name) for name, each in measures.items()))
+            .withColumns({f"{name}_carry": each.carry for name, each in measures.items()})
             .drop(*measures)
-            .where(F.col("_carry_block") > 0)
-        )
-        place = F.row_number().over(
-            Window.partitionBy(*partition).orderBy(*map(named, self.order_by))
         )
-        same_block = [blocks.key == F.col("_carry_key"), F.col(self._block) == F.col("_carry_block")]
+        same_key = blocks.key == F.col("_carry_key")
+        same_block = F.col(self._block) == F.col("_carry_block")
+        within_block = {name: each.within_block for name, each in measures.items()}
         # Without the repartition, Spark would reuse any earlier partitioning by the keys alone.
         return (
-            frame.repartition(*partition)
-            .withColumns({"_place": place, **{n: m.within_block for n, m in measures.items()}})
-            .join(F.broadcast(carries), same_block, "left")
-            .withColumns({name: m.with_carry for name, m in measures.items()})
+            frame.repartition(*map(named, [*self.keys, self._block]))
+            .withColumns({"_place": F.row_number().over(window), **within_block})
+            .join(F.broadcast(carries), same_key & same_block, "left")
+            .withColumns({name: each.with_carry for name, each in measures.items()})
             .drop("_place", "_carry_key", "_carry_block")
         )
 
@@ -266,9 +266,14 @@ class OrderedScan:
         sample = sample_positions(self._rows, needed)
         layouts = [Blocks(self._rows, sample, each.keys, each.order_by) for each in histories]
 
-        frame = self._rows
+        frame, grouped_by = self._rows, None
         for history, blocks in zip(histories, layouts):
-            frame = history.add_values(frame, self._rows, blocks)
+            if blocks.any_hot:
+                frame, grouped_by = history.add_by_blocks(frame, self._rows, blocks), None
+                continue
+            if grouped_by is None or not grouped_by <= set(history.keys):
+                frame, grouped_by = frame.repartition(*map(named, history.keys)), set(history.keys)
+            frame = history.add_by_window(frame)
         for history, blocks in zip(histories, layouts):
             frame = history.add_attached(frame, blocks)
         helpers = [name for name in frame.columns if name.startswith(self._PREFIX)]

@@ -18,10 +18,10 @@ SEED = 42
 BUCKETS = 10_000
 
 
-def hash_bucket(key: Column, seed: int | str = SEED, buckets: int = BUCKETS) -> Column:
+def hash_bucket(key: Column, seed: int = SEED) -> Column:
     """A bucket that depends only on the seed and the key, and that any tool with MD5 can redo."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % BUCKETS).cast("int")
 
 
 def hash_split(

@@ -36,10 +36,14 @@ class CleanedLog(NamedTuple):
 
 
 def normalise_names(raw: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
-    """Give columns and problems the names that the later stages know them by."""
+    """Give the columns the names that the later stages know them by."""
     passing = [name for name in raw.columns if name not in spec.renamed]
     names = {**free_names(passing, [*DERIVED_COLUMNS, *spec.renamed.values()]), **spec.renamed}
-    return recode_values(rename_columns(raw, names), "problem_name", spec.problem_spellings)
+    return rename_columns(raw, names)
+
+
+def respell_problems(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
+    return recode_values(rows, "problem_name", spec.problem_spellings)
 
 
 def attempt_columns(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
@@ -62,6 +66,6 @@ def clean_log(
     graded = require_non_null(rows, ["outcome"])
     survey, actions = branch_rows(graded, "problem_name", spec.survey_problem)
     answers = exclude_values(actions, "response_type", spec.hint_responses)
-    attempts = exclude_values(answers, "selection", spec.buttons)
+    attempts = respell_problems(exclude_values(answers, "selection", spec.buttons), spec)
     present = [name for name in SURVEY_COLUMNS if name in survey.columns]
     return CleanedLog(attempt_columns(attempts, spec), survey.select(*present))

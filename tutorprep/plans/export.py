@@ -7,16 +7,17 @@ tables ``survey_answers``, ``quarantine/*`` and ``reports/*``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorprep import files
-from tutorprep.operators.columns import move_first
+from tutorprep.functions.csv_text import NULL_MARKERS
+from tutorprep.operators.columns import encode_label, move_first
 from tutorprep.operators.ordering import sort_rows
 from tutorprep.operators.progress import BY_MINUTE, Timeline
 from tutorprep.operators.rows import keep_equal, union_all
@@ -25,16 +26,10 @@ from tutorprep.plans.cleaning import clean_log
 from tutorprep.plans.demographics import invalid_ages
 from tutorprep.plans.features import AgePolicy, engineer_features, feature_keys
 from tutorprep.plans.validation import CheckedAttempts, validate_attempts
-from tutorprep.sources.datasets import (
-    read_csv,
-    write_csv,
-    write_indexed_csv,
-    write_table,
-    write_tables,
-)
+from tutorprep.sources.datasets import read_csv, write_csv, write_indexed_csv, write_table
 from tutorprep.sources.exports import read_log_csv
 from tutorprep.spec import TUTOR_LOG, LogSpec
-from tutorprep.workspace import run_together, scratch_space
+from tutorprep.workspace import run_together, scratch_space, stage
 
 
 class Dataset(NamedTuple):
@@ -61,16 +56,20 @@ _RUN_MARKER = "_RUN"
 
 @dataclass(frozen=True)
 class ExportOptions:
-    """See ``engineer_features`` for ``ages``, and ``validate_attempts`` for ``strict``."""
+    """See ``engineer_features`` for ``ages``, and ``validate_attempts`` for ``strict``.
+
+    ``headers`` gives columns other names in the CSV files, as ``DISPLAY_HEADERS`` does.
+    """
 
     spec: LogSpec = TUTOR_LOG
     ages: AgePolicy = "all"
     timeline: Timeline = BY_MINUTE
     strict: bool = False
+    headers: Mapping[str, str] = field(default_factory=dict)
 
 
 class DatasetExport:
-    """One export of a log into a folder.
+    """One export of the named datasets of a log into a folder.
 
     The log is cleaned once, and the cleaned and the engineered rows are each sorted once; the
     split datasets are filters of those. Without ``assignments``, students are split by hash.
@@ -83,72 +82,90 @@ class DatasetExport:
         assignments: DataFrame | None,
         out_dir: str,
         options: ExportOptions = ExportOptions(),
+        names: Iterable[str] = DATASETS,
     ):
         self.out_dir = out_dir
         self._spark = log.sparkSession
         self._log = clean_log(log, blocklist, options.spec)
         self._assignments = assignments
         self._options = options
+        self._datasets = {name: DATASETS[name] for name in names}
+        self._needs_features = any(dataset.engineered for dataset in self._datasets.values())
+        self._needs_splits = any(dataset.split_name for dataset in self._datasets.values())
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        """The cleaned attempts in file order, led by their ``split_name``."""
-        return sort_rows(move_first(self._attempts.cleaned, "split_name"), ["row_id"])
+        """The cleaned attempts in file order, led by ``split_name`` if any dataset is split."""
+        rows = self._checked.cleaned if self._needs_features else stage(self._attempts, "attempts")
+        return sort_rows(rows, ["row_id"])
 
     @cached_property
     def engineered(self) -> DataFrame:
-        """The feature table by student and time, led by ``split_name``."""
+        """The feature table by student and time, led by ``split_name`` if any dataset is split."""
         spec, ages, timeline = self._options.spec, self._options.ages, self._options.timeline
-        features = engineer_features(self._attempts.valid, self._survey, spec, ages, timeline)
+        features = engineer_features(self._checked.valid, self._survey, spec, ages, timeline)
+        if self._needs_splits:
+            features = move_first(features, "split_name")
         order = dict.fromkeys([timeline.entity, *timeline.order_by, *feature_keys(ages)])
-        return sort_rows(move_first(features, "split_name"), list(order))
+        return sort_rows(features, list(order))
 
-    def write(self, names: Iterable[str] = DATASETS, resume: bool = False) -> list[str]:
-        """Write the named datasets, replacing earlier ones, and return the names of those reused.
+    def write(self, resume: bool = False) -> list[str]:
+        """Write the datasets, replacing earlier ones, and return the names of those reused.
 
         With ``resume``, the folder's latest run is continued: the datasets that it completed stay
         untouched. Partial ones, and those left from still earlier runs, are written again.
         """
-        run = files.read_marker(self._spark, self._path(_RUN_MARKER)) if resume else None
+        run = self._run_of(self.out_dir) if resume else None
         if not run:
             run = uuid.uuid4().hex
-            files.write_marker(self._spark, self._path(_RUN_MARKER), run)
-        runs = {name: files.read_marker(self._spark, self._marker(name)) for name in names}
-        pending = [name for name in runs if runs[name] != run]
+            files.write_marker(self._spark, f"{self.out_dir}/{_RUN_MARKER}", run)
+        reused = [name for name in self._datasets if self._run_of(f"{self.out_dir}/{name}") == run]
+        pending = [name for name in self._datasets if name not in reused]
         if pending:
-            self._write_side_tables([DATASETS[name] for name in pending])
+            self._write_side_tables()
             kinds = [
                 [name for name in pending if DATASETS[name].engineered],
                 [name for name in pending if not DATASETS[name].engineered],
             ]
             self._together(partial(self._write_kind, kind, run) for kind in kinds if kind)
-        return [name for name in runs if name not in pending]
+        return reused
 
     @cached_property
-    def _attempts(self) -> CheckedAttempts:
+    def _attempts(self) -> DataFrame:
         attempts = self._log.attempts
+        if not self._needs_splits:
+            return attempts
         if self._assignments is None:
-            attempts = hash_split(attempts, "student_id").drop("bucket_no")
-        else:
-            attempts = split_by_group(
-                attempts, "student_id", self._assignments, keep_unassigned=True
-            )
-        return validate_attempts(attempts, self._options.spec, self._options.strict).staged()
+            return move_first(hash_split(attempts, "student_id").drop("bucket_no"), "split_name")
+        assigned = split_by_group(attempts, "student_id", self._assignments, keep_unassigned=True)
+        return move_first(assigned, "split_name")
+
+    @cached_property
+    def _checked(self) -> CheckedAttempts:
+        return validate_attempts(self._attempts, self._options.spec, self._options.strict).staged()
 
     @cached_property
     def _survey(self) -> DataFrame:
-        return write_table(self._log.survey, self._path("survey_answers"))
+        return write_table(self._log.survey, f"{self.out_dir}/survey_answers")
 
-    def _write_side_tables(self, datasets: Sequence[Dataset]) -> None:
+    def _write_side_tables(self) -> None:
         """These come first, so that a complete dataset never lacks its quarantine or report."""
-        attempts, survey = self._together([lambda: self._attempts, lambda: self._survey])
-        tables = {}
-        if any(dataset.engineered for dataset in datasets):
-            tables["quarantine/attempts"] = attempts.rejected.drop("split_name")
-            tables["quarantine/ages"] = invalid_ages(survey, self._options.spec)
-        if self._assignments is not None and any(dataset.split_name for dataset in datasets):
-            tables["reports/split_conflicts"] = conflicting_splits(self._assignments, "student_id")
-        write_tables(tables, self.out_dir)
+        self._together([self._write_rejected, self._write_survey, self._write_conflicts])
+
+    def _write_rejected(self) -> None:
+        if self._needs_features:
+            rejected = self._checked.rejected.drop("split_name")
+            write_table(rejected, f"{self.out_dir}/quarantine/attempts")
+
+    def _write_survey(self) -> None:
+        survey = self._survey
+        if self._needs_features:
+            write_table(invalid_ages(survey, self._options.spec), f"{self.out_dir}/quarantine/ages")
+
+    def _write_conflicts(self) -> None:
+        if self._needs_splits and self._assignments is not None:
+            conflicts = conflicting_splits(self._assignments, "student_id")
+            write_table(conflicts, f"{self.out_dir}/reports/split_conflicts")
 
     def _write_kind(self, names: Sequence[str], run: str) -> None:
         """Write datasets that are all cleaned or all engineered."""
@@ -156,69 +173,66 @@ class DatasetExport:
         self._together(partial(self._write_dataset, name, rows, run) for name in names)
 
     def _write_dataset(self, name: str, rows: DataFrame, run: str) -> None:
-        engineered, split_name = DATASETS[name]
+        (engineered, split_name), folder = DATASETS[name], f"{self.out_dir}/{name}"
         if split_name:
             rows = keep_equal(rows, "split_name", split_name)
         if engineered or split_name:
-            write_csv(rows.drop("split_name", "row_id", "copy_no"), self._path(name))
+            write_csv(rows.drop("split_name", "row_id", "copy_no"), folder, self._options.headers)
         else:
-            write_indexed_csv(rows.drop("split_name"), self._path(name), "row_id", is_sorted=True)
-        files.write_marker(self._spark, self._marker(name), run)
+            write_indexed_csv(rows.drop("split_name"), folder, "row_id", self._options.headers)
+        files.write_marker(self._spark, f"{folder}/{_RUN_MARKER}", run)
 
-    def _path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
+    def _run_of(self, folder: str) -> str | None:
+        return files.read_marker(self._spark, f"{folder}/{_RUN_MARKER}")
 
-    def _marker(self, name: str) -> str:
-        return f"{self.out_dir}/{name}/{_RUN_MARKER}"
-
-    def _together(self, actions: Iterable[Callable]) -> list:
-        return run_together(self._spark, actions)
+    def _together(self, actions: Iterable[Callable[[], None]]) -> None:
+        run_together(self._spark, actions)
 
 
 def read_datasets(
-    spark: SparkSession, out_dir: str, names: Iterable[str], **options: object
+    spark: SparkSession,
+    out_dir: str,
+    names: Iterable[str],
+    headers: Mapping[str, str] | None = None,
+    null_markers: Collection[str] = NULL_MARKERS,
 ) -> DataFrame:
-    """Stack written datasets by column name, with each row's source in ``dataset``.
-
-    ``options`` go to ``read_csv``.
-    """
+    """Stack written datasets by column name, with each row's source in ``dataset``."""
 
     def read(name: str) -> DataFrame:
-        rows = read_csv(spark, f"{out_dir}/{name}", **options)
+        rows = read_csv(spark, f"{out_dir}/{name}", headers, null_markers)
         return rows.select(F.lit(name).alias("dataset"), "*")
 
     return union_all(run_together(spark, (partial(read, name) for name in names)))
 
 
-def describe_datasets(spark: SparkSession, out_dir: str) -> DataFrame:
+def describe_datasets(
+    spark: SparkSession, out_dir: str, options: ExportOptions = ExportOptions()
+) -> DataFrame:
     """One row per dataset, counted from its files: rows, students and right answers.
 
     Engineered datasets also have their number of ``Next`` moves and their mean ``total_pc``.
     """
+    written = read_datasets(spark, out_dir, DATASETS, options.headers, null_markers=())
     per_student = (
-        read_datasets(spark, out_dir, DATASETS, null_markers=())
+        encode_label(written, "outcome", options.spec.labels)
         .groupBy("dataset", "student_id")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(F.col("outcome") == "CORRECT").alias("n_correct"),
+            F.sum("outcome").alias("n_correct"),
             F.count_if(F.col("step_order") == "Next").alias("n_next"),
             F.sum(F.col("total_pc").cast("double")).alias("total_pc"),
         )
     )
     even_if_empty = spark.range(1).select(F.explode(F.lit(list(DATASETS))).alias("dataset"))
     is_engineered = F.col("dataset").isin("data_engineered", *ENGINEERED_SPLITS)
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
     return (
         union_all([per_student, even_if_empty])
         .groupBy("dataset")
         .agg(
-            total("n_rows").alias("n_rows"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
             F.count("student_id").alias("n_students"),
-            total("n_correct").alias("n_correct"),
-            F.when(is_engineered, total("n_next")).alias("n_next"),
+            F.zeroifnull(F.sum("n_correct")).alias("n_correct"),
+            F.when(is_engineered, F.zeroifnull(F.sum("n_next"))).alias("n_next"),
             (F.sum("total_pc") / F.sum("n_rows")).alias("mean_total_pc"),
         )
     )
@@ -238,9 +252,10 @@ def export_datasets(
     """
     spark = log.sparkSession
     with scratch_space(spark):
-        reused = DatasetExport(log, blocklist, assignments, out_dir, options).write(resume=resume)
-    manifest = describe_datasets(spark, out_dir).withColumn("reused", F.col("dataset").isin(reused))
-    return move_first(manifest, "dataset", "reused")
+        reused = DatasetExport(log, blocklist, assignments, out_dir, options).write(resume)
+    manifest = describe_datasets(spark, out_dir, options)
+    marked = manifest.withColumn("reused", F.col("dataset").isin(reused))
+    return move_first(marked, "dataset", "reused")
 
 
 def prepare_from_csv(

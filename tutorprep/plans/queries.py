@@ -14,26 +14,28 @@ from tutorprep.operators import profiling, splitting
 from tutorprep.operators.columns import move_last
 from tutorprep.operators.components import linked_groups
 from tutorprep.operators.rows import require_non_null
-from tutorprep.plans import demographics, discovery, export, histories
+from tutorprep.plans import demographics, discovery, export, histories, steps
 from tutorprep.plans.export import CLEANED_SPLITS, ENGINEERED_SPLITS, DatasetExport, ExportOptions
 from tutorprep.plans.features import RUNNING_FEATURES, AgePolicy
 from tutorprep.sources import exports
 from tutorprep.sources.datasets import read_indexed_csv, write_table, write_tables
 from tutorprep.study import Study
+from tutorprep.workspace import cached
 
 
 def _exported(study: Study, names: Sequence[str], ages: AgePolicy = "all") -> DatasetExport:
     is_split = any(export.DATASETS[name].split_name for name in names)
     assignments = study.assignments if is_split else None
-    out_dir = study.new_folder("datasets")
-    job = DatasetExport(study.log, study.blocklist, assignments, out_dir, ExportOptions(ages=ages))
-    job.write(names)
+    out_dir, options = study.new_folder("datasets"), ExportOptions(ages=ages)
+    job = DatasetExport(study.log, study.blocklist, assignments, out_dir, options, names)
+    job.write()
     return job
 
 
 def _valid_and_rejected(study: Study) -> list[DataFrame]:
     outputs = {"attempts": study.checked.valid, "quarantine/attempts": study.checked.rejected}
-    return write_tables(outputs, study.new_folder("checked"))
+    with cached(study.checked.parsed):
+        return write_tables(outputs, study.new_folder("checked"))
 
 
 def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def read_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the log to graded attempts and useful columns, and write ``data_cleaned``."""
-    return _exported(Study(spark, data_dir), ["data_cleaned"]).cleaned.drop("split_name")
+    return _exported(Study(spark, data_dir), ["data_cleaned"]).cleaned
 
 
 def reload_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +119,13 @@ def latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the feature table, with a copy of each attempt per age answer."""
-    return _exported(Study(spark, data_dir), ["data_engineered"]).engineered.drop("split_name")
+    return _exported(Study(spark, data_dir), ["data_engineered"]).engineered
 
 
 def engineer_features_last_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the feature table, with one age per student and one row per attempt."""
     job = _exported(Study(spark, data_dir), ["data_engineered"], ages="last")
-    return job.engineered.drop("split_name")
+    return job.engineered
 
 
 def split_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the log in one cheap pass, with exact verdicts and estimated distinct counts."""
     log = Study(spark, data_dir).log
-    return profiling.judge_columns(log, discovery.exported_columns(log), estimate_distinct=True)
+    return profiling.rate_columns(log, discovery.exported_columns(log), estimate_distinct=True)
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +226,12 @@ def problem_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.visit_progress(Study(spark, data_dir).attempts)
 
 
+def student_step_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll attempts and hint requests up into one row per student and step."""
+    study = Study(spark, data_dir)
+    return steps.student_steps(study.log, study.blocklist)
+
+
 def event_log_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the running features to the ``events`` table, a log of another kind."""
     return histories.user_event_progress(Study(spark, data_dir).read("events"))

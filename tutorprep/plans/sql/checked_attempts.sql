@@ -3,7 +3,8 @@ WITH parsed AS (
     SELECT *,
            try_cast(regexp_extract(
                event_time,
-               '^([0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}([.][0-9]{1,6})?)( |$)',
+               '^([0-9]{4}-[0-9]{2}-[0-9]{2} '
+                   || '([01][0-9]|2[0-3])(:[0-5][0-9]){2}([.][0-9]{1,6})?)( |$)',
                1) AS TIMESTAMP) AS event_ts,
            if(contains(selection, 'Box'), substr(selection, strpos(selection, 'Box') + 3), NULL)
                AS box_text

@@ -1,5 +1,6 @@
 SELECT row_id, student_id, session_id, problem_name, box,
-       lag(box) OVER (PARTITION BY student_id, session_id ORDER BY event_minute, row_id) AS prev_box,
+       lag(box) OVER (PARTITION BY student_id, session_id ORDER BY event_minute, row_id)
+           AS prev_box,
        box - prev_box AS box_delta,
        CASE
            WHEN box_delta IS NULL THEN 'First'

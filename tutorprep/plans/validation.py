@@ -17,7 +17,7 @@ from tutorprep.functions.parsing import (
     to_float,
 )
 from tutorprep.functions.times import start_of_minute
-from tutorprep.operators.columns import encode_label, move_last
+from tutorprep.operators.columns import compute_once, encode_label, move_last
 from tutorprep.operators.rows import enforce_rules, quarantine_rows
 from tutorprep.plans.cleaning import clean_log
 from tutorprep.spec import TUTOR_LOG, LogSpec
@@ -27,26 +27,26 @@ _SECONDS = "_step_seconds"
 _TYPED_COLUMNS = ("event_date", "event_minute", "event_ts", "box", "label")
 
 
-def _with_event_times(rows: DataFrame, date_format: str | None) -> DataFrame:
-    text, moment = F.col("event_time"), F.col("event_ts")
+def _event_times(date_format: str | None) -> tuple[Column, Column]:
+    """The event's moment, and its minute given that moment in ``event_ts``."""
+    text = F.col("event_time")
     if date_format is None:
-        return rows.withColumn("event_ts", parse_timestamp(text)).withColumns(
-            {"event_date": moment.cast("date"), "event_minute": start_of_minute(moment)}
-        )
-    date, time = F.col("event_date"), timestamp_token(text, 1)
-    dated = rows.withColumn("event_date", parse_date(timestamp_token(text, 0), date_format))
-    return dated.withColumns(
-        {"event_ts": parse_time(date, time), "event_minute": parse_minute(date, time)}
-    )
+        return parse_timestamp(text), start_of_minute(F.col("event_ts"))
+    date, time = parse_date(timestamp_token(text, 0), date_format), timestamp_token(text, 1)
+    return parse_time(date, time), parse_minute(date, time)
 
 
 def parse_values(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
     """Add the typed values beside the text; each is null where the text does not give one."""
-    numbers = {
+    moment, minute = _event_times(spec.date_format)
+    values = {
+        "event_ts": moment,
         _SECONDS: to_float(F.col("step_duration")),
         "box": suffix_number(F.col("selection"), spec.box_marker),
     }
-    parsed = _with_event_times(rows, spec.date_format).withColumns(numbers)
+    parsed = compute_once(rows, values).withColumns(
+        {"event_date": F.col("event_ts").cast("date"), "event_minute": minute}
+    )
     return encode_label(parsed, "outcome", spec.labels, into="label")
 
 
@@ -78,10 +78,14 @@ class CheckedAttempts:
     """Cleaned attempts after checking. Each is in exactly one of ``valid`` and ``rejected``."""
 
     parsed: DataFrame
+    strict: bool = False
 
     @property
     def valid(self) -> DataFrame:
         """The attempts that keep every rule, with typed values."""
+        if self.strict:
+            # A filter here could run ahead of the check, and hide the rows that should fail it.
+            return typed_columns(self.parsed)
         return typed_columns(quarantine_rows(self.parsed, attempt_rules())[0])
 
     @property
@@ -104,7 +108,9 @@ def validate_attempts(
 ) -> CheckedAttempts:
     """Check the attempts of ``clean_log``. If ``strict``, an invalid one makes the job fail."""
     parsed = parse_values(attempts, spec)
-    return CheckedAttempts(enforce_rules(parsed, attempt_rules(), "row_id") if strict else parsed)
+    if strict:
+        parsed = enforce_rules(parsed, attempt_rules(), "row_id")
+    return CheckedAttempts(parsed, strict)
 
 
 def valid_attempts(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tutorprep.functions.names import named
 from tutorprep.functions.sums import stable_sum
-from tutorprep.operators.joins import attach_attribute, keep_keys
-from tutorprep.operators.profiling import judge_columns, screen_label_leakage
+from tutorprep.operators.joins import attach_attribute, keep_keys, lookup
+from tutorprep.operators.profiling import rate_columns, screen_label_leakage
 from tutorprep.operators.rows import require_non_null, union_all
 from tutorprep.operators.scan import History, OrderedScan
 from tutorprep.operators.splitting import SPLIT_NAMES, split_by_group
@@ -103,7 +103,8 @@ def shared_sessions(attempts: DataFrame, assignments: DataFrame) -> DataFrame:
         F.min("event_minute").alias("first_minute"),
         F.max("event_minute").alias("last_minute"),
     )
-    n_splits = sum(F.max(F.col("split_name").eqNullSafe(name).cast("bigint")) for name in SPLIT_NAMES)
+    in_split = (F.col("split_name").eqNullSafe(name) for name in SPLIT_NAMES)
+    n_splits = sum(F.bool_or(each).cast("bigint") for each in in_split)
     return (
         split_by_group(sittings, "student_id", assignments, keep_unassigned=True)
         .groupBy("session_id")
@@ -119,6 +120,53 @@ def shared_sessions(attempts: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
+def shared_accounts(attempts: DataFrame, min_minutes: int = 5) -> DataFrame:
+    """The students who work in several sessions at once, in at least ``min_minutes`` minutes.
+
+    One such minute may just be a change of session; many mean several people. The account's
+    running features then mix those people, and it weighs on one split as a whole.
+    """
+    minutes = attempts.groupBy("student_id", "event_minute").agg(
+        F.count("*").alias("n_attempts"), F.count_distinct("session_id").alias("n_sessions")
+    )
+    return (
+        minutes.groupBy("student_id")
+        .agg(
+            F.sum("n_attempts").alias("n_attempts"),
+            F.count("*").alias("n_active_minutes"),
+            F.count_if(F.col("n_sessions") > 1).alias("n_parallel_minutes"),
+            F.max("n_sessions").alias("max_parallel_sessions"),
+        )
+        .where(F.col("n_parallel_minutes") >= min_minutes)
+    )
+
+
+def misdated_attempts(attempts: DataFrame, max_days: int = 180) -> DataFrame:
+    """The attempts dated over ``max_days`` from the day on which most of their sitting took place.
+
+    Their times are well formed, so they pass validation, but they sort to one end of the student's
+    history and shift its running features. Among equally busy days, the earliest counts.
+    """
+    sitting = ["student_id", "session_id"]
+    dated = stage(attempts.select("row_id", "transaction_id", *sitting, "event_date"), "dates")
+    busiest = F.min_by("event_date", F.struct(-F.col("count"), "event_date"))
+    days = dated.groupBy(*sitting, "event_date").count()
+    spread_out = (
+        days.groupBy(*sitting)
+        .agg(
+            busiest.alias("session_date"),
+            F.datediff(F.max("event_date"), F.min("event_date")).alias("span"),
+        )
+        .where(F.col("span") > max_days)
+        .drop("span")
+    )
+    return (
+        lookup(dated, spread_out, sitting, "inner")
+        .withColumn("days_off", F.datediff("event_date", "session_date"))
+        .where(F.abs("days_off") > max_days)
+    )
+
+
 def repeated_transactions(log: DataFrame) -> DataFrame:
     """The transactions that were logged several times, and whether their copies disagree.
 
@@ -163,7 +211,9 @@ def ordering_audit(attempts: DataFrame) -> DataFrame:
     )
 
 
-def age_fanout_audit(attempts: DataFrame, survey: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
+def age_fanout_audit(
+    attempts: DataFrame, survey: DataFrame, spec: LogSpec = TUTOR_LOG
+) -> DataFrame:
     """What keeping all ages does to the features of the students who gave several.
 
     Each extra copy of an attempt adds its duration once more and a false ``Same`` move, so the
@@ -221,8 +271,8 @@ def feature_leakage(attempts: DataFrame, survey: DataFrame, spec: LogSpec = TUTO
 def profile_drift(log: DataFrame, updates: DataFrame) -> DataFrame:
     """Compare each column's verdict in each later batch with its verdict in the base log."""
     columns = exported_columns(log)
-    base = judge_columns(log, columns).select("column_name", F.col("verdict").alias("base_verdict"))
-    batches = judge_columns(updates.distinct(), columns, by=["batch_no"]).toDF(
+    base = rate_columns(log, columns).select("column_name", F.col("verdict").alias("base_verdict"))
+    batches = rate_columns(updates.distinct(), columns, by=["batch_no"]).toDF(
         "batch_no", "column_name", "batch_rows", "batch_nulls", "batch_verdict"
     )
     drifted = F.col("batch_verdict") != F.col("base_verdict")

@@ -22,7 +22,7 @@ def duration_quantiles(
 ) -> DataFrame:
     """Typical and extreme step durations per problem and outcome.
 
-    Each quantile is a duration of its group whose rank is off by at most ``rank_error`` of the rows.
+    Each quantile is a duration of its group, off in rank by at most ``rank_error`` of the rows.
     """
     estimates = F.percentile_approx("step_duration", list(quantiles.values()), int(1 / rank_error))
     return (

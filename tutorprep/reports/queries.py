@@ -32,6 +32,16 @@ def shared_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.shared_sessions(study.attempts, study.assignments)
 
 
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts that several people use at the same time."""
+    return audits.shared_accounts(Study(spark, data_dir).attempts)
+
+
+def misdated_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the valid attempts whose clock was far off, as candidates for the blocklist."""
+    return audits.misdated_attempts(Study(spark, data_dir).attempts)
+
+
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transactions that are logged more than once, and whether the copies agree."""
     return audits.repeated_transactions(Study(spark, data_dir).log)

@@ -76,7 +76,9 @@ def student_summary(attempts: DataFrame, demographics: DataFrame) -> DataFrame:
     return described.select(*demographics.columns, *students.columns[1:])
 
 
-def split_balance(attempts: DataFrame, demographics: DataFrame, assignments: DataFrame) -> DataFrame:
+def split_balance(
+    attempts: DataFrame, demographics: DataFrame, assignments: DataFrame
+) -> DataFrame:
     """Size, label balance, pace and demographics of each split; ``none`` holds the unassigned."""
     students = (
         attempts.groupBy("student_id")
@@ -94,7 +96,7 @@ def split_balance(attempts: DataFrame, demographics: DataFrame, assignments: Dat
         stable_mean("age").alias("mean_age"),
     )
     # There are at most four splits, so they fit into one row beside their total.
-    together = splits.agg(F.sum("n_rows").alias("total"), F.collect_list(F.struct("*")).alias("all"))
+    together = splits.agg(F.sum("n_rows"), F.collect_list(F.struct("*"))).toDF("total", "all")
     row_share = (F.col("n_rows") / F.col("total")).alias("row_share")
     return together.select("total", F.inline("all")).select(
         *splits.columns[:3], row_share, *splits.columns[3:]

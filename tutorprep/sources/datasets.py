@@ -7,7 +7,7 @@ order gives the rows in the order in which they were written.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tutorprep import files
 from tutorprep.functions.csv_text import NULL_MARKERS, null_if_marker
 from tutorprep.functions.names import named
-from tutorprep.operators.columns import move_first, rename_columns
-from tutorprep.operators.ordering import sort_rows
+from tutorprep.operators.columns import move_first
 from tutorprep.workspace import run_together
 
 _DIALECT = {
@@ -59,34 +58,41 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> list[DataFram
     return run_together(next(iter(tables.values())).sparkSession, writes)
 
 
-def write_csv(df: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
-    """Write a CSV dataset, sorted by ``order_by`` or else in the order that ``df`` has."""
-    rows = sort_rows(df, order_by) if order_by else df
-    _replacing_writer(rows, folder).options(**_DIALECT).csv(folder)
+def write_csv(df: DataFrame, folder: str, headers: Mapping[str, str] | None = None) -> None:
+    """Write a CSV dataset in the order that ``df`` has. ``headers`` renames columns in it."""
+    titles = [(headers or {}).get(name, name) for name in df.columns]
+    _replacing_writer(df.toDF(*titles), folder).options(**_DIALECT).csv(folder)
 
 
-def write_indexed_csv(df: DataFrame, folder: str, index: str, is_sorted: bool = False) -> None:
-    """Write a CSV dataset in the order of ``index``, which leads under a blank header."""
-    rows = df if is_sorted else sort_rows(df, [index])
-    write_csv(rename_columns(move_first(rows, index), {index: ""}), folder)
+def write_indexed_csv(
+    df: DataFrame, folder: str, index: str, headers: Mapping[str, str] | None = None
+) -> None:
+    """Like ``write_csv``, with the column ``index`` leading under a blank header."""
+    write_csv(move_first(df, index), folder, {**(headers or {}), index: ""})
 
 
 def read_csv(
-    spark: SparkSession, folder: str, null_markers: Collection[str] = NULL_MARKERS
+    spark: SparkSession,
+    folder: str,
+    headers: Mapping[str, str] | None = None,
+    null_markers: Collection[str] = NULL_MARKERS,
 ) -> DataFrame:
-    """Read back a CSV dataset as text, one task per part.
+    """Read back, as text, a CSV dataset that was written with these ``headers``.
 
     Without ``null_markers``, every text comes back as it was written, empty text included.
     """
     # The reader takes a quoted empty field for null unless null is given some other spelling.
     reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex)
     rows = reader.csv(folder, multiLine=True, mode="FAILFAST")
-    if not null_markers:
-        return rows
-    return rows.select(*(null_if_marker(named(c), null_markers).alias(c) for c in rows.columns))
+    if null_markers:
+        rows = rows.select(*(null_if_marker(named(c), null_markers).alias(c) for c in rows.columns))
+    names = {title: name for name, title in (headers or {}).items()}
+    return rows.toDF(*(names.get(title, title) for title in rows.columns))
 
 
-def read_indexed_csv(spark: SparkSession, folder: str, index: str) -> DataFrame:
+def read_indexed_csv(
+    spark: SparkSession, folder: str, index: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read back what ``write_indexed_csv`` wrote, with the leading numbers named ``index``."""
-    rows = read_csv(spark, folder)
+    rows = read_csv(spark, folder, headers)
     return rows.toDF(index, *rows.columns[1:]).withColumn(index, named(index).cast("bigint"))

@@ -62,6 +62,22 @@ EXPORT_HEADERS = {
     "unnamed_52": "Unnamed: 52",
 }
 
+# Headers in the style of the exports, for datasets that go to people or to tools that expect them.
+DISPLAY_HEADERS = {
+    **{name: header for name, header in EXPORT_HEADERS.items() if name != "logged_time"},
+    "step_duration": "Step Duration",
+    "event_time": "Time",
+    "event_date": "New Date",
+    "event_minute": "New Time",
+    "sex": "Sex",
+    "age": "Age",
+    "problem_duration": "Problem Duration",
+    "total_duration": "Total Duration",
+    "problem_pc": "Problem PC",
+    "total_pc": "Total PC",
+    "step_order": "Step Order",
+}
+
 # The raw columns that are of no use for training, by the reason why.
 UNUSABLE_COLUMNS = {
     "empty": (

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tutorprep import files
 from tutorprep.sources.datasets import write_tables
 from tutorprep.sources.keyed_table import KeyedTable
+from tutorprep.sources.tables import small_table
 from tutorprep.workspace import scratch_space
 
 
@@ -34,7 +36,7 @@ class StreamJob:
         """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._write_and_tidy)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -42,8 +44,16 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return what is stored."""
         self.start(availableNow=True).awaitTermination()
+        spark = self.stream.sparkSession
+        if not files.list_names(spark, f"{self._checkpoint}/commits"):
+            # Nothing has ever arrived. An empty batch ahead of the first creates the tables.
+            self._write_and_tidy(small_table(spark, [], self.stream.schema.toDDL()), -1)
         return self.read()
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.folder}/_checkpoint"
+
     def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_space(batch.sparkSession):
             self.write_batch(batch, batch_id)

@@ -11,22 +11,30 @@ from pyspark.sql.types import StructType
 from tutorprep.sources.csv_records import read_lines
 from tutorprep.workspace import new_folder
 
+# A replay has about this many batches, and more where they would otherwise grow too large.
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default, a file is ignored if it is a week older than the newest one seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _files_per_batch(stored: DataFrame, batches: int) -> int:
+    return min(max(math.ceil(len(stored.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the CSV files that appear in a folder. A file comes whole, in one batch."""
     return read_lines(_reader(spark, files_per_batch), folder)
 
@@ -41,10 +49,9 @@ def replay_table(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES)
         path = new_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return watch_table(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
+    return watch_table(spark, path, table.schema, _files_per_batch(table, batches))
 
 
 def replay_exports(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """``watch_exports`` for files that are all there already."""
-    n_files = len(read_lines(spark.read, folder).inputFiles())
-    return watch_exports(spark, folder, math.ceil(n_files / batches))
+    return watch_exports(spark, folder, _files_per_batch(read_lines(spark.read, folder), batches))
