@@ -3,6 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.comparing import settings
+from tests.samples import AwkwardStudy, write_study
+from tutorprep.operators.scan import BLOCK_ROWS_SETTING
 from tutorprep.session import build_session
 
 
@@ -22,6 +25,28 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at their several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """The sample tables, at a size that is enough to train on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return AwkwardStudy().write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_study(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    """Make small tables take the paths of huge ones: blocks, split files and shuffled joins."""
+    values = {
+        BLOCK_ROWS_SETTING: 16,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.files.maxPartitionBytes": 20_000,
+    }
+    with settings(spark, values):
+        yield
