@@ -14,7 +14,6 @@ from tutorprep.operators.progress import BY_EXACT_TIME, BY_MINUTE
 from tutorprep.plans.discovery import prepare_without_lists
 from tutorprep.plans.export import ExportOptions, export_datasets, prepare_from_csv
 from tutorprep.session import build_session
-from tutorprep.sources.datasets import write_table
 from tutorprep.spec import DISPLAY_HEADERS
 from tutorprep.workspace import scratch_space
 
@@ -48,7 +47,10 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = all_queries()[args.name](spark, args.tables)
-    return write_table(result, args.out) if args.out else result
+    if not args.out:
+        return result
+    result.write.parquet(args.out)
+    return spark.read.parquet(args.out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
     query.add_argument("--tables", required=True, help="the folder of input tables")
-    query.add_argument("--out", help="where to write the whole result, as Parquet")
+    query.add_argument("--out", help="a new folder for the whole result, as Parquet")
 
     commands.add_parser("list", help="list the queries")
     return parser

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutorprep.operators.joins import attach_attribute, exclude_keys, keep_keys, lookup
+from tutorprep.operators.joins import attach_attribute, exclude_keys, lookup
 from tutorprep.operators.rows import union_all
 from tutorprep.plans.histories import running_progress
 from tutorprep.sources.keyed_table import KeyedTable
@@ -34,13 +34,13 @@ class ProgressTable:
 
         Returns every row that the table had, with its ``change_kind`` and its values now.
         """
-        label, stored = self.table.next_label("blocklist"), self.table.read()
+        label = self.table.next_label("blocklist")
         position = F.struct("event_minute", "row_id")
         with scratch_space(self._spark):
-            blocked = keep_keys(stored, "transaction_id", blocklist)
+            blocked = self.table.matching("transaction_id", blocklist)
             blocked = stage(blocked.select("student_id", "event_minute", "row_id"), "blocked")
             gaps = blocked.groupBy("student_id").agg(F.min(position).alias("first_gap"))
-            affected = lookup(stored, gaps, ["student_id"], "inner")
+            affected = lookup(self.table.read(), gaps, ["student_id"], "inner")
             remaining = exclude_keys(affected, "row_id", blocked)
             recomputed = running_progress(remaining, *_INPUTS, "first_gap")
             repaired = recomputed.where(position > F.col("first_gap")).drop("first_gap")
@@ -51,7 +51,7 @@ class ProgressTable:
         written, removed = self.table.change(label)
         repaired = written.select("row_id", F.lit("repaired").alias("change_kind"))
         remaining = attach_attribute(self.table.read(), repaired, "row_id")
-        deleted = keep_keys(self.table.read(before=label), "row_id", removed).select(
+        deleted = self.table.matching("row_id", removed, before=label).select(
             "row_id", "student_id", F.lit("deleted").alias("change_kind")
         )
         rows = union_all([remaining.fillna({"change_kind": "unchanged"}), deleted])

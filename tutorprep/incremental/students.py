@@ -17,6 +17,7 @@ from tutorprep.operators.columns import select_as
 from tutorprep.operators.joins import exclude_keys, keep_keys
 from tutorprep.operators.rows import keep_equal, require_non_null, union_all
 from tutorprep.operators.splitting import conflicting_splits, hash_split, settled_splits
+from tutorprep.plans.cleaning import clean_log
 from tutorprep.plans.demographics import latest_demographics
 from tutorprep.plans.routing import route_log
 from tutorprep.sources.datasets import write_table
@@ -26,9 +27,8 @@ from tutorprep.spec import TUTOR_LOG, LogSpec
 
 def _current_demographics(deliveries: DataFrame, blocklist: DataFrame, spec: LogSpec) -> DataFrame:
     """Only the transactions that were a survey answer in some version need to be merged."""
-    routed = route_log(deliveries, None, spec)
-    answered = exclude_keys(keep_equal(routed, "route", "survey"), "transaction_id", blocklist)
-    versions = keep_keys(routed, "transaction_id", answered).select(
+    answered = clean_log(deliveries, blocklist, spec).survey
+    versions = route_log(keep_keys(deliveries, "transaction_id", answered), None, spec).select(
         "transaction_id", *DELIVERY_COLUMNS, "route", "student_id", "selection", "input_text"
     )
     survey = keep_equal(in_delivery_order(newest_versions(versions)), "route", "survey")

@@ -39,18 +39,22 @@ _PARAMETERS = tuple(_TRIALS)
 _PAIRS = tuple(combinations_with_replacement(range(len(_PARAMETERS)), 2))
 
 # Bounds on the log odds. Guessing and slipping stay at or below even odds.
-_LOWEST = np.full(4, -14.0)
-_HIGHEST = np.array([14.0, 14.0, 0.0, 0.0])
+_LOWEST = np.full(4, -25.0)
+_HIGHEST = np.array([25.0, 25.0, 0.0, 0.0])
 _MAX_STEP = 2.0
 
 PIECE_ROWS = 25_000
 SKILLS_PER_FIT = 100_000
 _PATTERN_BITS = 62
 _SEQUENCE = ["kc_default", "student_id"]
+_PIECE = [*_SEQUENCE, "piece"]
 
 
 def _learning_cases(attempts: DataFrame, piece_rows: int) -> DataFrame:
-    """One row per sequence and value of ``t``. Equal short sequences are kept once, weighted."""
+    """One row per sequence and value of ``t``, partitioned and sorted as each pass needs them.
+
+    Long sequences are cut into pieces. Equal short ones are kept once, with a ``weight``.
+    """
     order_by = ["event_minute", "row_id"]
     practice = require_non_null(attempts, _SEQUENCE).select(*_SEQUENCE, *order_by, "label")
     scan = OrderedScan(stage(practice, "practice"))
@@ -69,7 +73,13 @@ def _learning_cases(attempts: DataFrame, piece_rows: int) -> DataFrame:
     known_at_start = sequences.withColumns({"t": F.lit(0), "c_t": F.lit(0)})
     cases = union_all([known_at_start, lookup(counted, sequences, _SEQUENCE, "inner")])
     piece = F.floor(F.col("t") / piece_rows).alias("piece")
-    return cases.select(*_SEQUENCE, piece, "weight", "n", "c", "t", "c_t")
+    # Spark does not merge the small partitions of a frame that is to be cached.
+    most_partitions = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        cases.select(*_SEQUENCE, piece, "weight", "n", "c", "t", "c_t")
+        .repartition(min(counted.count() // piece_rows + 1, most_partitions), *_PIECE)
+        .sortWithinPartitions(*_PIECE)
+    )
 
 
 def _pool(cases: DataFrame, keys: list[str], moments: dict[str, str]) -> DataFrame:
@@ -100,10 +110,10 @@ def _evaluate(cases: DataFrame, log_odds: dict[str, np.ndarray], in_pieces: bool
         moments[f"product_{a}{b}"] = f"{moments[f'score_{a}']} * {moments[f'score_{b}']}"
         totals.append(f"sum(weight * (product_{a}{b} - score_{a} * score_{b})) AS spread_{a}{b}")
 
-    # There are at most SKILLS_PER_FIT parameter rows, or thereabouts.
+    # The parameters are those of one lot of skills, whose size is bounded.
     rows = cases.join(F.broadcast(parameters), "kc_default")
     rows = rows.withColumn("log_likelihood", F.expr(" + ".join(terms)))
-    pooled = _pool(rows, [*_SEQUENCE, "piece"], moments)
+    pooled = _pool(rows, _PIECE, moments)
     if in_pieces:
         pooled = _pool(pooled, _SEQUENCE, {name: name for name in moments})
     return pooled.groupBy("kc_default").agg(*map(F.expr, totals)).collect()
@@ -113,6 +123,11 @@ def _chances(log_odds: np.ndarray) -> list[float]:
     return (1 / (1 + np.exp(-log_odds))).tolist()
 
 
+def _log_odds(chances: list[float]) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.clip(np.log(chances) - np.log1p(np.negative(chances)), _LOWEST, _HIGHEST)
+
+
 @dataclass
 class _Search:
     """The climb to one skill's optimum. ``trial`` is the point to evaluate next, or None."""
@@ -123,9 +138,15 @@ class _Search:
     damping: float = 0.3
 
     @classmethod
-    def from_accuracy(cls, accuracy: float) -> _Search:
-        start = np.array([0.5, 0.1, *np.clip([0.6 * accuracy, 0.6 * (1 - accuracy)], 0.01, 0.45)])
-        return cls(np.log(start / (1 - start)))
+    def from_typical(cls, accuracy: float) -> _Search:
+        """Start from half of the students knowing the skill, and the others learning steadily."""
+        guess, slip = np.clip([0.6 * accuracy, 0.6 * (1 - accuracy)], 0.01, 0.45)
+        return cls(_log_odds([0.5, 0.1, guess, slip]))
+
+    @classmethod
+    def from_constant(cls, accuracy: float) -> _Search:
+        """Start near a constant rate: nobody learns, and almost all or almost none know."""
+        return cls(_log_odds([0.95 if accuracy > 0.5 else 0.05, 0.0, accuracy, 1 - accuracy]))
 
     def advance(self, at_trial: Row, tolerance: float) -> None:
         improved = self.at_best is None or at_trial.log_likelihood > self.at_best.log_likelihood
@@ -163,17 +184,31 @@ class _Search:
         return np.abs(curvatures), axes.T @ (scale * score), scale[:, None] * axes
 
 
+def _constant_log_likelihood(skill: Row) -> float:
+    shares = skill.accuracy, 1 - skill.accuracy
+    return skill.n_attempts * sum(share * math.log(share) for share in shares if share > 0)
+
+
 def _fit_skills(
     cases: DataFrame, skills: list[Row], tolerance: float, max_passes: int
 ) -> DataFrame:
-    searches = {skill.kc_default: _Search.from_accuracy(skill.accuracy) for skill in skills}
+    searches = {skill.kc_default: _Search.from_typical(skill.accuracy) for skill in skills}
     in_pieces = any(skill.last_piece for skill in skills)
-    for _ in range(max_passes):
-        trials = {name: each.trial for name, each in searches.items() if each.trial is not None}
-        if not trials:
-            break
-        for evaluated in _evaluate(cases, trials, in_pieces):
-            searches[evaluated.kc_default].advance(evaluated, tolerance)
+
+    def climb() -> None:
+        for _ in range(max_passes):
+            trials = {name: each.trial for name, each in searches.items() if each.trial is not None}
+            if not trials:
+                return
+            for evaluated in _evaluate(cases, trials, in_pieces):
+                searches[evaluated.kc_default].advance(evaluated, tolerance)
+
+    climb()
+    # A very long sequence on a hard skill can trap the climb at a peak below the constant rate.
+    for skill in skills:
+        if searches[skill.kc_default].at_best.log_likelihood < _constant_log_likelihood(skill):
+            searches[skill.kc_default] = _Search.from_constant(skill.accuracy)
+    climb()
 
     def result(skill: Row) -> tuple:
         search = searches[skill.kc_default]
@@ -200,9 +235,7 @@ def trace_knowledge(
     All skills share each pass. Only their parameters are collected; if there are more than
     ``skills_per_fit`` skills, they are fitted in several lots.
     """
-    pieces = [*_SEQUENCE, "piece"]
-    cases = _learning_cases(attempts, piece_rows).repartition(*pieces).sortWithinPartitions(*pieces)
-    with cached(cases):
+    with cached(_learning_cases(attempts, piece_rows)) as cases:
         weight = F.when(F.col("t") == 0, F.col("weight"))
         n_attempts = F.sum(weight * F.col("n"))
         skills = cases.groupBy("kc_default").agg(

@@ -12,10 +12,11 @@ from tutorprep.operators.columns import (
     move_last,
     recode_values,
     rename_columns,
+    require_columns,
 )
 from tutorprep.operators.joins import exclude_keys
 from tutorprep.operators.rows import branch_rows, exclude_values, require_non_null
-from tutorprep.spec import DERIVED_COLUMNS, TUTOR_LOG, LogSpec
+from tutorprep.spec import DERIVED_COLUMNS, REQUIRED_COLUMNS, TUTOR_LOG, LogSpec
 
 SURVEY_COLUMNS = (
     "row_id",
@@ -35,11 +36,16 @@ class CleanedLog(NamedTuple):
     survey: DataFrame
 
 
-def normalise_names(raw: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
-    """Give the columns the names that the later stages know them by."""
+def standard_columns(raw: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
+    """Give the columns the names that the later stages know, and drop those that none needs.
+
+    Fails if a column to be dropped is absent, since the log's layout has then changed.
+    """
     passing = [name for name in raw.columns if name not in spec.renamed]
     names = {**free_names(passing, [*DERIVED_COLUMNS, *spec.renamed.values()]), **spec.renamed}
-    return rename_columns(raw, names)
+    rows = rename_columns(raw, names)
+    require_columns(rows, REQUIRED_COLUMNS)
+    return drop_columns(rows, [name for name in spec.dropped if name not in REQUIRED_COLUMNS])
 
 
 def respell_problems(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
@@ -47,8 +53,8 @@ def respell_problems(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
 
 
 def attempt_columns(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
-    """Drop the unusable columns, failing if one is absent, and put the outcome last."""
-    return move_last(drop_columns(rows, spec.dropped), "outcome")
+    """Drop the columns that only served to pick the rows, and put the outcome last."""
+    return move_last(drop_columns(rows, spec.dropped, strict=False), "outcome")
 
 
 def clean_log(
@@ -60,7 +66,7 @@ def clean_log(
     that dirt in rows which are removed anyway does no harm. The survey branches off after the
     outcome is required, so ungraded answers are lost.
     """
-    rows = normalise_names(raw, spec)
+    rows = standard_columns(raw, spec)
     if blocklist is not None:
         rows = exclude_keys(rows, "transaction_id", blocklist)
     graded = require_non_null(rows, ["outcome"])

@@ -272,7 +272,7 @@ def profile_drift(log: DataFrame, updates: DataFrame) -> DataFrame:
     """Compare each column's verdict in each later batch with its verdict in the base log."""
     columns = exported_columns(log)
     base = rate_columns(log, columns).select("column_name", F.col("verdict").alias("base_verdict"))
-    batches = rate_columns(updates.distinct(), columns, by=["batch_no"]).toDF(
+    batches = rate_columns(stage(updates.distinct(), "updates"), columns, by=["batch_no"]).toDF(
         "batch_no", "column_name", "batch_rows", "batch_nulls", "batch_verdict"
     )
     drifted = F.col("batch_verdict") != F.col("base_verdict")

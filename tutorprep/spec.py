@@ -121,6 +121,20 @@ UNUSABLE_COLUMNS = {
     "describes hints only": ("response_type", "help_level"),
 }
 
+# The columns that the jobs read, besides ``row_id``, under the names that they have after renaming.
+REQUIRED_COLUMNS = (
+    "transaction_id",
+    "student_id",
+    "session_id",
+    "event_time",
+    "step_duration",
+    "problem_name",
+    "response_type",
+    "selection",
+    "input_text",
+    "outcome",
+)
+
 # The columns that the jobs add. A raw column with one of these names is kept under another.
 DERIVED_COLUMNS = (
     "blocked",
@@ -150,10 +164,8 @@ DERIVED_COLUMNS = (
 class LogSpec:
     """What the jobs need to know about one kind of log.
 
-    After ``renamed`` is applied, a log must have the columns ``row_id``, ``transaction_id``,
-    ``student_id``, ``session_id``, ``event_time``, ``step_duration``, ``problem_name``,
-    ``response_type``, ``selection``, ``input_text`` and ``outcome``. Every other column that is
-    not in ``dropped`` is carried through to the outputs.
+    After ``renamed`` is applied, a log must have ``row_id`` and the ``REQUIRED_COLUMNS``. Every
+    other column that is not in ``dropped`` is carried through to the outputs.
 
     Event times must read ``yyyy-MM-dd HH:mm:ss``, unless ``date_format`` gives a Spark datetime
     pattern, such as ``M/d/yyyy``, for the part before the space.

@@ -18,6 +18,7 @@ from tutorprep.incremental.versions import (
     update_deliveries,
 )
 from tutorprep.models.outcome import OutcomeModel
+from tutorprep.operators.joins import keep_keys
 from tutorprep.operators.rows import keep_equal, union_all
 from tutorprep.operators.splitting import SPLIT_NAMES, conflicting_splits, split_by_group
 from tutorprep.plans.cleaning import SURVEY_COLUMNS, attempt_columns
@@ -163,8 +164,9 @@ def engineer_stream(
             used = feature_inputs(batch.where(F.col("route").isin("attempt", "survey")), spec)
             tables = {"inputs": used, "quarantine/attempts": _quarantined(batch, spec)}
             append_batch(tables, folder, batch_id)
+        inputs = partial(keep_keys, read_appended(spark, folder, "inputs"))
         new = read_appended(spark, folder, "inputs", batch_id)
-        features.refresh(batch_label(batch_id), read_appended(spark, folder, "inputs"), new)
+        features.refresh(batch_label(batch_id), inputs, new)
 
     return StreamJob(route_log(log, blocklist, spec), folder, write_batch, features.table.read)
 

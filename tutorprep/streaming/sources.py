@@ -14,6 +14,7 @@ from tutorprep.workspace import new_folder
 # A replay has about this many batches, and more where they would otherwise grow too large.
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
+MAX_ROWS_PER_COPIED_FILE = 25_000
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -47,7 +48,8 @@ def replay_table(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES)
     table = spark.read.parquet(path)
     if len(table.inputFiles()) < batches:
         path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_COPIED_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
     return watch_table(spark, path, table.schema, _files_per_batch(table, batches))
 

@@ -43,18 +43,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def _note_as_scratch(folder: str) -> None:
     made = _scratch_folders.get()
     if made is not None:
         made.append(folder)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _note_as_scratch(folder)
     return folder
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the folders that ``new_folder`` handed out inside it."""
+    """On leaving the block, remove the folders that this module made inside it, and no others."""
     made: list[str] = []
     token = _scratch_folders.set(made)
     try:
@@ -80,7 +84,9 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
 def stage_in_order(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keeping its partitions and the order of the rows in them."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    _note_as_scratch(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
 
 
 @contextmanager
