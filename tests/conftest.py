@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparing import settings
 from tests.samples import AwkwardStudy, write_study
-from tutorprep.operators.scan import BLOCK_ROWS_SETTING
+from tutorprep.operators.blocks import BLOCK_ROWS_SETTING
 from tutorprep.session import build_session
 
 

@@ -74,7 +74,8 @@ class Progress:
         an event follow each other, so their running values come by arithmetic from those of the
         events, and the multiplied rows pass through no window.
         """
-        self.lifetime.attach(answers)
+        (most_copies,) = answers.agg(F.max("n_copies")).first()
+        self.lifetime.attach(answers, fan_out=most_copies or 1)
         self._copies = F.coalesce("copy_no", F.lit(1)), F.coalesce("n_copies", F.lit(1))
 
     def session_duration(self) -> Column:

@@ -2,11 +2,8 @@
 
 A plain window sorts all rows of a key in one task, and adaptive execution cannot split it. Here
 the history of a hot key is cut into consecutive blocks. Each block gets a window of its own, and
-then a carry: what the key's earlier blocks add up to. Keys of ordinary size form a single block,
-and a table without hot keys gets the plain window.
-
-The cuts come from a bounded sample, as in a range partitioning. They decide only which task
-handles a row; every row is processed, and any choice of cuts gives the same values::
+then a carry: what the key's earlier blocks add up to. Any choice of blocks gives the same values,
+and a table without hot keys gets the plain window::
 
     scan = OrderedScan(attempts)
     history = scan.over(["student_id"], ["event_minute", "row_id"])
@@ -18,86 +15,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tutorprep.functions.names import named
+from tutorprep.operators.blocks import Blocks, Grouping, find_blocks
 
-BLOCK_ROWS_SETTING = "spark.tutorprep.blockRows"
-DEFAULT_BLOCK_ROWS = 25_000
-
-# Blocks grow beyond the setting as soon as the sample would pass MAX_SAMPLE_ROWS. There are thus
-# at most MAX_SAMPLE_ROWS / SAMPLES_PER_BLOCK cuts and as many carries, whatever the table's size,
-# which is what makes both safe to broadcast.
-SAMPLES_PER_BLOCK = 8
-MAX_SAMPLE_ROWS = 500_000
-
-
-def sample_positions(rows: DataFrame, columns: Sequence[str]) -> pa.Table | None:
-    """A bounded sample of the key and order columns, or None if all rows fit into one block."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    n_rows = rows.count()
-    if n_rows <= block_rows:
-        return None
-    fraction = min(1.0, SAMPLES_PER_BLOCK / block_rows, MAX_SAMPLE_ROWS / n_rows)
-    positions = rows.select(*map(named, dict.fromkeys(columns)))
-    return positions.sample(fraction=fraction, seed=0).toArrow().slice(0, MAX_SAMPLE_ROWS)
-
-
-class Blocks:
-    """The places where the histories of hot keys are cut."""
-
-    def __init__(
-        self, rows: DataFrame, sample: pa.Table | None, keys: Sequence[str], order_by: Sequence[str]
-    ):
-        self.key = F.struct(*map(named, keys))
-        self.position = F.struct(*map(named, order_by))
-        self._most_cuts = 0
-        if sample is None or not sample.num_rows:
-            return
-        sizes = sample.group_by(list(keys)).aggregate([([], "count_all")])["count_all"]
-        self._most_cuts = max(pc.max(sizes).as_py() // SAMPLES_PER_BLOCK - 1, 0)
-        if self.any_hot:
-            schema = rows.select(*map(named, sample.column_names)).schema
-            cuts = self._choose_cuts(rows.sparkSession.createDataFrame(sample, schema))
-            self._cuts = F.broadcast(cuts)
+# A join may multiply the rows of a block this many times before blocks are made smaller for it.
+HARMLESS_FAN_OUT = 8
 
-    @property
-    def any_hot(self) -> bool:
-        return self._most_cuts > 0
-
-    def _choose_cuts(self, sample: DataFrame) -> DataFrame:
-        positions = F.sort_array(F.collect_list(self.position))
-        last_cut = F.count("*") - SAMPLES_PER_BLOCK
-        cuts = F.filter(
-            positions, lambda _, at: (at % SAMPLES_PER_BLOCK == 0) & at.between(1, last_cut)
-        )
-        by_key = sample.groupBy(self.key.alias("_cut_key")).agg(cuts.alias("_cuts"))
-        return by_key.where(F.size("_cuts") > 0)
-
-    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self._cuts, self.key == F.col("_cut_key"), how).drop("_cut_key")
-
-    def assign(self, rows: DataFrame, name: str, hot_only: bool = False) -> DataFrame:
-        """Add each row's block number: how many cuts of its key lie at or before it."""
-        if not self.any_hot:
-            return rows.withColumn(name, F.lit(0))
-        rows = self._with_cuts(rows, "inner" if hot_only else "left").withColumn(name, F.lit(0))
-        # A binary search, one projection per bit, so that it stays inside generated code.
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = F.col(name) + (1 << bit)
-            passed = F.get("_cuts", further - 1) <= self.position
-            rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-        return rows.drop("_cuts")
-
-    def spread(self, table: DataFrame, name: str) -> DataFrame:
-        """Repeat each row of ``table`` for every block number of its key."""
-        if not self.any_hot:
-            return table.withColumn(name, F.lit(0))
-        numbers = F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0)))
-        return self._with_cuts(table, "left").withColumn(name, F.explode(numbers)).drop("_cuts")
+_HELPER_PREFIX = "_scan"
 
 
 class _Measure(NamedTuple):
@@ -120,12 +47,12 @@ def _before_here(window: WindowSpec) -> WindowSpec:
 class History:
     """The rows of each key in ascending order, nulls first. Get one from ``OrderedScan.over``.
 
-    The methods return columns to be used in ``OrderedScan.with_columns``.
+    The columns that it hands out are to be used in ``OrderedScan.with_columns``.
     """
 
-    def __init__(self, keys: Sequence[str], order_by: Sequence[str], prefix: str):
-        self.keys = list(keys)
-        self.order_by = list(order_by)
+    def __init__(self, grouping: Grouping, prefix: str):
+        self.grouping = grouping
+        self.fan_out = 1
         self._prefix = prefix
         self._block = f"{prefix}block"
         self._wanted: dict[tuple[str, str | None], str] = {}
@@ -147,54 +74,19 @@ class History:
         """The value on the row before; null on a key's first row."""
         return self._want("previous", column)
 
-    def attach(self, table: DataFrame) -> None:
+    def attach(self, table: DataFrame, fan_out: int = 1) -> None:
         """Left-join ``table`` on the keys once all running values are known.
 
         The join goes block by block, so it is free of skew; on the scan's last history it needs no
-        further shuffle of the rows.
+        further shuffle of the rows. ``fan_out`` is the most rows that the table has for one key.
         """
+        self.fan_out *= fan_out
         self._attached.append(table)
 
     @property
     def is_used(self) -> bool:
         return bool(self._wanted or self._attached)
 
-    def _want(self, kind: str, column: str | None) -> Column:
-        return F.col(self._wanted.setdefault((kind, column), f"{self._prefix}{len(self._wanted)}"))
-
-    def _window(self, *more_keys: str) -> WindowSpec:
-        partitioned = Window.partitionBy(*map(named, [*self.keys, *more_keys]))
-        return partitioned.orderBy(*map(named, self.order_by))
-
-    def _measure(self, kind: str, column: str | None, rows: WindowSpec) -> _Measure:
-        name = self._wanted[kind, column]
-        value = F.lit(1) if column is None else named(column)
-        own, carried = F.col(name), F.col(f"{name}_carry")
-        blocks = Window.partitionBy("_carry_key").orderBy("_carry_block")
-        if kind == "sum":
-            return _Measure(
-                within_block=F.sum(value).over(_up_to_here(rows)),
-                block_total=F.sum(value),
-                carry=F.sum(own).over(_before_here(blocks)),
-                with_carry=F.coalesce(own + carried, own, carried),
-            )
-        if kind == "max":
-            return _Measure(
-                within_block=F.max(value).over(_up_to_here(rows)),
-                block_total=F.max(value),
-                carry=F.max(own).over(_before_here(blocks)),
-                with_carry=F.greatest(own, carried),
-            )
-        return _Measure(
-            within_block=F.lag(value).over(rows),
-            block_total=F.max_by(value, F.struct(*map(named, self.order_by))),
-            carry=F.lag(own).over(blocks),
-            with_carry=F.when(F.col("_place") == 1, carried).otherwise(own),
-        )
-
-    def _measures(self, rows: WindowSpec) -> dict[str, _Measure]:
-        return {name: self._measure(*wanted, rows) for wanted, name in self._wanted.items()}
-
     def add_by_window(self, frame: DataFrame) -> DataFrame:
         """Add the wanted values where no key is hot."""
         measures = self._measures(self._window())
@@ -207,44 +99,81 @@ class History:
         measures = self._measures(window)
         if not measures:
             return frame
-        carries = (
+        # One row per block of a hot key, so as bounded in number as the cuts.
+        carries = F.broadcast(
             blocks.assign(source, "_carry_block", hot_only=True)
-            .groupBy(blocks.key.alias("_carry_key"), "_carry_block")
+            .groupBy(self.grouping.key.alias("_carry_key"), "_carry_block")
             .agg(*(each.block_total.alias(name) for name, each in measures.items()))
             .withColumns({f"{name}_carry": each.carry for name, each in measures.items()})
             .drop(*measures)
         )
-        same_key = blocks.key == F.col("_carry_key")
+        same_key = self.grouping.key == F.col("_carry_key")
         same_block = F.col(self._block) == F.col("_carry_block")
         within_block = {name: each.within_block for name, each in measures.items()}
-        # Without the repartition, Spark would reuse any earlier partitioning by the keys alone.
+        # Left to itself, Spark would reuse any earlier partitioning by the keys alone, and would
+        # merge blocks that are small now but about to be multiplied by a join.
+        n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            frame.repartition(*map(named, [*self.keys, self._block]))
+            frame.repartition(n_partitions, *map(named, [*self.grouping.keys, self._block]))
             .withColumns({"_place": F.row_number().over(window), **within_block})
-            .join(F.broadcast(carries), same_key & same_block, "left")
+            .join(carries, same_key & same_block, "left")
             .withColumns({name: each.with_carry for name, each in measures.items()})
             .drop("_place", "_carry_key", "_carry_block")
         )
 
-    def add_attached(self, frame: DataFrame, blocks: Blocks) -> DataFrame:
+    def add_attached(self, frame: DataFrame, blocks: Blocks | None) -> DataFrame:
         for table in self._attached:
-            on = self.keys
-            if blocks.any_hot:
-                table, on = blocks.spread(table, self._block), [*self.keys, self._block]
+            on = list(self.grouping.keys)
+            if blocks:
+                table, on = blocks.spread(table, self._block), [*on, self._block]
             added = [name for name in table.columns if name not in on]
             frame = frame.join(table, on, "left").select(*map(named, [*frame.columns, *added]))
         return frame
 
+    def _want(self, kind: str, column: str | None) -> Column:
+        return F.col(self._wanted.setdefault((kind, column), f"{self._prefix}{len(self._wanted)}"))
+
+    def _window(self, *more_keys: str) -> WindowSpec:
+        partitioned = Window.partitionBy(*map(named, self.grouping.keys + more_keys))
+        return partitioned.orderBy(*map(named, self.grouping.order_by))
+
+    def _measures(self, rows: WindowSpec) -> dict[str, _Measure]:
+        return {name: self._measure(*wanted, rows) for wanted, name in self._wanted.items()}
+
+    def _measure(self, kind: str, column: str | None, rows: WindowSpec) -> _Measure:
+        name = self._wanted[kind, column]
+        value = F.lit(1) if column is None else named(column)
+        own, carried = F.col(name), F.col(f"{name}_carry")
+        blocks = Window.partitionBy("_carry_key").orderBy("_carry_block")
+        if kind == "sum":
+            return _Measure(
+                within_block=F.sum(value).over(_up_to_here(rows)),
+                block_total=F.sum(value),
+                carry=F.sum(own).over(_before_here(blocks)),
+                with_carry=F.coalesce(own + carried, own, carried),
+            )
+        if kind == "max":
+            return _Measure(
+                within_block=F.max(value).over(_up_to_here(rows)),
+                block_total=F.max(value),
+                carry=F.max(own).over(_before_here(blocks)),
+                with_carry=F.greatest(own, carried),
+            )
+        return _Measure(
+            within_block=F.lag(value).over(rows),
+            block_total=F.max_by(value, self.grouping.position),
+            carry=F.lag(own).over(blocks),
+            with_carry=F.when(F.col("_place") == 1, carried).otherwise(own),
+        )
+
 
 class OrderedScan:
     """Computes running values over one table, for any number of groupings and orders.
 
-    The table is read up to three times (for the sample, the carries and the windows), so it
-    should be a stored or staged one.
+    The table is read several times (for the sample, the carries and the windows), so it should be
+    a stored or staged one.
     """
 
-    _PREFIX = "_scan"
-
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self._histories: list[History] = []
@@ -252,29 +181,29 @@ class OrderedScan:
     def over(self, keys: Sequence[str], order_by: Sequence[str]) -> History:
         """Declare a grouping and its order.
 
-        Histories are computed in the order of their declaration, and one whose keys include those
-        of the one before shares its shuffle.
+        Histories are computed in the order of their declaration. Unless a key is hot, one whose
+        keys include those of the one before shares its shuffle.
         """
-        history = History(keys, order_by, f"{self._PREFIX}{len(self._histories)}_")
-        self._histories.append(history)
-        return history
+        prefix = f"{_HELPER_PREFIX}{len(self._histories)}_"
+        self._histories.append(History(Grouping(tuple(keys), tuple(order_by)), prefix))
+        return self._histories[-1]
 
     def with_columns(self, columns: Mapping[str, Column]) -> DataFrame:
         """The table with attached tables and ``columns`` added."""
         histories = [history for history in self._histories if history.is_used]
-        needed = [name for history in histories for name in history.keys + history.order_by]
-        sample = sample_positions(self._rows, needed)
-        layouts = [Blocks(self._rows, sample, each.keys, each.order_by) for each in histories]
+        shrink = max([1, *(history.fan_out // HARMLESS_FAN_OUT for history in histories)])
+        layouts = find_blocks(self._rows, [history.grouping for history in histories], shrink)
 
         frame, grouped_by = self._rows, None
         for history, blocks in zip(histories, layouts):
-            if blocks.any_hot:
+            keys = history.grouping.keys
+            if blocks:
                 frame, grouped_by = history.add_by_blocks(frame, self._rows, blocks), None
                 continue
-            if grouped_by is None or not grouped_by <= set(history.keys):
-                frame, grouped_by = frame.repartition(*map(named, history.keys)), set(history.keys)
+            if grouped_by is None or not grouped_by <= set(keys):
+                frame, grouped_by = frame.repartition(*map(named, keys)), set(keys)
             frame = history.add_by_window(frame)
         for history, blocks in zip(histories, layouts):
             frame = history.add_attached(frame, blocks)
-        helpers = [name for name in frame.columns if name.startswith(self._PREFIX)]
+        helpers = [name for name in frame.columns if name.startswith(_HELPER_PREFIX)]
         return frame.withColumns(dict(columns)).drop(*helpers)

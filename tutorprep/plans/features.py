@@ -10,6 +10,7 @@ from tutorprep.operators.columns import move_first, move_last
 from tutorprep.operators.progress import BY_MINUTE, Progress, Timeline
 from tutorprep.plans.demographics import latest_demographics, survey_demographics
 from tutorprep.spec import TUTOR_LOG, LogSpec
+from tutorprep.workspace import stage
 
 AgePolicy = Literal["all", "last"]
 
@@ -52,7 +53,7 @@ def engineer_features(
     """
     progress = Progress(attempts, timeline)
     if ages == "all":
-        progress.attach_answers(survey_demographics(survey, spec))
+        progress.attach_answers(stage(survey_demographics(survey, spec), "demographics"))
     elif ages == "last":
         progress.attach_attribute(latest_demographics(survey, spec))
     else:

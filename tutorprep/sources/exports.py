@@ -6,6 +6,7 @@ Fields are found by name, so exports may order their columns differently and add
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
@@ -14,14 +15,17 @@ from pyspark.sql import functions as F
 
 from tutorprep.functions.csv_text import NULL_MARKERS, null_if_marker, split_record, unique_names
 from tutorprep.functions.names import named
+from tutorprep.operators.blocks import Grouping, find_blocks
 from tutorprep.operators.columns import free_names, move_first
 from tutorprep.operators.joins import lookup
-from tutorprep.operators.scan import Blocks, OrderedScan, sample_positions
+from tutorprep.operators.scan import OrderedScan
 from tutorprep.sources.csv_records import open_records, read_lines
 from tutorprep.sources.datasets import write_tables
 from tutorprep.spec import TUTOR_LOG, LogSpec
 from tutorprep.workspace import stage
 
+_LOG = logging.getLogger(__name__)
+
 # Where a record stands: its file, its split of that file, and its number within the split.
 POSITION = ("_path", "_split", "_number")
 
@@ -38,6 +42,8 @@ class Exports(NamedTuple):
         rejected = self.files.where(~F.col("accepted")).drop("accepted")
         tables = {"reports/rejected_files": rejected, "quarantine/records": self.overlong}
         write_tables(tables, out_dir)
+        if n_rejected := rejected.count():
+            _LOG.warning("Rejected %d file(s) lacking columns; see %s/reports", n_rejected, out_dir)
 
 
 def _unescape(text: Column) -> Column:
@@ -189,12 +195,13 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
 
     A large export becomes several volumes, so that no task has to write all of it.
     """
-    keys, order_by = ["file_name"], ["line_no"]
-    volumes = Blocks(archive, sample_positions(archive, keys + order_by), keys, order_by)
-    lines = volumes.assign(archive.select("file_name", "line_no", "line_text"), "volume")
-    if volumes.any_hot:
+    lines = archive.select("file_name", "line_no", "line_text")
+    (volumes,) = find_blocks(lines, [Grouping(("file_name",), ("line_no",))])
+    if volumes:
         headers = volumes.spread(_archived_headers(archive), "volume")
-        lines = lines.union(headers.where(F.col("volume") > 0))
+        lines = volumes.assign(lines, "volume").union(headers.where(F.col("volume") > 0))
+    else:
+        lines = lines.withColumn("volume", F.lit(0))
     folders = {"export": F.url_encode("file_name"), "volume": F.lpad("volume", 6, "0")}
     (
         lines.withColumns(folders)
