@@ -35,9 +35,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         headers=DISPLAY_HEADERS if args.display_headers else {},
     )
     lists = _read_list(spark, args.blocklist), _read_list(spark, args.assignments)
+    rest = *lists, args.out, options, args.resume
     if args.log:
-        return export_datasets(spark.read.parquet(args.log), *lists, args.out, options, args.resume)
-    return prepare_from_csv(spark, args.csv, *lists, args.out, options, args.resume, args.separator)
+        manifest = export_datasets(spark.read.parquet(args.log), *rest)
+    else:
+        manifest = prepare_from_csv(spark, args.csv, *rest, args.separator.replace(r"\t", "\t"))
+    return manifest.orderBy("dataset")
 
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--out", required=True, help="the folder for the datasets")
     export.add_argument("--blocklist", help="Parquet or .csv with transaction_id")
     export.add_argument("--assignments", help="Parquet or .csv with student_id and split_name")
-    export.add_argument("--separator", default=",", help="the character between fields of --csv")
+    export.add_argument("--separator", default=",", help=r"the character between fields, or \t")
     export.add_argument("--ages", choices=["all", "last"], default="all", help="the ages to keep")
     flags = {
         "--exact-time": "order attempts by their full time, not their minute",

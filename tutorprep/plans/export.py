@@ -6,6 +6,7 @@ tables ``survey_answers``, ``quarantine/*`` and ``reports/*``.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -113,12 +114,10 @@ class DatasetExport:
         """Write the datasets, replacing earlier ones, and return the names of those reused.
 
         With ``resume``, the folder's latest run is continued: the datasets that it completed stay
-        untouched. Partial ones, and those left from still earlier runs, are written again.
+        untouched. Partial ones, and those left from still earlier runs, are written again. The
+        inputs and the options must be those of that run; only the options can be checked.
         """
-        run = self._run_of(self.out_dir) if resume else None
-        if not run:
-            run = uuid.uuid4().hex
-            files.write_marker(self._spark, f"{self.out_dir}/{_RUN_MARKER}", run)
+        run = self._begin_run(resume)
         reused = [name for name in self._datasets if self._run_of(f"{self.out_dir}/{name}") == run]
         pending = [name for name in self._datasets if name not in reused]
         if pending:
@@ -130,6 +129,16 @@ class DatasetExport:
             self._together(partial(self._write_kind, kind, run) for kind in kinds if kind)
         return reused
 
+    def _begin_run(self, resume: bool) -> str:
+        options = hashlib.sha256(repr(self._options).encode()).hexdigest()
+        run = self._run_of(self.out_dir) if resume else None
+        if not run:
+            run = f"{uuid.uuid4().hex} {options}"
+            files.write_marker(self._spark, f"{self.out_dir}/{_RUN_MARKER}", run)
+        elif not run.endswith(options):
+            raise ValueError(f"The run in {self.out_dir} had other options, and cannot be resumed")
+        return run
+
     @cached_property
     def _attempts(self) -> DataFrame:
         attempts = self._log.attempts

@@ -106,6 +106,8 @@ def open_records(lines: DataFrame, separator: str = ",") -> Iterator[Records]:
 
     The lines are cached meanwhile, so that every pass sees the same splits.
     """
+    if len(separator) != 1:
+        raise ValueError(f"The separator must be one character, not {separator!r}")
     line = F.col("line")
     marks = {
         "place": F.monotonically_increasing_id(),

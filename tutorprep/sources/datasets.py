@@ -25,7 +25,6 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
@@ -61,7 +60,10 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> list[DataFram
 def write_csv(df: DataFrame, folder: str, headers: Mapping[str, str] | None = None) -> None:
     """Write a CSV dataset in the order that ``df`` has. ``headers`` renames columns in it."""
     titles = [(headers or {}).get(name, name) for name in df.columns]
-    _replacing_writer(df.toDF(*titles), folder).options(**_DIALECT).csv(folder)
+    # Unlike any fixed format, a cast shows a fraction of a second only where there is one.
+    times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
+    rows = df.withColumns({name: named(name).cast("string") for name in times})
+    _replacing_writer(rows.toDF(*titles), folder).options(**_DIALECT).csv(folder)
 
 
 def write_indexed_csv(
@@ -82,8 +84,12 @@ def read_csv(
     Without ``null_markers``, every text comes back as it was written, empty text included.
     """
     # The reader takes a quoted empty field for null unless null is given some other spelling.
-    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex)
-    rows = reader.csv(folder, multiLine=True, mode="FAILFAST")
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
+    rows = spark.read.options(**options).csv(folder)
+    if rows.columns[0] == "_c0":
+        # Spark's own name for a blank header would draw a warning from it for every part.
+        blank = rows.toDF("", *rows.columns[1:]).schema
+        rows = spark.read.options(**options).csv(folder, blank).toDF(*rows.columns)
     if null_markers:
         rows = rows.select(*(null_if_marker(named(c), null_markers).alias(c) for c in rows.columns))
     names = {title: name for name, title in (headers or {}).items()}
