@@ -7,7 +7,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tutorprep.definitions import definition, expand
+from tutorprep.definitions import expand
+from tutorprep.operators.blocks import BLOCK_ROWS_SETTING
+
+# These make small tables take the paths of huge ones: blocks, split files and shuffled joins.
+AS_IF_HUGE = {
+    BLOCK_ROWS_SETTING: 16,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.files.maxPartitionBytes": 20_000,
+}
 
 
 def sql_result(statement: str, data_dir) -> pa.Table:
@@ -41,10 +49,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs:\n{got}\n{wanted}")
 
 
-def assert_as_defined(df, name: str, data_dir) -> None:
-    assert_same_table(df.toArrow(), sql_result(definition(name), data_dir))
-
-
 def rows_of(df, *columns: str) -> list[tuple]:
     """The given columns of all rows, sorted with nulls first."""
     chosen = df.select(*columns) if columns else df

@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import settings
+from tests.comparing import AS_IF_HUGE, settings
 from tests.samples import AwkwardStudy, write_study
-from tutorprep.operators.blocks import BLOCK_ROWS_SETTING
 from tutorprep.session import build_session
 
 
@@ -42,11 +41,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: blocks, split files and shuffled joins."""
-    values = {
-        BLOCK_ROWS_SETTING: 16,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.files.maxPartitionBytes": 20_000,
-    }
-    with settings(spark, values):
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -14,6 +14,7 @@ from tutorprep.functions.values import classify_step
 from tutorprep.operators.scan import History, OrderedScan
 
 _DURATION = "_duration_millionths"
+_EVENTS = "_events"
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,20 @@ OWN_SESSIONS = Timeline(sessions_nested=True)
 
 
 class Progress:
-    """Hands out running features as columns, and computes those asked for in one plan::
+    """Hands out running features as columns, and computes those asked for in one plan.
 
-    progress = Progress(attempts)
-    progress.with_columns({"total_pc": progress.total_accuracy()})
+    Its histories are ``lifetime`` (an entity's rows), ``sitting`` (its rows in one session) and
+    ``path`` (the rows that navigation follows)::
+
+        progress = Progress(attempts)
+        progress.with_columns({"total_pc": progress.total_accuracy()})
     """
 
     def __init__(self, rows: DataFrame, timeline: Timeline = BY_MINUTE):
         self._timeline = timeline
-        if timeline.duration in rows.columns:
-            rows = rows.withColumn(_DURATION, in_millionths(named(timeline.duration)))
-        self._scan = OrderedScan(rows)
+        self._scan = OrderedScan(self._with_amounts(rows))
         self._copies: tuple[Column, Column] | None = None
+        self._head_start: dict[str, str] = {}
 
         entity, session, order_by = timeline.entity, timeline.session, timeline.order_by
         if timeline.sessions_nested:
@@ -78,6 +81,20 @@ class Progress:
         self.lifetime.attach(answers, fan_out=most_copies or 1)
         self._copies = F.coalesce("copy_no", F.lit(1)), F.coalesce("n_copies", F.lit(1))
 
+    def start_after(self, earlier: DataFrame) -> None:
+        """Let each entity's lifetime begin with its ``earlier`` rows, which are of other sessions.
+
+        Those rows are only added up, and are not among the results.
+        """
+        amounts = (_DURATION, self._timeline.label)
+        totals = {_EVENTS: F.count("*"), **{name: F.sum(named(name)) for name in amounts}}
+        self._head_start = {name: f"_earlier_{at}" for at, name in enumerate(totals)}
+        self.lifetime.attach(
+            self._with_amounts(earlier)
+            .groupBy(named(self._timeline.entity))
+            .agg(*(total.alias(self._head_start[name]) for name, total in totals.items()))
+        )
+
     def session_duration(self) -> Column:
         """Time spent in the session so far; null on a row that has no duration itself."""
         return self._duration(self.sitting)
@@ -98,11 +115,10 @@ class Progress:
         return self._accuracy(self.lifetime, include_current)
 
     def n_events(self, history: History, include_current: bool = True) -> Column:
-        return self._so_far(history.running_count(), F.lit(1), include_current)
+        return self._so_far(history, _EVENTS, include_current)
 
     def n_successes(self, history: History, include_current: bool = True) -> Column:
-        label = self._timeline.label
-        return self._so_far(history.running_sum(label), named(label), include_current)
+        return self._so_far(history, self._timeline.label, include_current)
 
     def step_delta(self) -> Column:
         """The step's number minus that of the step before in the session; null on the first."""
@@ -116,20 +132,30 @@ class Progress:
 
     def with_columns(self, columns: Mapping[str, Column]) -> DataFrame:
         """The rows with whatever was attached, and ``columns`` added."""
-        if self._copies is None:
-            return self._scan.with_columns(columns).drop(_DURATION)
-        numbered = self._scan.with_columns({**columns, "copy_no": self._copies[0]})
-        return numbered.drop(_DURATION, "n_copies")
+        helpers = [_DURATION, *self._head_start.values()]
+        if self._copies is not None:
+            columns, helpers = {**columns, "copy_no": self._copies[0]}, [*helpers, "n_copies"]
+        return self._scan.with_columns(columns).drop(*helpers)
 
-    def _so_far(self, running: Column, own: Column, include_current: bool = True) -> Column:
+    def _with_amounts(self, rows: DataFrame) -> DataFrame:
+        if self._timeline.duration not in rows.columns:
+            return rows
+        return rows.withColumn(_DURATION, in_millionths(named(self._timeline.duration)))
+
+    def _so_far(self, history: History, amount: str, include_current: bool = True) -> Column:
+        if amount == _EVENTS:
+            running, own = history.running_count(), F.lit(1)
+        else:
+            running, own = history.running_sum(amount), named(amount)
+        if self._head_start and history is self.lifetime:
+            running += F.zeroifnull(self._head_start[amount])
         if self._copies is not None:
             copy_no, n_copies = self._copies
             running = (running - own) * n_copies + own * copy_no
         return running if include_current else running - own
 
     def _duration(self, history: History) -> Column:
-        own = F.col(_DURATION)
-        return F.when(own.isNotNull(), self._so_far(history.running_sum(_DURATION), own) / MILLION)
+        return F.when(F.col(_DURATION).isNotNull(), self._so_far(history, _DURATION) / MILLION)
 
     def _accuracy(self, history: History, include_current: bool) -> Column:
         return F.try_divide(

@@ -44,14 +44,18 @@ def engineer_features(
     spec: LogSpec = TUTOR_LOG,
     ages: AgePolicy = "all",
     timeline: Timeline = BY_MINUTE,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The feature table, outcome last, of valid attempts that are stored or staged.
 
     With ``ages="all"``, an attempt appears once for every age that its student gave, numbered by
     ``copy_no``, and the copies count as attempts. ``"last"`` keeps one age and one row, and is
-    the better choice for training.
+    the better choice for training. ``earlier`` attempts, of sessions that lie in the past, count
+    towards the totals without being processed again.
     """
     progress = Progress(attempts, timeline)
+    if earlier is not None:
+        progress.start_after(earlier)
     if ages == "all":
         progress.attach_answers(stage(survey_demographics(survey, spec), "demographics"))
     elif ages == "last":

@@ -97,7 +97,8 @@ def visit_progress(attempts: DataFrame) -> DataFrame:
 def user_event_progress(events: DataFrame, failure_type: str = "error") -> DataFrame:
     """The running features for a log of ``event_id, ts, user_id, event_type, value``.
 
-    A user's events go by minute, id, type and value, each with nulls last.
+    A user's events go by minute, id, type and value, each with nulls last. Rows that are still tied
+    are interchangeable; numbering them lets even a huge group of copies be cut into blocks.
     """
     event_type, value = F.col("event_type"), finite(F.col("value"))
     rows = require_non_null(events, ["user_id", "ts"]).withColumns(
@@ -106,12 +107,13 @@ def user_event_progress(events: DataFrame, failure_type: str = "error") -> DataF
             "lacks_type": event_type.isNull(),
             "lacks_value": value.isNull(),
             "value": value,
+            "copy": F.monotonically_increasing_id(),
             "success": (~is_one_of(event_type, [failure_type])).cast("int"),
         }
     )
     timeline = Timeline(
         entity="user_id",
-        order_by=("minute", "event_id", "lacks_type", "event_type", "lacks_value", "value"),
+        order_by=("minute", "event_id", "lacks_type", "event_type", "lacks_value", "value", "copy"),
         duration="value",
         label="success",
     )
