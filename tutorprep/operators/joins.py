@@ -31,7 +31,9 @@ def lookup(
     renamed = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
     ours, theirs = [named(key) for key in renamed], [F.col(key) for key in renamed.values()]
     matches = [a.eqNullSafe(b) if match_nulls else a == b for a, b in zip(ours, theirs)]
-    condition = [F.xxhash64(*ours) == F.xxhash64(*theirs), *matches]
+    # Equal numbers of different types have different hashes.
+    alike = (other.try_cast(rows.schema[key].dataType) for key, other in zip(keys, theirs))
+    condition = [F.xxhash64(*ours) == F.xxhash64(*alike), *matches]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

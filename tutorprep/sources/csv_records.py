@@ -1,10 +1,10 @@
 """Cut CSV files into records in parallel, even though quoted fields may hold line feeds.
 
 Spark's own reader gives each such file to a single task, however large it is. Here the files are
-read as plain lines, in splits. Only a line with an unpaired quote can open or close a quoted field,
-so a short summary of each split tells which splits begin in the middle of a record. Their first
-lines are handed to the split in which the record began, and from then on each split holds whole
-records only.
+read as plain lines, in splits. Only a line with an unpaired quote, an "edge", can open or close a
+quoted field, so the edges of each split tell which splits begin in the middle of a record. Their
+first lines are handed to the split in which the record began, and from then on each split holds
+whole records only.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tutorprep.workspace import cached, stage
 
 
 class Records(NamedTuple):
-    """Both frames have ``path``, ``split``, ``place`` and ``record``, in that order of rank."""
+    """Each ``record`` comes with its ``path``, and with a ``split`` and ``place`` to sort by."""
 
     headers: DataFrame
     body: DataFrame
@@ -37,22 +37,28 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def _starts_inside(window: WindowSpec, from_outside: Column, from_inside: Column) -> Column:
-    """Whether a stretch of text begins inside quotes.
+def _starts_inside(
+    window: WindowSpec, has_edge: Column, from_outside: Column, from_inside: Column
+) -> Column:
+    """Whether a stretch of text, a line or a split, begins inside quotes.
 
     ``from_outside`` and ``from_inside`` say if a stretch ends inside quotes when it begins so. One
     that ends the same either way settles the state; after it, only the parity of the flips counts.
+    A quote that no later edge closes ends with its line, and so cannot swallow the whole file.
     """
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     flips = F.count_if(from_outside).over(earlier)
     flips_when_settled = F.max(F.when(from_outside == from_inside, flips)).over(earlier)
-    return (flips - F.coalesce(flips_when_settled, F.lit(0))) % 2 == 1
+    can_close = F.count_if(has_edge).over(earlier) < F.count_if(has_edge).over(everything)
+    return can_close & ((flips - F.zeroifnull(flips_when_settled)) % 2 == 1)
 
 
 def _split_boundaries(lines: DataFrame) -> DataFrame:
-    """The splits whose first lines are a header, or the rest of a record begun in split ``home``.
+    """The splits that begin with a header, or with the rest of a record begun in split ``home``.
 
-    ``lead_end`` is the place of the last such line; it is null if the whole split is among them.
+    ``first`` and ``lead_end`` are the places of the first and last such line; ``lead_end`` is null
+    if the whole split is among them.
     """
     edge = F.when(F.col("opens").isNotNull(), F.struct("place", "opens"))
     splits = lines.groupBy("path", "split").agg(
@@ -62,9 +68,10 @@ def _split_boundaries(lines: DataFrame) -> DataFrame:
     def ends_inside(start: bool) -> Column:
         return F.aggregate("edges", F.lit(start), lambda inside, line: ~inside & line["opens"])
 
-    in_file = Window.partitionBy("path").orderBy("split")
-    with_edges = F.when(F.size("edges") > 0, F.col("split"))
-    home = F.max(with_edges).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    in_file, has_edge = Window.partitionBy("path").orderBy("split"), F.size("edges") > 0
+    inside = _starts_inside(in_file, has_edge, ends_inside(False), ends_inside(True))
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    home = F.zeroifnull(F.max(F.when(has_edge, F.col("split"))).over(earlier))
     first_edge, second_edge = F.get("edges", 0), F.get("edges", 1)
     header_breaks_off = (first_edge["place"] == F.col("first")) & first_edge["opens"]
     lead_end = (
@@ -73,29 +80,27 @@ def _split_boundaries(lines: DataFrame) -> DataFrame:
         .otherwise(F.col("first"))
     )
     return (
-        splits.withColumn("inside", _starts_inside(in_file, ends_inside(False), ends_inside(True)))
-        .withColumns({"home": F.coalesce(home, F.col("split")), "lead_end": lead_end})
+        splits.withColumns({"inside": inside, "home": home, "lead_end": lead_end})
         .where(F.col("inside") | (F.col("split") == 0))
-        .select("path", "split", "home", "lead_end")
+        .select("path", "split", "home", "first", "lead_end")
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record, given that no record leaves its ``home`` split."""
     in_home = Window.partitionBy("path", "home").orderBy("split", "place")
-    opens = F.col("opens")
-    continues = _starts_inside(in_home, F.coalesce(opens, F.lit(False)), opens.isNull())
-    opened_at = F.last(F.when(opens, F.col("place")), ignorenulls=True).over(
-        in_home.rowsBetween(Window.unboundedPreceding, -1)
-    )
+    opens, is_edge = F.col("opens"), F.col("opens").isNotNull()
+    continues = _starts_inside(in_home, is_edge, is_edge & opens, ~is_edge)
+    earlier = in_home.rowsBetween(Window.unboundedPreceding, -1)
+    opened_at = F.last(F.when(opens, F.col("place")), ignorenulls=True).over(earlier)
     parts = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
     record = F.col("record")
     without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
     return (
         lines.withColumn("start", F.when(continues, opened_at).otherwise(F.col("place")))
         .groupBy("path", "home", "start")
-        .agg(F.array_join(parts["line"], "\n"))
-        .toDF("path", "split", "place", "record")
+        .agg(F.array_join(parts["line"], "\n"), F.bool_or("begins_file"))
+        .toDF("path", "split", "place", "record", "is_header")
         .withColumn("record", without_return.otherwise(record))
     )
 
@@ -108,28 +113,22 @@ def open_records(lines: DataFrame, separator: str = ",") -> Iterator[Records]:
     """
     if len(separator) != 1:
         raise ValueError(f"The separator must be one character, not {separator!r}")
-    line = F.col("line")
+    line, place, lead_end = F.col("line"), F.col("place"), F.col("lead_end")
     marks = {
         "place": F.monotonically_increasing_id(),
+        # Null unless the line is an edge; then, whether it opens a field if it begins a record.
         "opens": F.when(has_unpaired_quote(line), ends_inside_quotes(line, separator)),
     }
+    leads = F.col("home").isNotNull() & (lead_end.isNull() | (place <= lead_end))
+    alignment = {
+        "leads": leads,
+        "home": F.when(leads, F.col("home")).otherwise(F.col("split")),
+        "begins_file": (F.col("split") == 0) & (place == F.col("first")),
+    }
     with cached(lines.withColumns(marks)) as marked:
         boundaries = stage(_split_boundaries(marked), "split-boundaries")
-        leads = F.col("home").isNotNull() & F.coalesce(
-            F.col("place") <= F.col("lead_end"), F.lit(True)
-        )
-        aligned = marked.join(boundaries, ["path", "split"], "left").withColumns(
-            {"leads": leads, "home": F.when(leads, F.col("home")).otherwise(F.col("split"))}
-        )
+        aligned = marked.join(boundaries, ["path", "split"], "left").withColumns(alignment)
         first_lines = aligned.where(F.col("leads") & (F.col("home") == 0))
-        first = F.min(F.struct("split", "place", "record")).alias("first")
-        headers = _join_lines(first_lines).groupBy("path").agg(first).select("path", "first.*")
-
-        rank = F.row_number().over(Window.partitionBy("path", "split").orderBy("place"))
-        body = (
-            _join_lines(aligned)
-            .withColumn("is_header", (F.col("split") == 0) & (rank == 1))
-            .where(~F.col("is_header") & (F.col("record") != ""))
-            .drop("is_header")
-        )
-        yield Records(headers, body)
+        headers = _join_lines(first_lines).where("is_header")
+        body = _join_lines(aligned).where(~F.col("is_header") & (F.col("record") != ""))
+        yield Records(headers.drop("is_header"), body.drop("is_header"))

@@ -7,7 +7,7 @@ Fields are found by name, so exports may order their columns differently and add
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -76,6 +76,36 @@ def _unknown_columns(accepted: DataFrame, spec: LogSpec) -> dict[str, str]:
     return {name: header for header, name in free_names(headers, taken).items()}
 
 
+def _layouts(accepted: DataFrame, headers: Iterable[str]) -> DataFrame:
+    """Each file's ``width``, and the number of the field with each header, or -1 without one."""
+    numbers = F.transform(F.lit(list(headers)), lambda name: F.array_position("names", name) - 1)
+    return accepted.select(
+        "file_name",
+        "path",
+        F.size("names").alias("width"),
+        numbers.cast("array<int>").alias("field_numbers"),
+    )
+
+
+def _pick_fields(
+    records: DataFrame, columns: Collection[str], null_markers: Collection[str]
+) -> DataFrame:
+    """Spread ``fields`` into ``columns``. A record that does not fit is kept in ``_overlong``."""
+    fits = F.size("fields") <= F.col("width")
+    in_split = Window.partitionBy("path", "split").orderBy("place")
+    number = F.count_if(fits).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+    values = F.transform(
+        "field_numbers", lambda at: null_if_marker(F.get("fields", at), null_markers)
+    )
+    overlong = F.when(~fits, F.col("record"))
+    picked = (F.col("values")[at] for at in range(len(columns)))
+    return (
+        records.withColumns({"number": number, "values": values})
+        .select("path", "split", "number", overlong, "file_name", *picked)
+        .toDF(*POSITION, "_overlong", "file_name", *columns)
+    )
+
+
 def parse_exports(
     lines: DataFrame,
     spec: LogSpec = TUTOR_LOG,
@@ -94,37 +124,9 @@ def parse_exports(
         files = stage(checked.select(file_name, "path", "accepted", "missing", "names"), "headers")
         accepted = files.where("accepted")
         columns = {**spec.headers, **(_unknown_columns(accepted, spec) if keep_unknown else {})}
-        field_numbers = F.transform(
-            F.lit(list(columns.values())), lambda header: F.array_position("names", header) - 1
-        )
-        layouts = accepted.select(
-            "file_name",
-            "path",
-            F.size("names").alias("width"),
-            field_numbers.cast("array<int>").alias("field_numbers"),
-        )
-
-        fits = F.size("fields") <= F.col("width")
-        earlier = Window.partitionBy("path", "split").orderBy("place")
-        number = F.count_if(fits).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        values = F.transform(
-            "field_numbers", lambda at: null_if_marker(F.get("fields", at), null_markers)
-        )
-        parsed = stage(
-            lookup(records.body, layouts, ["path"], "inner")
-            .withColumn("fields", split_record(F.col("record"), separator))
-            .withColumns({"number": number, "values": values})
-            .selectExpr(
-                "path",
-                "split",
-                "number",
-                "if(size(fields) > width, record, null)",
-                "file_name",
-                *(f"values[{place}]" for place in range(len(columns))),
-            )
-            .toDF(*POSITION, "_overlong", "file_name", *columns),
-            "records",
-        )
+        body = lookup(records.body, _layouts(accepted, columns.values()), ["path"], "inner")
+        body = body.withColumn("fields", split_record(F.col("record"), separator))
+        parsed = stage(_pick_fields(body, columns, null_markers), "records")
     overlong = F.col("_overlong")
     return Exports(
         rows=parsed.where(overlong.isNull()).drop("_overlong"),
