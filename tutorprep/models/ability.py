@@ -6,7 +6,7 @@ student, so the estimates stay in a table and are never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tutorprep.operators.columns import select_as
@@ -15,19 +15,18 @@ from tutorprep.operators.rows import keep_equal, require_non_null
 from tutorprep.workspace import stage
 
 # Students and steps move at once to correct the same errors, so each takes only part of its Newton
-# step. The cautious share always descends, and takes over if the bold one ever overshoots.
+# step. The cautious share takes over as soon as a pass with the bold one brings no gain.
 BOLD_SHARE, CAUTIOUS_SHARE = 0.8, 0.4
 MAX_STEP = 1.0
 
 
-def _per_entity(cells: DataFrame, *sums: str) -> DataFrame:
-    """Add up the cells by student and by step, in one aggregation."""
+def _per_entity(cells: DataFrame, *aggregates: Column) -> DataFrame:
+    """Count the attempts by student and by step in one aggregation, beside ``aggregates``."""
     entities = F.map_from_arrays(F.lit(["student", "step"]), F.array("student", "step"))
     return (
         cells.select("*", F.explode(entities).alias("kind", "entity"))
-        .withColumn("ease", F.expr("if(kind = 'student', student_ease, step_ease)"))
         .groupBy("kind", "entity")
-        .agg(F.max("ease").alias("ease"), *(F.sum(name).alias(name) for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in ("n_attempts", "n_correct")), *aggregates)
     )
 
 
@@ -39,14 +38,14 @@ def _evaluate(cells: DataFrame, estimates: DataFrame) -> DataFrame:
     for kind in ("student", "step"):
         names = {"entity": kind, "ease": f"{kind}_ease"}
         cells = lookup(cells, select_as(keep_equal(estimates, "kind", kind), names), [kind])
-    chance, n_attempts = F.col("chance"), F.col("n_attempts")
-    terms = {
-        "slope": F.col("n_correct") - n_attempts * chance,
-        "curvature": n_attempts * chance * (1 - chance),
-    }
-    cells = cells.withColumn("chance", 1 / (1 + F.exp(-F.col("student_ease") - F.col("step_ease"))))
-    return _per_entity(cells.withColumns(terms), "n_attempts", "n_correct", *terms).withColumns(
-        {"slope": F.col("slope") - F.col("ease"), "curvature": F.col("curvature") + 1}
+    student, step, chance = F.col("student_ease"), F.col("step_ease"), F.col("chance")
+    ease = F.max(F.when(F.col("kind") == "student", student).otherwise(step))
+    expected = F.col("n_attempts") * chance
+    return _per_entity(
+        cells.withColumn("chance", 1 / (1 + F.exp(-student - step))),
+        ease.alias("ease"),
+        (F.sum(F.col("n_correct") - expected) - ease).alias("slope"),
+        (F.sum(expected * (1 - chance)) + 1).alias("curvature"),
     )
 
 
@@ -54,9 +53,7 @@ def _first_guess(cells: DataFrame) -> DataFrame:
     """Each entity's own log odds, less half of the overall ones, which both kinds account for."""
     correct, wrong = F.col("n_correct"), F.col("n_attempts") - F.col("n_correct")
     overall = cells.agg(F.ln((F.sum(correct) + 1) / (F.sum(wrong) + 1))).scalar()
-    unfitted = cells.withColumns({"student_ease": F.lit(0.0), "step_ease": F.lit(0.0)})
-    totals = _per_entity(unfitted, "n_attempts", "n_correct")
-    return totals.withColumn("ease", F.ln((correct + 2) / (wrong + 2)) - overall / 2)
+    return _per_entity(cells).withColumn("ease", F.ln((correct + 2) / (wrong + 2)) - overall / 2)
 
 
 def fit_ability_difficulty(

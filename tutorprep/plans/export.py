@@ -30,7 +30,7 @@ from tutorprep.plans.validation import CheckedAttempts, validate_attempts
 from tutorprep.sources.datasets import read_csv, write_csv, write_indexed_csv, write_table
 from tutorprep.sources.exports import read_log_csv
 from tutorprep.spec import TUTOR_LOG, LogSpec
-from tutorprep.workspace import run_together, scratch_space, stage
+from tutorprep.workspace import run_together, scratch_space
 
 
 class Dataset(NamedTuple):
@@ -38,7 +38,7 @@ class Dataset(NamedTuple):
     split_name: str | None = None
 
 
-# The test students appear in engineered form only, apart from the two unsplit datasets.
+# The seven datasets by name. There is no cleaned test set.
 DATASETS = {
     "data_cleaned": Dataset(engineered=False),
     "data_engineered": Dataset(engineered=True),
@@ -97,7 +97,7 @@ class DatasetExport:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The cleaned attempts in file order, led by ``split_name`` if any dataset is split."""
-        rows = self._checked.cleaned if self._needs_features else stage(self._attempts, "attempts")
+        rows = self._checked.cleaned if self._needs_features else self._attempts
         return sort_rows(rows, ["row_id"])
 
     @cached_property

@@ -14,13 +14,12 @@ from tutorprep.operators import profiling, splitting
 from tutorprep.operators.columns import move_last
 from tutorprep.operators.components import linked_groups
 from tutorprep.operators.rows import require_non_null
-from tutorprep.plans import demographics, discovery, export, histories, steps
+from tutorprep.plans import demographics, discovery, export, histories, steps, validation
 from tutorprep.plans.export import CLEANED_SPLITS, ENGINEERED_SPLITS, DatasetExport, ExportOptions
 from tutorprep.plans.features import RUNNING_FEATURES, AgePolicy
 from tutorprep.sources import exports
-from tutorprep.sources.datasets import read_indexed_csv, write_table, write_tables
+from tutorprep.sources.datasets import read_indexed_csv, write_table
 from tutorprep.study import Study
-from tutorprep.workspace import cached
 
 
 def _exported(study: Study, names: Sequence[str], ages: AgePolicy = "all") -> DatasetExport:
@@ -32,12 +31,6 @@ def _exported(study: Study, names: Sequence[str], ages: AgePolicy = "all") -> Da
     return job
 
 
-def _valid_and_rejected(study: Study) -> list[DataFrame]:
-    outputs = {"attempts": study.checked.valid, "quarantine/attempts": study.checked.rejected}
-    with cached(study.checked.parsed):
-        return write_tables(outputs, study.new_folder("checked"))
-
-
 def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw CSV exports to the seven datasets, and describe each."""
     study = Study(spark, data_dir)
@@ -93,13 +86,15 @@ def survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cleaned attempts that keep all validity rules, with typed values."""
-    valid, _ = _valid_and_rejected(Study(spark, data_dir))
+    study = Study(spark, data_dir)
+    valid, _ = validation.write_checked(study.log, study.blocklist, study.new_folder("checked"))
     return valid
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cleaned attempts that cannot be used, each with every rule that it breaks."""
-    _, rejected = _valid_and_rejected(Study(spark, data_dir))
+    study = Study(spark, data_dir)
+    _, rejected = validation.write_checked(study.log, study.blocklist, study.new_folder("checked"))
     checked = ("student_id", "session_id", "event_time", "step_duration", "outcome", "selection")
     return rejected.select("row_id", "transaction_id", *checked, "reasons")
 
@@ -124,8 +119,7 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features_last_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the feature table, with one age per student and one row per attempt."""
-    job = _exported(Study(spark, data_dir), ["data_engineered"], ages="last")
-    return job.engineered
+    return _exported(Study(spark, data_dir), ["data_engineered"], ages="last").engineered
 
 
 def split_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +166,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the log in one cheap pass, with exact verdicts and estimated distinct counts."""
+    """Profile the log cheaply, with exact verdicts and estimated distinct counts."""
     log = Study(spark, data_dir).log
     return profiling.rate_columns(log, discovery.exported_columns(log), estimate_distinct=True)
 

@@ -18,8 +18,10 @@ from tutorprep.functions.parsing import (
 )
 from tutorprep.functions.times import start_of_minute
 from tutorprep.operators.columns import compute_once, encode_label, move_last
+from tutorprep.operators.joins import exclude_keys
 from tutorprep.operators.rows import enforce_rules, quarantine_rows
 from tutorprep.plans.cleaning import clean_log
+from tutorprep.sources.datasets import write_tables
 from tutorprep.spec import TUTOR_LOG, LogSpec
 from tutorprep.workspace import stage
 
@@ -118,3 +120,16 @@ def valid_attempts(
 ) -> DataFrame:
     """The valid attempts of a raw log."""
     return validate_attempts(clean_log(raw, blocklist, spec).attempts, spec).valid
+
+
+def write_checked(
+    raw: DataFrame, blocklist: DataFrame, out_dir: str, spec: LogSpec = TUTOR_LOG
+) -> list[DataFrame]:
+    """Write a raw log's ``attempts`` and ``quarantine/attempts``, and return the two tables."""
+    # Few rows are invalid, so finding them first spares a second join of the whole log.
+    invalid = validate_attempts(clean_log(raw, None, spec).attempts, spec).rejected
+    outputs = {
+        "attempts": valid_attempts(raw, blocklist, spec),
+        "quarantine/attempts": exclude_keys(invalid, "transaction_id", blocklist),
+    }
+    return write_tables(outputs, out_dir)

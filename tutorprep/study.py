@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tutorprep.plans.cleaning import CleanedLog, clean_log
 from tutorprep.plans.demographics import latest_demographics
-from tutorprep.plans.validation import CheckedAttempts, validate_attempts
+from tutorprep.plans.validation import validate_attempts
 from tutorprep.sources.exports import unpack_exports
 from tutorprep.sources.tables import Tables
 from tutorprep.workspace import new_folder
@@ -22,13 +22,9 @@ class Study(Tables):
         return clean_log(self.log, self.blocklist)
 
     @cached_property
-    def checked(self) -> CheckedAttempts:
-        return validate_attempts(self.cleaned.attempts)
-
-    @property
     def attempts(self) -> DataFrame:
         """The valid attempts."""
-        return self.checked.valid
+        return validate_attempts(self.cleaned.attempts).valid
 
     @property
     def survey(self) -> DataFrame:
