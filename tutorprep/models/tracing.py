@@ -7,8 +7,7 @@ they err with chance ``p_slip``.
 Without forgetting, all that is hidden about a sequence is how many of its attempts came before
 learning. The likelihood of each such case follows from running counts alone, so a pass over the
 data is a plain aggregation, and even the longest sequence is spread over many tasks. Each pass also
-gives the exact curvature (Louis, 1982), and damped Newton steps need a handful of passes where
-expectation-maximisation needs hundreds.
+gives the exact curvature (Louis, 1982), so that damped Newton steps get by with few passes.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from tutorprep.operators.joins import lookup
 from tutorprep.operators.rows import require_non_null, union_all
 from tutorprep.operators.scan import OrderedScan
+from tutorprep.session import shuffle_partitions
 from tutorprep.sources.tables import small_table
 from tutorprep.workspace import cached, stage
 
@@ -74,7 +74,7 @@ def _learning_cases(attempts: DataFrame, piece_rows: int) -> DataFrame:
     cases = union_all([known_at_start, lookup(counted, sequences, _SEQUENCE, "inner")])
     piece = F.floor(F.col("t") / piece_rows).alias("piece")
     # Spark does not merge the small partitions of a frame that is to be cached.
-    most_partitions = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_partitions = shuffle_partitions(attempts.sparkSession)
     return (
         cases.select(*_SEQUENCE, piece, "weight", "n", "c", "t", "c_t")
         .repartition(min(counted.count() // piece_rows + 1, most_partitions), *_PIECE)

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorprep.functions.names import named
+from tutorprep.session import shuffle_partitions
 from tutorprep.workspace import stage_in_order
 
+# Part files are numbered with five digits, so more than this many would not sort by name.
+MAX_PARTS = 100_000
+
 # monotonically_increasing_id() holds a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
@@ -21,7 +25,10 @@ def sort_rows(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     The sort partitions by ranges of the whole order, so a hot leading key spreads over many tasks.
     Filters, projections and writes of the result keep its order without sorting again.
     """
-    return stage_in_order(df.orderBy(*(named(name).asc_nulls_last() for name in order_by)))
+    order = [named(name).asc_nulls_last() for name in order_by]
+    if shuffle_partitions(df.sparkSession) > MAX_PARTS:
+        return stage_in_order(df.repartitionByRange(MAX_PARTS, *order).sortWithinPartitions(*order))
+    return stage_in_order(df.orderBy(*order))
 
 
 def with_row_id(df: DataFrame, order_by: Sequence[str], name: str = "row_id") -> DataFrame:

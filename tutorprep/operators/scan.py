@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tutorprep.functions.names import named
 from tutorprep.operators.blocks import Blocks, Grouping, find_blocks
+from tutorprep.session import shuffle_partitions
 
 # A join may multiply the rows of a block this many times before blocks are made smaller for it.
 HARMLESS_FAN_OUT = 8
@@ -112,7 +113,7 @@ class History:
         within_block = {name: each.within_block for name, each in measures.items()}
         # Left to itself, Spark would reuse any earlier partitioning by the keys alone, and would
         # merge blocks that are small now but about to be multiplied by a join.
-        n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = shuffle_partitions(frame.sparkSession)
         return (
             frame.repartition(n_partitions, *map(named, [*self.grouping.keys, self._block]))
             .withColumns({"_place": F.row_number().over(window), **within_block})

@@ -45,7 +45,7 @@ def standard_columns(raw: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
     names = {**free_names(passing, [*DERIVED_COLUMNS, *spec.renamed.values()]), **spec.renamed}
     rows = rename_columns(raw, names)
     require_columns(rows, REQUIRED_COLUMNS)
-    return drop_columns(rows, [name for name in spec.dropped if name not in REQUIRED_COLUMNS])
+    return drop_columns(rows, spec.unread)
 
 
 def respell_problems(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:

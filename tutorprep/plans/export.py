@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -27,7 +27,13 @@ from tutorprep.plans.cleaning import clean_log
 from tutorprep.plans.demographics import invalid_ages
 from tutorprep.plans.features import AgePolicy, engineer_features, feature_keys
 from tutorprep.plans.validation import CheckedAttempts, validate_attempts
-from tutorprep.sources.datasets import read_csv, write_csv, write_indexed_csv, write_table
+from tutorprep.sources.datasets import (
+    in_few_files,
+    read_csv,
+    write_csv,
+    write_indexed_csv,
+    write_table,
+)
 from tutorprep.sources.exports import read_log_csv
 from tutorprep.spec import TUTOR_LOG, LogSpec
 from tutorprep.workspace import run_together, scratch_space
@@ -155,7 +161,7 @@ class DatasetExport:
 
     @cached_property
     def _survey(self) -> DataFrame:
-        return write_table(self._log.survey, f"{self.out_dir}/survey_answers")
+        return write_table(in_few_files(self._log.survey), f"{self.out_dir}/survey_answers")
 
     def _write_side_tables(self) -> None:
         """These come first, so that a complete dataset never lacks its quarantine or report."""
@@ -163,7 +169,7 @@ class DatasetExport:
 
     def _write_rejected(self) -> None:
         if self._needs_features:
-            rejected = self._checked.rejected.drop("split_name")
+            rejected = in_few_files(self._checked.rejected.drop("split_name"))
             write_table(rejected, f"{self.out_dir}/quarantine/attempts")
 
     def _write_survey(self) -> None:
@@ -278,8 +284,9 @@ def prepare_from_csv(
     separator: str = ",",
 ) -> DataFrame:
     """``export_datasets`` for a folder of raw CSV exports; a student's history may span files."""
+    spec = options.spec
     with scratch_space(spark):
-        exports = read_log_csv(spark, exports_dir, options.spec, separator)
+        exports = read_log_csv(spark, exports_dir, spec, separator, without=spec.unread)
         exports.write_set_aside(out_dir)
-        log = exports.rows.drop("file_name")
+        log, options = exports.rows.drop("file_name"), replace(options, spec=spec.without_unread())
         return export_datasets(log, blocklist, assignments, out_dir, options, resume)

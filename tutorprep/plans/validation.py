@@ -21,7 +21,7 @@ from tutorprep.operators.columns import compute_once, encode_label, move_last
 from tutorprep.operators.joins import exclude_keys
 from tutorprep.operators.rows import enforce_rules, quarantine_rows
 from tutorprep.plans.cleaning import clean_log
-from tutorprep.sources.datasets import write_tables
+from tutorprep.sources.datasets import in_few_files, write_tables
 from tutorprep.spec import TUTOR_LOG, LogSpec
 from tutorprep.workspace import stage
 
@@ -130,6 +130,6 @@ def write_checked(
     invalid = validate_attempts(clean_log(raw, None, spec).attempts, spec).rejected
     outputs = {
         "attempts": valid_attempts(raw, blocklist, spec),
-        "quarantine/attempts": exclude_keys(invalid, "transaction_id", blocklist),
+        "quarantine/attempts": in_few_files(exclude_keys(invalid, "transaction_id", blocklist)),
     }
     return write_tables(outputs, out_dir)

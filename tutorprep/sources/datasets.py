@@ -43,6 +43,11 @@ def _replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Gather a thin selection of a large table, which would otherwise leave a file per task."""
+    return df.hint("rebalance")
+
+
 def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet dataset and return a frame that reads it."""
     _replacing_writer(df, folder).parquet(folder)

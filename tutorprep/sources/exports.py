@@ -20,7 +20,7 @@ from tutorprep.operators.columns import free_names, move_first
 from tutorprep.operators.joins import lookup
 from tutorprep.operators.scan import OrderedScan
 from tutorprep.sources.csv_records import open_records, read_lines
-from tutorprep.sources.datasets import write_tables
+from tutorprep.sources.datasets import in_few_files, write_tables
 from tutorprep.spec import TUTOR_LOG, LogSpec
 from tutorprep.workspace import stage
 
@@ -40,8 +40,8 @@ class Exports(NamedTuple):
     def write_set_aside(self, out_dir: str) -> None:
         """Write what was not read: ``reports/rejected_files`` and ``quarantine/records``."""
         rejected = self.files.where(~F.col("accepted")).drop("accepted")
-        tables = {"reports/rejected_files": rejected, "quarantine/records": self.overlong}
-        write_tables(tables, out_dir)
+        overlong = in_few_files(self.overlong)
+        write_tables({"reports/rejected_files": rejected, "quarantine/records": overlong}, out_dir)
         if n_rejected := rejected.count():
             _LOG.warning("Rejected %d file(s) lacking columns; see %s/reports", n_rejected, out_dir)
 
@@ -112,18 +112,22 @@ def parse_exports(
     separator: str = ",",
     null_markers: Collection[str] = NULL_MARKERS,
     keep_unknown: bool = False,
+    without: Collection[str] = (),
 ) -> Exports:
     """Parse the lines of whole files, as ``read_lines`` gives them.
 
     A file that lacks one of the spec's columns is rejected. Short records are padded with nulls,
     and those with more fields than their header are set aside. The rows keep their ``POSITION``.
+    The columns in ``without`` must be in the files, but are left out of the rows.
     """
     with open_records(lines, separator) as records:
         checked = _check_headers(records.headers, spec, separator)
         file_name = _export_name(F.col("path")).alias("file_name")
         files = stage(checked.select(file_name, "path", "accepted", "missing", "names"), "headers")
         accepted = files.where("accepted")
-        columns = {**spec.headers, **(_unknown_columns(accepted, spec) if keep_unknown else {})}
+        columns = {name: header for name, header in spec.headers.items() if name not in without}
+        if keep_unknown:
+            columns.update(_unknown_columns(accepted, spec))
         body = lookup(records.body, _layouts(accepted, columns.values()), ["path"], "inner")
         body = body.withColumn("fields", split_record(F.col("record"), separator))
         parsed = stage(_pick_fields(body, columns, null_markers), "records")
@@ -157,13 +161,14 @@ def read_log_csv(
     null_markers: Collection[str] = NULL_MARKERS,
     types: Mapping[str, str] | None = None,
     keep_unknown: bool = True,
+    without: Collection[str] = (),
 ) -> Exports:
     """Read a file or a folder of exports, numbering the rows from 0 by file name and line.
 
-    Columns are text, unless ``types`` names a Spark type for them.
+    Columns are text, unless ``types`` names a Spark type for them. See ``parse_exports``.
     """
     lines = read_lines(spark.read, folder)
-    exports = parse_exports(lines, spec, separator, null_markers, keep_unknown)
+    exports = parse_exports(lines, spec, separator, null_markers, keep_unknown, without)
     rows = _number_in_file_order(exports.rows)
     if types:
         rows = rows.withColumns({name: named(name).try_cast(kind) for name, kind in types.items()})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Each raw column and its unique name in the header of an export, in the usual order.
 EXPORT_HEADERS = {
@@ -186,6 +186,16 @@ class LogSpec:
     box_marker: str
     date_format: str | None = None
 
+    @property
+    def unread(self) -> tuple[str, ...]:
+        """The dropped columns that no job looks at first."""
+        return tuple(name for name in self.dropped if name not in REQUIRED_COLUMNS)
+
+    def without_unread(self) -> LogSpec:
+        """The spec of this log once its ``unread`` columns are gone."""
+        remaining = tuple(name for name in self.dropped if name in REQUIRED_COLUMNS)
+        return replace(self, dropped=remaining)
+
 
 # The values that the tutor for English articles writes into its log.
 TUTOR_LOG = LogSpec(

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 from tutorprep.models.outcome import BASELINE_FEATURES, OutcomeModel, baseline_examples
 from tutorprep.operators.rows import keep_equal
 from tutorprep.plans.features import RUNNING_FEATURES
+from tutorprep.spec import TUTOR_LOG
 from tutorprep.streaming import monitors, preparation
 from tutorprep.streaming.sinks import StreamJob
 from tutorprep.streaming.sources import replay_exports, replay_table
 from tutorprep.study import Study
 
 
-def _over_log(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, DataFrame, str], StreamJob]
-) -> DataFrame:
-    study = Study(spark, data_dir)
-    log = replay_table(spark, study.path("tutor_log"))
-    return job(log, study.blocklist, study.new_folder("stream")).catch_up()
+def _over_log(study: Study, job: Callable[..., StreamJob], *more_lists: DataFrame) -> DataFrame:
+    """Run a job over all rows of the log, replaying only the columns that jobs read."""
+    log = replay_table(study.spark, study.path("tutor_log"), without=TUTOR_LOG.unread)
+    folder, spec = study.new_folder("stream"), TUTOR_LOG.without_unread()
+    return job(log, study.blocklist, *more_lists, folder, spec).catch_up()
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,41 +37,42 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each arriving row to attempts, survey, quarantine or discard."""
-    return _over_log(spark, data_dir, preparation.clean_stream)
+    study = Study(spark, data_dir)
+    log = replay_table(spark, study.path("tutor_log"))
+    return preparation.clean_stream(log, study.blocklist, study.new_folder("stream")).catch_up()
 
 
 def stream_engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute features as the log arrives, correcting them after late rows."""
-    stored = _over_log(spark, data_dir, preparation.engineer_stream)
+    stored = _over_log(Study(spark, data_dir), preparation.engineer_stream)
     attempt = ("row_id", "student_id", "session_id", "event_minute")
     return stored.select(*attempt, "sex", "age", *RUNNING_FEATURES, "outcome")
 
 
 def stream_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each student's sex and age current as survey answers arrive."""
-    return _over_log(spark, data_dir, monitors.track_demographics)
+    return _over_log(Study(spark, data_dir), monitors.track_demographics)
 
 
 def stream_student_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each student's time worked, accuracy and current box up to date."""
-    return _over_log(spark, data_dir, monitors.track_student_progress)
+    return _over_log(Study(spark, data_dir), monitors.track_student_progress)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per event day, the arriving attempts that break each validity rule."""
-    return _over_log(spark, data_dir, monitors.track_quality)
+    return _over_log(Study(spark, data_dir), monitors.track_quality)
 
 
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow attempts, accuracy and pace per problem and hour."""
-    return _over_log(spark, data_dir, monitors.track_hourly_accuracy)
+    return _over_log(Study(spark, data_dir), monitors.track_hourly_accuracy)
 
 
 def stream_split_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving attempt to the dev, cv or test set of its student."""
     study = Study(spark, data_dir)
-    log, folder = replay_table(spark, study.path("tutor_log")), study.new_folder("stream")
-    stored = preparation.route_to_splits(log, study.blocklist, study.assignments, folder).catch_up()
+    stored = _over_log(study, preparation.route_to_splits, study.assignments)
     attempt = ("transaction_id", "student_id", "session_id", "event_minute", "label")
     return stored.select("row_id", "split_name", *attempt)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tutorprep.operators.columns import drop_columns
 from tutorprep.sources.csv_records import read_lines
 from tutorprep.workspace import new_folder
 
@@ -40,12 +42,14 @@ def watch_exports(
     return read_lines(_reader(spark, files_per_batch), folder)
 
 
-def replay_table(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream, for backfilling a streaming job.
+def replay_table(
+    spark: SparkSession, path: str, without: Collection[str] = (), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """All rows of a stored table, ``without`` some columns, as a stream for backfilling a job.
 
     A table with too few files to make the batches is first copied into smaller ones.
     """
-    table = spark.read.parquet(path)
+    table = drop_columns(spark.read.parquet(path), without)
     if len(table.inputFiles()) < batches:
         path = new_folder(spark, "replay")
         rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_COPIED_FILE)
