@@ -25,7 +25,7 @@ from tutorprep.operators.rows import keep_equal, union_all
 from tutorprep.operators.splitting import conflicting_splits, hash_split, split_by_group
 from tutorprep.plans.cleaning import clean_log
 from tutorprep.plans.demographics import invalid_ages
-from tutorprep.plans.features import AgePolicy, engineer_features, feature_keys
+from tutorprep.plans.features import AgePolicy, add_features, feature_keys, student_attributes
 from tutorprep.plans.validation import CheckedAttempts, validate_attempts
 from tutorprep.sources.datasets import (
     in_few_files,
@@ -109,11 +109,11 @@ class DatasetExport:
     @cached_property
     def engineered(self) -> DataFrame:
         """The feature table by student and time, led by ``split_name`` if any dataset is split."""
-        spec, ages, timeline = self._options.spec, self._options.ages, self._options.timeline
-        features = engineer_features(self._checked.valid, self._survey, spec, ages, timeline)
+        timeline = self._options.timeline
+        features = add_features(self._checked.valid, self._students, timeline)
         if self._needs_splits:
             features = move_first(features, "split_name")
-        order = dict.fromkeys([timeline.entity, *timeline.order_by, *feature_keys(ages)])
+        order = dict.fromkeys([timeline.entity, *timeline.order_by, *feature_keys(features)])
         return sort_rows(features, list(order))
 
     def write(self, resume: bool = False) -> list[str]:
@@ -157,25 +157,31 @@ class DatasetExport:
 
     @cached_property
     def _checked(self) -> CheckedAttempts:
-        return validate_attempts(self._attempts, self._options.spec, self._options.strict).staged()
+        """The staged attempts, once the invalid ones are in quarantine."""
+        spec, strict = self._options.spec, self._options.strict
+        checked = validate_attempts(self._attempts, spec, strict).staged()
+        rejected = in_few_files(checked.rejected.drop("split_name"))
+        write_table(rejected, f"{self.out_dir}/quarantine/attempts")
+        return checked
 
     @cached_property
     def _survey(self) -> DataFrame:
+        """The survey answers, once they are set aside."""
         return write_table(in_few_files(self._log.survey), f"{self.out_dir}/survey_answers")
 
+    @cached_property
+    def _students(self) -> DataFrame:
+        """Sex and ages, once the invalid ages are in quarantine."""
+        spec = self._options.spec
+        write_table(invalid_ages(self._survey, spec), f"{self.out_dir}/quarantine/ages")
+        return student_attributes(self._survey, spec, self._options.ages)
+
     def _write_side_tables(self) -> None:
         """These come first, so that a complete dataset never lacks its quarantine or report."""
-        self._together([self._write_rejected, self._write_survey, self._write_conflicts])
-
-    def _write_rejected(self) -> None:
         if self._needs_features:
-            rejected = in_few_files(self._checked.rejected.drop("split_name"))
-            write_table(rejected, f"{self.out_dir}/quarantine/attempts")
-
-    def _write_survey(self) -> None:
-        survey = self._survey
-        if self._needs_features:
-            write_table(invalid_ages(survey, self._options.spec), f"{self.out_dir}/quarantine/ages")
+            self._together([lambda: self._checked, lambda: self._students, self._write_conflicts])
+        else:
+            self._together([lambda: self._survey, self._write_conflicts])
 
     def _write_conflicts(self) -> None:
         if self._needs_splits and self._assignments is not None:
@@ -200,7 +206,7 @@ class DatasetExport:
     def _run_of(self, folder: str) -> str | None:
         return files.read_marker(self._spark, f"{folder}/{_RUN_MARKER}")
 
-    def _together(self, actions: Iterable[Callable[[], None]]) -> None:
+    def _together(self, actions: Iterable[Callable[[], object]]) -> None:
         run_together(self._spark, actions)
 
 

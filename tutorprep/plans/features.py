@@ -38,35 +38,57 @@ def prior_features(progress: Progress) -> dict[str, Column]:
     }
 
 
-def engineer_features(
+def student_attributes(
+    survey: DataFrame, spec: LogSpec = TUTOR_LOG, ages: AgePolicy = "all"
+) -> DataFrame:
+    """The students' sex and ages, in the form that ``add_features`` takes."""
+    if ages == "all":
+        return stage(survey_demographics(survey, spec), "demographics")
+    if ages == "last":
+        return latest_demographics(survey, spec)
+    raise ValueError(f"ages must be 'all' or 'last', not {ages!r}")
+
+
+def add_features(
     attempts: DataFrame,
-    survey: DataFrame,
-    spec: LogSpec = TUTOR_LOG,
-    ages: AgePolicy = "all",
+    students: DataFrame,
     timeline: Timeline = BY_MINUTE,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The feature table, outcome last, of valid attempts that are stored or staged.
 
-    With ``ages="all"``, an attempt appears once for every age that its student gave, numbered by
-    ``copy_no``, and the copies count as attempts. ``"last"`` keeps one age and one row, and is
-    the better choice for training. ``earlier`` attempts, of sessions that lie in the past, count
-    towards the totals without being processed again.
+    ``students`` has one row per student, or several that are numbered by ``copy_no``. ``earlier``
+    attempts, of sessions that lie in the past, count towards the totals without being processed.
     """
     progress = Progress(attempts, timeline)
     if earlier is not None:
         progress.start_after(earlier)
-    if ages == "all":
-        progress.attach_answers(stage(survey_demographics(survey, spec), "demographics"))
-    elif ages == "last":
-        progress.attach_attribute(latest_demographics(survey, spec))
+    if "copy_no" in students.columns:
+        progress.attach_answers(students)
     else:
-        raise ValueError(f"ages must be 'all' or 'last', not {ages!r}")
+        progress.attach_attribute(students)
     features = progress.with_columns(running_features(progress))
     helpers = {"event_ts", "box", "label"}.difference(timeline.order_by)
-    return move_first(move_last(features.drop(*helpers), "outcome"), *feature_keys(ages))
+    return move_first(move_last(features.drop(*helpers), "outcome"), *feature_keys(features))
+
+
+def engineer_features(
+    attempts: DataFrame,
+    survey: DataFrame,
+    spec: LogSpec = TUTOR_LOG,
+    ages: AgePolicy = "all",
+    timeline: Timeline = BY_MINUTE,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """``add_features`` with the sex and ages that the survey answers give.
+
+    With ``ages="all"``, an attempt appears once for every age that its student gave, numbered by
+    ``copy_no``, and the copies count as attempts. ``"last"`` keeps one age and one row, and is
+    the better choice for training.
+    """
+    return add_features(attempts, student_attributes(survey, spec, ages), timeline, earlier)
 
 
-def feature_keys(ages: AgePolicy) -> list[str]:
-    """The columns that identify a row of the feature table."""
-    return ["row_id", "copy_no"] if ages == "all" else ["row_id"]
+def feature_keys(features: DataFrame) -> list[str]:
+    """The columns that identify a row of a feature table."""
+    return [name for name in ("row_id", "copy_no") if name in features.columns]
