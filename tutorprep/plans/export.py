@@ -28,6 +28,7 @@ from tutorprep.plans.demographics import invalid_ages
 from tutorprep.plans.features import AgePolicy, add_features, feature_keys, student_attributes
 from tutorprep.plans.validation import CheckedAttempts, validate_attempts
 from tutorprep.sources.datasets import (
+    RUN_MARKER,
     in_few_files,
     read_csv,
     write_csv,
@@ -57,9 +58,6 @@ DATASETS = {
 CLEANED_SPLITS = ("dev_data", "cv_data")
 ENGINEERED_SPLITS = ("dev_data_engineered", "cv_data_engineered", "test_data_engineered")
 
-# Holds a run's id: in the output folder from the run's start, in a dataset once that is complete.
-_RUN_MARKER = "_RUN"
-
 
 @dataclass(frozen=True)
 class ExportOptions:
@@ -136,11 +134,12 @@ class DatasetExport:
         return reused
 
     def _begin_run(self, resume: bool) -> str:
+        """The run's id, which marks the output folder now and each dataset once it is complete."""
         options = hashlib.sha256(repr(self._options).encode()).hexdigest()
         run = self._run_of(self.out_dir) if resume else None
         if not run:
             run = f"{uuid.uuid4().hex} {options}"
-            files.write_marker(self._spark, f"{self.out_dir}/{_RUN_MARKER}", run)
+            files.write_marker(self._spark, f"{self.out_dir}/{RUN_MARKER}", run)
         elif not run.endswith(options):
             raise ValueError(f"The run in {self.out_dir} had other options, and cannot be resumed")
         return run
@@ -201,10 +200,10 @@ class DatasetExport:
             write_csv(rows.drop("split_name", "row_id", "copy_no"), folder, self._options.headers)
         else:
             write_indexed_csv(rows.drop("split_name"), folder, "row_id", self._options.headers)
-        files.write_marker(self._spark, f"{folder}/{_RUN_MARKER}", run)
+        files.write_marker(self._spark, f"{folder}/{RUN_MARKER}", run)
 
     def _run_of(self, folder: str) -> str | None:
-        return files.read_marker(self._spark, f"{folder}/{_RUN_MARKER}")
+        return files.read_marker(self._spark, f"{folder}/{RUN_MARKER}")
 
     def _together(self, actions: Iterable[Callable[[], object]]) -> None:
         run_together(self._spark, actions)

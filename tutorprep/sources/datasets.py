@@ -18,6 +18,11 @@ from tutorprep.functions.names import named
 from tutorprep.operators.columns import move_first
 from tutorprep.workspace import run_together
 
+# The names by which a folder is known to hold nothing but this library's own output.
+PART_NAME = "part-tutorprep"
+RUN_MARKER = "_RUN"
+_OWN_ENTRIES = (f"{PART_NAME}-", RUN_MARKER, "_SUCCESS", "_temporary", "__magic")
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -34,12 +39,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def _replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier dataset, but no folder that holds anything else."""
+    """A writer that replaces a dataset written here before, and refuses any other content."""
     names = files.list_names(df.sparkSession, folder)
-    foreign = [name for name in names if not name.startswith(("part-", "_", "."))]
+    foreign = [name for name in names if not name.startswith(_OWN_ENTRIES)]
     if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, so it is not a dataset to replace")
-    writer = df.write.mode("overwrite")
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which these jobs did not write")
+    writer = df.write.mode("overwrite").option("mapreduce.output.basename", PART_NAME)
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
