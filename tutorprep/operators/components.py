@@ -44,6 +44,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("hangs") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
+def least_connected(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each linked node but the least of its component, as ``high``, with that least as ``low``."""
+    ends = named(one_end), named(other_end)
+    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = stage(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+    while not _are_stars(edges):
+        edges = stage(_small_star(_large_star(edges)), "edges")
+    return edges
+
+
 def linked_groups(df: DataFrame, member: str, link: str) -> DataFrame:
     """Group the members that are connected by a chain of shared, non-null ``link`` values.
 
@@ -54,9 +64,7 @@ def linked_groups(df: DataFrame, member: str, link: str) -> DataFrame:
     pairs = stage(require_non_null(pairs, ["high"]).distinct(), "links")
     shared = pairs.groupBy("link").agg(F.min("high").alias("low"), F.count("*").alias("n_members"))
     spokes = lookup(pairs, shared.where(F.col("n_members") > 1), ["link"], "inner")
-    edges = stage(_edges(spokes.where(F.col("high") != F.col("low")), "high", "low"), "edges")
-    while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), "edges")
+    edges = least_connected(spokes, "high", "low")
 
     members = lookup(pairs.select("high").distinct(), edges, ["high"])
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
