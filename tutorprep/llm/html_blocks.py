@@ -195,7 +195,7 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     there is none. ``in_densest`` marks the container that directly holds the most unlinked words.
     """
     page = _Flattener()
-    for text, closes, tag, attributes in _tokens((html or "").removeprefix("﻿")):
+    for text, closes, tag, attributes in _tokens((html or "").removeprefix("\ufeff")):
         page.add_text(text)
         if tag and closes:
             page.close(tag)

@@ -49,6 +49,7 @@ class _Layout:
             f"<p>{story(2, 60)} {self._link(4, 'story')}{story(1, 30)}</p>": 3,
             f"<div>{story(25, 120)}</div>": 1,
             f"<h2>{story(1, 8)}</h2><p>{story(5, 100)}</p>": 2,
+            f"<section>{self._some(lambda: f'<p>{story(1, 150)}</p>', 1, 4)}</section>": 2,
             f"<blockquote>{story(3, 50)}</blockquote>": 1,
             f"<ul>{self._some(lambda: f'<li>{story(1, 20)}', 2, 4)}</ul>": 1,
             f"<div class=ad>{self._words(2, 30)}</div>": 1,
@@ -58,22 +59,24 @@ class _Layout:
         return self._random.choices(list(shares), list(shares.values()))[0]
 
     def _comment(self) -> str:
-        author, remark = f"<div>{self._link(2)}</div>", f"<p>{self._words(2, 60)}</p>"
-        return self._part("div", "comment", author + remark)
+        author, remark = f"<div>{self._link(2)}</div>", f"<p>{self._words(2, 120)}</p>"
+        return self._part("article", "comment", self._maybe(author) + remark)
 
     def page(self) -> str:
         headline = self._maybe(f"<h1>{self._words(1, 14, 'story')}</h1>", 0.9)
         lead = f"<p>{self._words(40 if self._style == 'bare' else 1, 150, 'story')}</p>"
         teaser = f"<h3>{self._words(1, 3)}</h3>{self._maybe(f'<p>{self._words(5, 40)}</p>')}"
         comments = f"<h3>{self._words(1, 3)}</h3>{self._some(self._comment, 1, 4)}"
+        comments = self._maybe(self._part("div", "comments", comments))
+        within = self._maybe(comments, 0.3) if self._style != "bare" else ""
         parts = [
             self._maybe(self._part("div", "cookie", f"<p>{self._words(8, 30)} {self._link(2)}")),
             self._maybe(self._part("header", "header", self._words(1, 8))),
             self._maybe(self._part("nav", "menu", self._links(2)), 0.9),
             self._maybe(self._part("div", "ad", self._words(3, 20))),
             self._maybe(f"<div>{self._words(1, 25)}</div>", 0.3),
-            self._part("article", "post", headline + lead + self._some(self._passage, 0, 12)),
-            self._maybe(self._part("div", "comments", comments)),
+            self._part("article", "post", headline + lead + self._some(self._passage, 0, 12) + within),
+            "" if within else comments,
             self._maybe(self._part("aside", "sidebar", teaser + self._links(8))),
             self._maybe(f"<div>{teaser}</div>", 0.3),
             self._maybe(f"<form><p>{self._words(2, 15)}</p><button>other</button></form>", 0.3),

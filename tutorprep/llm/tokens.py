@@ -21,7 +21,7 @@ from tutorprep.llm.words import slices
 
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 512
-_PROBE = "It's  a Probe,\n\tof 12.5 wörds  -- (and) signs!\r\n ΟΔΟΣ ́x "
+_PROBE = "It's  a Probe,\n\tof 12.5 wörds  -- (and) signs!\r\n ΟΔΟΣ \u0301x "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

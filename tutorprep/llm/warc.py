@@ -157,7 +157,7 @@ def _read_record(stream: BinaryIO) -> dict:
 def _read_archive(content: bytes) -> Iterator[dict]:
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _BATCH_BYTES)
+        stream = gzip.GzipFile(fileobj=stream)
     is_lost = False
     try:
         for line in stream:
