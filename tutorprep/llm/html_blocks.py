@@ -70,6 +70,7 @@ class _Element:
     furniture: _Element | None = None
     outer_furniture: _Element | None = None
     container: _Element | None = None
+    outer_container: _Element | None = None
     first_block: int = 0
     end_block: int = 1 << 62
 
@@ -113,6 +114,7 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
         furniture=parent.furniture,
         outer_furniture=parent.furniture,
         container=parent.container,
+        outer_container=parent.container,
     )
     if tag in _CONTAINERS or tag == "td":
         element.container = element
@@ -164,6 +166,8 @@ class _Flattener:
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and tag not in ("button", "select"):
             self.close("p")
+        if tag == "tr" and self._open[-1].block_tag in ("td", "th"):
+            self.close(tag)
         if tag == "a" or tag in ("li", "dd", "dt", "td", "th") and self._open[-1].block_tag == tag:
             self.close(tag)
         if tag in _BLOCKS:
@@ -192,7 +196,8 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     """The text of each block in page order, with its values of ``FEATURES``.
 
     ``in_article`` is 1 in the region that the page marks as its article, -1 outside it, and 0 if
-    there is none. ``in_densest`` marks the container that directly holds the most unlinked words.
+    there is none. ``in_densest`` marks the container that holds the most unlinked words, with
+    those of its direct subcontainers counting half.
     """
     page = _Flattener()
     for text, closes, tag, attributes in _tokens((html or "").removeprefix("\ufeff")):
@@ -209,7 +214,10 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     held = Counter()
     for block in free:
         if block.element.article == marked:
-            held[block.element.container] += block.words * (1 - block.link_density)
+            container, unlinked = block.element.container, block.words * (1 - block.link_density)
+            held[container] += unlinked
+            if container.outer_container:
+                held[container.outer_container] += unlinked / 2
     densest = max(held, key=held.get, default=_Element(end_block=0))
 
     measures = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]

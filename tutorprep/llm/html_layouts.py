@@ -44,12 +44,13 @@ class _Layout:
         def story(least: int, most: int) -> str:
             return self._words(least, most, "story")
 
+        nested = 0 if self._style == "bare" else 2
         shares = {
             f"<p>{story(1, 150)}</p>": 12,
             f"<p>{story(2, 60)} {self._link(4, 'story')}{story(1, 30)}</p>": 3,
             f"<div>{story(25, 120)}</div>": 1,
             f"<h2>{story(1, 8)}</h2><p>{story(5, 100)}</p>": 2,
-            f"<section>{self._some(lambda: f'<p>{story(1, 150)}</p>', 1, 4)}</section>": 2,
+            f"<section>{self._some(lambda: f'<p>{story(1, 150)}</p>', 1, 4)}</section>": nested,
             f"<blockquote>{story(3, 50)}</blockquote>": 1,
             f"<ul>{self._some(lambda: f'<li>{story(1, 20)}', 2, 4)}</ul>": 1,
             f"<div class=ad>{self._words(2, 30)}</div>": 1,
