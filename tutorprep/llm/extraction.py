@@ -60,7 +60,7 @@ def _grow(table: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
 
 
 def train_tree(
-    blocks: DataFrame, max_depth: int = 7, min_leaf: int = 10, max_rows: int = 200_000
+    blocks: DataFrame, max_depth: int = 9, min_leaf: int = 10, max_rows: int = 200_000
 ) -> Split | bool:
     """Fit a tree to a table of ``FEATURES`` and ``is_main``; rows with a null are left out.
 

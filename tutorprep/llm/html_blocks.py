@@ -196,7 +196,7 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     """The text of each block in page order, with its values of ``FEATURES``.
 
     ``in_article`` is 1 in the region that the page marks as its article, -1 outside it, and 0 if
-    there is none. ``in_densest`` marks the container that holds the most unlinked words, with
+    there is none. ``in_densest`` says so of the container that holds the most unlinked words, with
     those of its direct subcontainers counting half.
     """
     page = _Flattener()
@@ -218,7 +218,8 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
             held[container] += unlinked
             if container.outer_container:
                 held[container.outer_container] += unlinked / 2
-    densest = max(held, key=held.get, default=_Element(end_block=0))
+    densest = max(held, key=held.get, default=_Element())
+    stands_out = marked or densest.first_block > 0 or densest.end_block < len(page.blocks)
 
     measures = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
     described = []
@@ -228,7 +229,7 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
             block.element.block_tag in _PROSE,
             in_furniture[at],
             marked and (1 if block.element.article >= marked else -1),
-            densest.first_block <= at < densest.end_block,
+            stands_out and (1 if densest.first_block <= at < densest.end_block else -1),
         )
         described.append((block.text, (*measures[at + 1], *measures[at], *measures[at + 2], *flags)))
     return described

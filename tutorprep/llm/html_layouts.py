@@ -1,8 +1,8 @@
 """A small labelled table of blocks, for users who have no labelled pages of their own.
 
-The pages are made up by rule: the usual parts of a page in random sizes, written once with semantic
-elements, once with named ``div`` elements and once with bare ones. Only the article uses the word
-"story", which gives each block its label.
+The pages are made up by rule: the usual parts of a page in random sizes, written with semantic
+elements, with named ``div`` elements, with bare ones, or with none at all. Only the article uses the
+word "story", which gives each block its label.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from random import Random
 
 from tutorprep.llm.html_blocks import text_blocks
 
-_STYLES = ("semantic", "named", "bare")
+_STYLES = ("semantic", "named", "bare", "flat")
 
 
 class _Layout:
     def __init__(self, seed: int):
         self._random, self._style = Random(seed), _STYLES[seed % len(_STYLES)]
+        self._is_marked = self._style in ("semantic", "named")
 
     def _words(self, least: int, most: int, word: str = "other") -> str:
         return " ".join([word] * round(least * (most / least) ** self._random.random()))
@@ -28,6 +29,8 @@ class _Layout:
         return markup if self._random.random() < chance else ""
 
     def _part(self, tag: str, name: str, inner: str) -> str:
+        if self._style == "flat":
+            return inner if inner.startswith("<") else f"<p>{inner}</p>"
         if self._style == "semantic" and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
         return f"<div>{inner}</div>" if self._style == "bare" else f"<div id={name}>{inner}</div>"
@@ -44,7 +47,7 @@ class _Layout:
         def story(least: int, most: int) -> str:
             return self._words(least, most, "story")
 
-        nested = 0 if self._style == "bare" else 2
+        nested = 2 if self._is_marked else 0
         shares = {
             f"<p>{story(1, 150)}</p>": 12,
             f"<p>{story(2, 60)} {self._link(4, 'story')}{story(1, 30)}</p>": 3,
@@ -65,11 +68,12 @@ class _Layout:
 
     def page(self) -> str:
         headline = self._maybe(f"<h1>{self._words(1, 14, 'story')}</h1>", 0.9)
-        lead = f"<p>{self._words(40 if self._style == 'bare' else 1, 150, 'story')}</p>"
+        lead = f"<p>{self._words(1 if self._is_marked else 40, 150, 'story')}</p>"
         teaser = f"<h3>{self._words(1, 3)}</h3>{self._maybe(f'<p>{self._words(5, 40)}</p>')}"
         comments = f"<h3>{self._words(1, 3)}</h3>{self._some(self._comment, 1, 4)}"
-        comments = self._maybe(self._part("div", "comments", comments))
-        within = self._maybe(comments, 0.3) if self._style != "bare" else ""
+        # Without any markup around them, comments are like the article in every measure.
+        comments = self._maybe(self._part("div", "comments", comments), 0.6 * (self._style != "flat"))
+        within = self._maybe(comments, 0.3) if self._is_marked else ""
         parts = [
             self._maybe(self._part("div", "cookie", f"<p>{self._words(8, 30)} {self._link(2)}")),
             self._maybe(self._part("header", "header", self._words(1, 8))),
@@ -83,10 +87,12 @@ class _Layout:
             self._maybe(f"<form><p>{self._words(2, 15)}</p><button>other</button></form>", 0.3),
             self._part("footer", "footer", self._words(3, 25) + self._maybe(self._links(2))),
         ]
-        return f"<html><body>{''.join(parts)}</body></html>"
+        fullness = self._random.choice([0, 0.5, 1, 1])
+        shown = (part if "story" in part else self._maybe(part, fullness) for part in parts)
+        return f"<html><body>{''.join(shown)}</body></html>"
 
 
-def layout_blocks(n_pages: int = 240) -> list[tuple[float, ...]]:
+def layout_blocks(n_pages: int = 600) -> list[tuple[float, ...]]:
     """One row per block: its features, then 1 if it belongs to the article and 0 if not."""
     blocks = (block for seed in range(n_pages) for block in text_blocks(_Layout(seed).page()))
     return [(*map(float, features), float("story" in text)) for text, features in blocks]
