@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
@@ -196,10 +196,12 @@ def _fit_skills(
     in_pieces = any(skill.last_piece for skill in skills)
 
     def climb() -> None:
-        for _ in range(max_passes):
+        for n_passes in count():
             trials = {name: each.trial for name, each in searches.items() if each.trial is not None}
             if not trials:
                 return
+            if n_passes == max_passes:
+                raise RuntimeError(f"{len(trials)} skill(s) did not converge in {max_passes} passes")
             for evaluated in _evaluate(cases, trials, in_pieces):
                 searches[evaluated.kc_default].advance(evaluated, tolerance)
 
@@ -226,14 +228,15 @@ def _fit_skills(
 def trace_knowledge(
     attempts: DataFrame,
     tolerance: float = 1e-6,
-    max_passes: int = 100,
+    max_passes: int = 1000,
     piece_rows: int = PIECE_ROWS,
     skills_per_fit: int = SKILLS_PER_FIT,
 ) -> DataFrame:
     """The four chances of each skill at a local maximum of the likelihood, and that maximum.
 
     All skills share each pass. Only their parameters are collected; if there are more than
-    ``skills_per_fit`` skills, they are fitted in several lots.
+    ``skills_per_fit`` skills, they are fitted in several lots. Fails if a fit has not converged
+    after ``max_passes``.
     """
     with cached(_learning_cases(attempts, piece_rows)) as cases:
         weight = F.when(F.col("t") == 0, F.col("weight"))
