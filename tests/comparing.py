@@ -17,6 +17,13 @@ AS_IF_HUGE = {
     "spark.sql.files.maxPartitionBytes": 20_000,
 }
 
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def sql_result(statement: str, data_dir) -> pa.Table:
     """Run a statement over the tables in a folder; it may include definitions as ``${name}``."""
@@ -61,6 +68,19 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(df) -> int:
+    """How many rows the file scans of a frame gave when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""

@@ -7,6 +7,7 @@ processed: every row gets a block, and a key of ordinary size is one block.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,28 @@ DEFAULT_BLOCK_ROWS = 25_000
 SAMPLES_PER_BLOCK = 8
 MAX_SAMPLE_ROWS = 500_000
 
+# Spark generates no code for rows of over a hundred fields, and without it every step of the search
+# would copy all cuts into each row. Wider rows therefore pass through it in bundles.
+MAX_LOOSE_COLUMNS = 70
+
+
+def _bundle(rows: DataFrame, loose: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """Put all but the ``loose`` columns into one array per type, and say how to get each back.
+
+    An array counts as one field, whereas a struct counts as all of its own.
+    """
+    by_type = defaultdict(list)
+    for name, kind in rows.dtypes:
+        if name not in loose:
+            by_type[kind].append(name)
+    bundles = {f"_bundle_{number}": names for number, names in enumerate(by_type.values())}
+    arrays = (F.array(*map(named, names)).alias(bundle) for bundle, names in bundles.items())
+    return rows.select(*map(named, dict.fromkeys(loose)), *arrays), {
+        name: F.col(bundle)[at].alias(name)
+        for bundle, names in bundles.items()
+        for at, name in enumerate(names)
+    }
+
 
 @dataclass(frozen=True)
 class Grouping:
@@ -52,6 +75,10 @@ class Blocks:
 
     def assign(self, rows: DataFrame, name: str, hot_only: bool = False) -> DataFrame:
         """Add each row's block number: how many cuts of its key lie at or before it."""
+        columns = {column: named(column) for column in [*rows.columns, name]}
+        if len(columns) > MAX_LOOSE_COLUMNS:
+            rows, bundled = _bundle(rows, self.grouping.keys + self.grouping.order_by)
+            columns.update(bundled)
         rows = self._with_cuts(rows, "inner" if hot_only else "left").withColumn(name, F.lit(0))
         # A binary search, unrolled so that it stays in generated code and the cuts are not copied.
         # Each step goes through a generator: the optimizer would nest plain projections into one
@@ -61,7 +88,7 @@ class Blocks:
             passed = F.get("_cuts", further - 1) <= self.grouping.position
             block = F.when(passed, further).otherwise(F.col(name))
             rows = rows.withColumn(name, F.explode(F.array(block)))
-        return rows.drop("_cuts")
+        return rows.select(*columns.values())
 
     def spread(self, table: DataFrame, name: str) -> DataFrame:
         """Repeat each row of ``table`` for every block number of its key."""

@@ -100,6 +100,8 @@ class History:
         measures = self._measures(window)
         if not measures:
             return frame
+        needed = {*self.grouping.keys, *self.grouping.order_by, *(name for _, name in self._wanted)}
+        source = source.drop(*set(source.columns) - needed)
         # One row per block of a hot key, so as bounded in number as the cuts.
         carries = F.broadcast(
             blocks.assign(source, "_carry_block", hot_only=True)
