@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +16,36 @@ from tutorprep.plans.validation import attempt_rules, typed_columns
 from tutorprep.spec import TUTOR_LOG, LogSpec
 
 
-def student_steps(log: DataFrame, blocklist: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
-    """One row per student, visit to a problem and box.
+def student_steps(
+    log: DataFrame,
+    blocklist: DataFrame,
+    spec: LogSpec = TUTOR_LOG,
+    skill_models: Sequence[str] = ("kc_default",),
+) -> DataFrame:
+    """One row per student, visit to a problem and box, with the skills that its first action has.
 
     Hint requests, which cleaning drops, count here if they keep every validity rule but that on
-    the outcome. ``first_action`` is ``correct``, ``incorrect`` or ``hint``, so a right answer that
+    the outcome. ``first_action`` is ``CORRECT``, ``INCORRECT`` or ``HINT``, so a right answer that
     followed a hint can be told from one that the student knew.
     """
+    spec = replace(spec, dropped=tuple(name for name in spec.dropped if name not in skill_models))
     is_hint = F.col("route") == "hint"
     hint_rules = {name: kept for name, kept in attempt_rules().items() if name != "outcome"}
     counted = (F.col("route") == "attempt") | (is_hint & keeps_all(hint_rules))
-    action = F.when(is_hint, "hint").when(F.col("label") == 1, "correct").otherwise("incorrect")
-    first = F.min(F.struct("event_minute", "row_id", "action", "kc_default"))
+    action = F.when(is_hint, "HINT").when(F.col("label") == 1, "CORRECT").otherwise("INCORRECT")
+    first = F.min(F.struct("event_minute", "row_id", "action", *skill_models))
     return (
         typed_columns(route_log(log, blocklist, spec).where(counted))
         .withColumn("action", action)
         .groupBy("student_id", *VISIT, "box")
         .agg(
-            first["kc_default"].alias("kc_default"),
+            *(first[name].alias(name) for name in skill_models),
+            first["row_id"].alias("first_row_id"),
             first["event_minute"].alias("first_minute"),
             first["action"].alias("first_action"),
-            F.count_if(F.col("action") == "correct").alias("n_correct"),
-            F.count_if(F.col("action") == "incorrect").alias("n_incorrect"),
-            F.count_if(F.col("action") == "hint").alias("n_hints"),
+            F.count_if(F.col("action") == "CORRECT").alias("n_correct"),
+            F.count_if(F.col("action") == "INCORRECT").alias("n_incorrect"),
+            F.count_if(F.col("action") == "HINT").alias("n_hints"),
             stable_sum("step_duration").alias("step_duration"),
         )
     )

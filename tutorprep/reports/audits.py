@@ -142,29 +142,32 @@ def shared_accounts(attempts: DataFrame, min_minutes: int = 5) -> DataFrame:
 
 
 def misdated_attempts(attempts: DataFrame, max_days: int = 180) -> DataFrame:
-    """The attempts dated over ``max_days`` from the day on which most of their sitting took place.
+    """The attempts dated over ``max_days`` from the day on which their sitting took place.
 
     Their times are well formed, so they pass validation, but they sort to one end of the student's
-    history and shift its running features. Among equally busy days, the earliest counts.
+    history and shift its running features. A sitting's day is its busiest one. A day with a single
+    attempt vouches for nothing; then the student's busiest day counts, or else the log's median
+    day. Of equally busy days, that nearest the median wins.
     """
     sitting = ["student_id", "session_id"]
     dated = stage(attempts.select("row_id", "transaction_id", *sitting, "event_date"), "dates")
-    busiest = F.min_by("event_date", F.struct(-F.col("count"), "event_date"))
-    days = dated.groupBy(*sitting, "event_date").count()
-    spread_out = (
-        days.groupBy(*sitting)
-        .agg(
-            busiest.alias("session_date"),
-            F.datediff(F.max("event_date"), F.min("event_date")).alias("span"),
-        )
-        .where(F.col("span") > max_days)
-        .drop("span")
-    )
-    return (
-        lookup(dated, spread_out, sitting, "inner")
+    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(event_date) DESC)"
+    (middle,) = dated.agg(F.expr(median).cast("int")).first()
+    middle = F.date_from_unix_date(F.lit(middle))
+    rank = F.struct(-F.col("count"), F.abs(F.datediff("event_date", middle)), "event_date")
+
+    def with_busiest_day(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        days = dated.groupBy(*keys, "event_date").count().where(F.col("count") > 1)
+        return lookup(rows, days.groupBy(*keys).agg(F.min_by("event_date", rank).alias(name)), keys)
+
+    days = dated.select(*sitting, "event_date").distinct()
+    days = with_busiest_day(with_busiest_day(days, sitting, "own"), ["student_id"], "usual")
+    far_off = (
+        days.select(*sitting, "event_date", F.coalesce("own", "usual", middle).alias("session_date"))
         .withColumn("days_off", F.datediff("event_date", "session_date"))
         .where(F.abs("days_off") > max_days)
     )
+    return lookup(dated, stage(far_off, "dates"), [*sitting, "event_date"], "inner")
 
 
 def repeated_transactions(log: DataFrame) -> DataFrame:
