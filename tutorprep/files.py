@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, hadoop_path = locate(spark, folder)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     system, hadoop_path = locate(spark, path)

@@ -84,10 +84,12 @@ class Progress:
     def start_after(self, earlier: DataFrame) -> None:
         """Let each entity's lifetime begin with its ``earlier`` rows, which are of other sessions.
 
-        Those rows are only added up, and are not among the results.
+        Those rows are only added up, and are not among the results. With a column ``_events``,
+        each holds the sums of that many events.
         """
         amounts = (_DURATION, self._timeline.label)
-        totals = {_EVENTS: F.count("*"), **{name: F.sum(named(name)) for name in amounts}}
+        n_events = F.sum(_EVENTS) if _EVENTS in earlier.columns else F.count("*")
+        totals = {_EVENTS: n_events, **{name: F.sum(named(name)) for name in amounts}}
         self._head_start = {name: f"_earlier_{at}" for at, name in enumerate(totals)}
         self.lifetime.attach(
             self._with_amounts(earlier)

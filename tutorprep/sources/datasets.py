@@ -53,9 +53,9 @@ def in_few_files(df: DataFrame) -> DataFrame:
     return df.hint("rebalance")
 
 
-def write_table(df: DataFrame, folder: str) -> DataFrame:
+def write_table(df: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a Parquet dataset and return a frame that reads it."""
-    _replacing_writer(df, folder).parquet(folder)
+    _replacing_writer(df, folder).options(**options or {}).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
