@@ -7,7 +7,8 @@ quote is one quote. Backslashes and spaces are ordinary characters.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,35 +36,62 @@ NULL_MARKERS = (
     "null",
 )
 
-# Possessive quantifiers keep the match linear and off the stack, however long the field is.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+# Possessive quantifiers keep a match linear and off the stack, however long the field is.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
+# Spark's parser fails on a record with more fields than about this.
+_PARSER_FIELDS = 20_000
 
-def _field_pattern(separator: str) -> str:
-    return rf'(?:{_OPEN_FIELD}"|(?!"))[^{re.escape(separator)}]*+'
+# Marks that no text holds, by which the results of Spark's parser are read.
+_END, _BORDER, _TAIL, _NONCHARACTER = (f"~{uuid.uuid4().hex[:16]}" for _ in range(4))
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    unpaired = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    return line.contains('"') & unpaired
+def ends_inside_quotes(line: Column, separator: str, starts_inside: bool) -> Column:
+    """Whether a line breaks off inside a quoted field, given whether it begins inside one."""
+    rest = rf"[^{re.escape(separator)}]*+{re.escape(separator)}"
+    from_field = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")){rest})*+"{_QUOTED_TEXT}'
+    pattern = rf'{_QUOTED_TEXT}(?:"{rest}{from_field})?' if starts_inside else from_field
+    return F.when(line.contains('"'), line.rlike(rf"\A{pattern}\z")).otherwise(starts_inside)
 
 
-def ends_inside_quotes(line: Column, separator: str = ",") -> Column:
-    """Whether a line that begins a record breaks off inside a quoted field."""
-    return line.rlike(rf"\A(?:{_field_pattern(separator)}{re.escape(separator)})*+{_OPEN_FIELD}\z")
+def count_of(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(character)))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def likely_separator(header: Column, candidates: Sequence[str]) -> Column:
+    """The candidate that the header holds most often outside quotes; the first wins a tie."""
+    bare = F.regexp_replace(header, '"[^"]*+"', "")
+    ranked = (F.struct(count_of(bare, c), F.lit(-at), F.lit(c)) for at, c in enumerate(candidates))
+    return F.array_max(F.array(*ranked))["col3"]
 
 
-def split_record(record: Column, separator: str = ",") -> Column:
-    """The fields of a record without their quoting. A quote left open runs to the record's end."""
-    pattern = rf"\G{re.escape(separator)}({_field_pattern(separator)}|{_OPEN_FIELD})"
-    quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(pattern), 1)
-    plain = F.split(record, re.escape(separator))
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+def split_record(record: Column, separator: str, max_fields: int) -> Column:
+    """The fields of a record without their quoting, or null if there are over ``max_fields``.
+
+    Every quote that starts a field must be closed. ``from_csv`` does the parsing, with three aids.
+    It gives null for an absent field as for an empty one, so a last field marks the end. It keeps
+    the quotes of a field that goes on after them, so that tail is passed as a field of its own and
+    joined on again. And it ends its input at U+FFFF, so that character is hidden from it.
+    """
+    border = re.escape(separator)
+    sound_fields = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")[^{border}]*+){border})*+'
+    with_tail = rf'\G({sound_fields}"{_QUOTED_TEXT}")([^{border}]++{border})'
+    text = F.concat(F.replace(record, F.lit("\uffff"), F.lit(_NONCHARACTER)), F.lit(separator + _END))
+    text = F.regexp_replace(text, with_tail, rf"$1\{separator}{_TAIL}$2")
+
+    names = [f"field_{at}" for at in range(2 * max_fields + 1)]
+    options = {"sep": separator, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), options)
+    joined = F.transform(
+        F.array(parsed), lambda row: F.array_join(F.array(*(row[n] for n in names)), _BORDER, "")
+    )[0]
+    mended = F.replace(joined, F.lit(_BORDER + _TAIL))
+    mended = F.replace(mended, F.lit(_NONCHARACTER), F.lit("\uffff"))
+    quoted = F.split(F.try_element_at(F.split(mended, _BORDER + _END), F.lit(-2)), _BORDER)
+    overlong = rf'\A(?:(?:"{_QUOTED_TEXT}")?+[^{border}]*+{border}){{{max_fields}}}+'
+    would_overflow = (F.octet_length(record) > _PARSER_FIELDS) & record.rlike(overlong)
+    fields = F.when(~record.contains('"'), F.split(record, border)).when(~would_overflow, quoted)
+    return F.get(F.filter(F.array(fields), lambda found: F.size(found) <= max_fields), 0)
 
 
 def null_if_marker(field: Column, markers: Collection[str] = NULL_MARKERS) -> Column:
@@ -73,22 +101,17 @@ def null_if_marker(field: Column, markers: Collection[str] = NULL_MARKERS) -> Co
 def unique_names(header: Column) -> Column:
     """Make the names in a header unique: ``A,A,,B`` gives ``A``, ``A.1``, ``Unnamed: 2``, ``B``.
 
-    A repeated name takes the next suffix that the header does not use already.
+    A repeated name takes the next suffix that the header does not use already. Blank fields are
+    named after all others.
     """
-    filled = F.transform(
-        header,
-        lambda name, place: F.when(name == "", F.concat(F.lit("Unnamed: "), place)).otherwise(name),
-    )
-
-    def unique(name: Column, place: Column) -> Column:
-        # A blank field keeps its generated name, so it counts as the first use of that name.
-        all_uses = F.size(F.filter(filled, lambda other: other == name))
-        uses_from_here = F.size(F.filter(header, lambda other, at: (other == name) & (at >= place)))
-        earlier_uses = all_uses - uses_from_here
+
+    def unique(raw: Column, place: Column) -> Column:
+        name = F.when(raw == "", F.concat(F.lit("Unnamed: "), place)).otherwise(raw)
+        earlier = F.filter(header, lambda other, at: (other == name) & ((at < place) | (raw == "")))
         suffixed = F.transform(
             F.sequence(F.lit(1), F.size(header)), lambda suffix: F.concat(name, F.lit("."), suffix)
         )
-        renamed = F.get(F.array_except(suffixed, header), earlier_uses - 1)
-        return F.when(earlier_uses > 0, renamed).otherwise(F.get(filled, place))
+        renamed = F.get(F.array_except(suffixed, header), F.size(earlier) - 1)
+        return F.when(F.size(earlier) > 0, renamed).otherwise(name)
 
     return F.transform(header, unique)

@@ -21,9 +21,11 @@ def drop_seconds(time_of_day: Column) -> Column:
     return F.regexp_replace(time_of_day, r":[^:]*\z", "")
 
 
-def parse_date(text: Column, date_format: str | None = None) -> Column:
-    """A date in ISO form, or in the given Spark datetime pattern."""
-    return F.try_to_date(text, date_format) if date_format else text.try_cast("date")
+def parse_date(text: Column, *date_formats: str) -> Column:
+    """A date of the years 1 to 9999, in ISO form or in the first Spark datetime pattern that fits."""
+    readings = [F.try_to_date(text, pattern) for pattern in date_formats] or [text.try_cast("date")]
+    date = F.coalesce(*readings)
+    return F.when(F.year(date).between(1, 9999), date)
 
 
 def parse_time(date: Column, time_of_day: Column) -> Column:
@@ -32,8 +34,9 @@ def parse_time(date: Column, time_of_day: Column) -> Column:
 
 
 def parse_minute(date: Column, time_of_day: Column) -> Column:
-    """Like ``parse_time``, but without the seconds."""
-    return parse_time(date, drop_seconds(time_of_day))
+    """Like ``parse_time``, but for the ``H:mm`` before the last colon, whatever follows it."""
+    minute = F.regexp_extract(drop_seconds(time_of_day), r"\A\d\d?:\d\d\z", 0)
+    return parse_time(date, F.concat(minute, F.lit(":00")))
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -49,17 +49,25 @@ def demographic_answers(survey: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFra
 
 def invalid_ages(survey: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
     """The age answers that begin like a number but are none, such as ``20 years``."""
-    meant = keep_numeric_answers(keep_equal(survey, "selection", spec.age_question), "input_text")
+    answers = keep_equal(require_non_null(survey, ["student_id"]), "selection", spec.age_question)
+    meant = keep_numeric_answers(answers, "input_text")
     return quarantine_rows(meant, {"age": _age().isNotNull()})[1]
 
 
+def latest_values() -> dict[str, Column]:
+    """The aggregates that reduce ``demographic_answers`` to the last of each kind."""
+    return {
+        "sex": F.max_by("sex", "sex_row_id"),
+        "sex_row_id": F.max("sex_row_id"),
+        "age": F.max_by("age", "age_row_id"),
+        "age_row_id": F.max("age_row_id"),
+    }
+
+
 def latest_answers(answers: DataFrame) -> DataFrame:
     """Per student, the last of each kind of ``demographic_answers`` and their numbers."""
     return answers.groupBy("student_id").agg(
-        F.max_by("sex", "sex_row_id").alias("sex"),
-        F.max("sex_row_id").alias("sex_row_id"),
-        F.max_by("age", "age_row_id").alias("age"),
-        F.max("age_row_id").alias("age_row_id"),
+        *(value.alias(name) for name, value in latest_values().items()),
         F.count("sex_row_id").alias("n_sex_answers"),
         F.count("age_row_id").alias("n_ages"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tutorprep import files
 from tutorprep.functions.csv_text import NULL_MARKERS
-from tutorprep.operators.columns import encode_label, move_first
+from tutorprep.operators.columns import encode_label, move_first, rename_columns
 from tutorprep.operators.ordering import sort_rows
 from tutorprep.operators.progress import BY_MINUTE, Timeline
 from tutorprep.operators.rows import keep_equal, union_all
@@ -63,7 +63,8 @@ ENGINEERED_SPLITS = ("dev_data_engineered", "cv_data_engineered", "test_data_eng
 class ExportOptions:
     """See ``engineer_features`` for ``ages``, and ``validate_attempts`` for ``strict``.
 
-    ``headers`` gives columns other names in the CSV files, as ``DISPLAY_HEADERS`` does.
+    ``headers`` gives columns other names in the CSV files, as ``LogSpec.titles`` does, and the
+    ``unwritten`` columns stay out of them.
     """
 
     spec: LogSpec = TUTOR_LOG
@@ -71,6 +72,7 @@ class ExportOptions:
     timeline: Timeline = BY_MINUTE
     strict: bool = False
     headers: Mapping[str, str] = field(default_factory=dict)
+    unwritten: tuple[str, ...] = ()
 
 
 class DatasetExport:
@@ -90,10 +92,10 @@ class DatasetExport:
         names: Iterable[str] = DATASETS,
     ):
         self.out_dir = out_dir
-        self._spark = log.sparkSession
+        self.spark = log.sparkSession
         self._log = clean_log(log, blocklist, options.spec)
         self._assignments = assignments
-        self._options = options
+        self.options = options
         self._datasets = {name: DATASETS[name] for name in names}
         self._needs_features = any(dataset.engineered for dataset in self._datasets.values())
         self._needs_splits = any(dataset.split_name for dataset in self._datasets.values())
@@ -107,8 +109,9 @@ class DatasetExport:
     @cached_property
     def engineered(self) -> DataFrame:
         """The feature table by student and time, led by ``split_name`` if any dataset is split."""
-        timeline = self._options.timeline
+        timeline = self.options.timeline
         features = add_features(self._checked.valid, self._students, timeline)
+        features = rename_columns(features, self.options.spec.answer_names)
         if self._needs_splits:
             features = move_first(features, "split_name")
         order = dict.fromkeys([timeline.entity, *timeline.order_by, *feature_keys(features)])
@@ -133,13 +136,27 @@ class DatasetExport:
             self._together(partial(self._write_kind, kind, run) for kind in kinds if kind)
         return reused
 
+    def describe(self) -> DataFrame:
+        """What ``describe_datasets`` finds in the files, from one pass over the sorted rows."""
+
+        def totals(rows: DataFrame, engineered: bool) -> DataFrame:
+            homes = (
+                F.when(F.lit(split_name is None) | (F.col("split_name") == split_name), name)
+                for name, (kind, split_name) in DATASETS.items()
+                if kind == engineered
+            )
+            per_student = _per_student(rows, "split_name", self.options.spec)
+            return per_student.withColumn("dataset", F.explode(F.array_compact(F.array(*homes))))
+
+        return _manifest(union_all([totals(self.cleaned, False), totals(self.engineered, True)]))
+
     def _begin_run(self, resume: bool) -> str:
         """The run's id, which marks the output folder now and each dataset once it is complete."""
-        options = hashlib.sha256(repr(self._options).encode()).hexdigest()
+        options = hashlib.sha256(repr(self.options).encode()).hexdigest()
         run = self._run_of(self.out_dir) if resume else None
         if not run:
             run = f"{uuid.uuid4().hex} {options}"
-            files.write_marker(self._spark, f"{self.out_dir}/{RUN_MARKER}", run)
+            files.write_marker(self.spark, f"{self.out_dir}/{RUN_MARKER}", run)
         elif not run.endswith(options):
             raise ValueError(f"The run in {self.out_dir} had other options, and cannot be resumed")
         return run
@@ -157,7 +174,7 @@ class DatasetExport:
     @cached_property
     def _checked(self) -> CheckedAttempts:
         """The staged attempts, once the invalid ones are in quarantine."""
-        spec, strict = self._options.spec, self._options.strict
+        spec, strict = self.options.spec, self.options.strict
         checked = validate_attempts(self._attempts, spec, strict).staged()
         rejected = in_few_files(checked.rejected.drop("split_name"))
         write_table(rejected, f"{self.out_dir}/quarantine/attempts")
@@ -171,9 +188,9 @@ class DatasetExport:
     @cached_property
     def _students(self) -> DataFrame:
         """Sex and ages, once the invalid ages are in quarantine."""
-        spec = self._options.spec
+        spec = self.options.spec
         write_table(invalid_ages(self._survey, spec), f"{self.out_dir}/quarantine/ages")
-        return student_attributes(self._survey, spec, self._options.ages)
+        return student_attributes(self._survey, spec, self.options.ages)
 
     def _write_side_tables(self) -> None:
         """These come first, so that a complete dataset never lacks its quarantine or report."""
@@ -194,19 +211,20 @@ class DatasetExport:
 
     def _write_dataset(self, name: str, rows: DataFrame, run: str) -> None:
         (engineered, split_name), folder = DATASETS[name], f"{self.out_dir}/{name}"
+        rows = rows.drop(*self.options.unwritten)
         if split_name:
             rows = keep_equal(rows, "split_name", split_name)
         if engineered or split_name:
-            write_csv(rows.drop("split_name", "row_id", "copy_no"), folder, self._options.headers)
+            write_csv(rows.drop("split_name", "row_id", "copy_no"), folder, self.options.headers)
         else:
-            write_indexed_csv(rows.drop("split_name"), folder, "row_id", self._options.headers)
-        files.write_marker(self._spark, f"{folder}/{RUN_MARKER}", run)
+            write_indexed_csv(rows.drop("split_name"), folder, "row_id", self.options.headers)
+        files.write_marker(self.spark, f"{folder}/{RUN_MARKER}", run)
 
     def _run_of(self, folder: str) -> str | None:
-        return files.read_marker(self._spark, f"{folder}/{RUN_MARKER}")
+        return files.read_marker(self.spark, f"{folder}/{RUN_MARKER}")
 
     def _together(self, actions: Iterable[Callable[[], object]]) -> None:
-        run_together(self._spark, actions)
+        run_together(self.spark, actions)
 
 
 def read_datasets(
@@ -225,25 +243,17 @@ def read_datasets(
     return union_all(run_together(spark, (partial(read, name) for name in names)))
 
 
-def describe_datasets(
-    spark: SparkSession, out_dir: str, options: ExportOptions = ExportOptions()
-) -> DataFrame:
-    """One row per dataset, counted from its files: rows, students and right answers.
+def _per_student(rows: DataFrame, group: str, spec: LogSpec) -> DataFrame:
+    totals = [F.count("*").alias("n_rows"), F.sum("outcome").alias("n_correct")]
+    if "step_order" in rows.columns:
+        totals.append(F.count_if(F.col("step_order") == "Next").alias("n_next"))
+        totals.append(F.sum(F.col("total_pc").cast("double")).alias("total_pc"))
+    return encode_label(rows, "outcome", spec.labels).groupBy(group, "student_id").agg(*totals)
 
-    Engineered datasets also have their number of ``Next`` moves and their mean ``total_pc``.
-    """
-    written = read_datasets(spark, out_dir, DATASETS, options.headers, null_markers=())
-    per_student = (
-        encode_label(written, "outcome", options.spec.labels)
-        .groupBy("dataset", "student_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("outcome").alias("n_correct"),
-            F.count_if(F.col("step_order") == "Next").alias("n_next"),
-            F.sum(F.col("total_pc").cast("double")).alias("total_pc"),
-        )
-    )
-    even_if_empty = spark.range(1).select(F.explode(F.lit(list(DATASETS))).alias("dataset"))
+
+def _manifest(per_student: DataFrame) -> DataFrame:
+    names = F.explode(F.lit(list(DATASETS))).alias("dataset")
+    even_if_empty = per_student.sparkSession.range(1).select(names)
     is_engineered = F.col("dataset").isin("data_engineered", *ENGINEERED_SPLITS)
     return (
         union_all([per_student, even_if_empty])
@@ -258,6 +268,25 @@ def describe_datasets(
     )
 
 
+def describe_datasets(
+    spark: SparkSession, out_dir: str, options: ExportOptions = ExportOptions()
+) -> DataFrame:
+    """One row per dataset, counted from its files: rows, students and right answers.
+
+    Engineered datasets also have their number of ``Next`` moves and their mean ``total_pc``.
+    """
+    written = read_datasets(spark, out_dir, DATASETS, options.headers, null_markers=())
+    return _manifest(_per_student(written, "dataset", options.spec))
+
+
+def _write_and_describe(job: DatasetExport, resume: bool) -> DataFrame:
+    """The seven rows are fetched, since they must outlast the job's staged tables."""
+    reused = job.write(resume)
+    manifest = describe_datasets(job.spark, job.out_dir, job.options) if reused else job.describe()
+    marked = manifest.withColumn("reused", F.col("dataset").isin(reused))
+    return job.spark.createDataFrame(move_first(marked, "dataset", "reused").toArrow())
+
+
 def export_datasets(
     log: DataFrame,
     blocklist: DataFrame | None,
@@ -270,12 +299,31 @@ def export_datasets(
 
     ``reused`` marks the datasets that ``resume`` found complete.
     """
-    spark = log.sparkSession
-    with scratch_space(spark):
-        reused = DatasetExport(log, blocklist, assignments, out_dir, options).write(resume)
-    manifest = describe_datasets(spark, out_dir, options)
-    marked = manifest.withColumn("reused", F.col("dataset").isin(reused))
-    return move_first(marked, "dataset", "reused")
+    with scratch_space(log.sparkSession):
+        job = DatasetExport(log, blocklist, assignments, out_dir, options)
+        return _write_and_describe(job, resume)
+
+
+def csv_export(
+    spark: SparkSession,
+    exports_dir: str,
+    blocklist: DataFrame | None,
+    assignments: DataFrame | None,
+    out_dir: str,
+    options: ExportOptions = ExportOptions(),
+    separator: str | None = ",",
+) -> DatasetExport:
+    """Read a folder of raw exports, report what cannot be read, and set up the export of the rest.
+
+    If no file is accepted and ``out_dir`` holds datasets already, this fails after the report.
+    """
+    spec = options.spec
+    exports = read_log_csv(spark, exports_dir, spec, separator=separator, without=spec.unread)
+    exports.write_set_aside(out_dir)
+    exports.protect(out_dir, DATASETS)
+    unwritten = (*options.unwritten, "file_name")
+    options = replace(options, spec=spec.without_unread(), unwritten=unwritten)
+    return DatasetExport(exports.rows, blocklist, assignments, out_dir, options)
 
 
 def prepare_from_csv(
@@ -286,12 +334,9 @@ def prepare_from_csv(
     out_dir: str,
     options: ExportOptions = ExportOptions(),
     resume: bool = False,
-    separator: str = ",",
+    separator: str | None = ",",
 ) -> DataFrame:
     """``export_datasets`` for a folder of raw CSV exports; a student's history may span files."""
-    spec = options.spec
     with scratch_space(spark):
-        exports = read_log_csv(spark, exports_dir, spec, separator, without=spec.unread)
-        exports.write_set_aside(out_dir)
-        log, options = exports.rows.drop("file_name"), replace(options, spec=spec.without_unread())
-        return export_datasets(log, blocklist, assignments, out_dir, options, resume)
+        job = csv_export(spark, exports_dir, blocklist, assignments, out_dir, options, separator)
+        return _write_and_describe(job, resume)

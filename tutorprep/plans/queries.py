@@ -6,6 +6,7 @@ Those that write datasets do so in a new folder inside the session's shared fold
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from tutorprep.plans.export import CLEANED_SPLITS, ENGINEERED_SPLITS, DatasetExp
 from tutorprep.plans.features import RUNNING_FEATURES, AgePolicy
 from tutorprep.sources import exports
 from tutorprep.sources.datasets import read_indexed_csv, write_table
+from tutorprep.spec import LogSpec
 from tutorprep.study import Study
 
+OTHER_STUDY = resources.files("tutorprep") / "studies/language_background.json"
+
 
 def _exported(study: Study, names: Sequence[str], ages: AgePolicy = "all") -> DatasetExport:
     is_split = any(export.DATASETS[name].split_name for name in names)
@@ -39,6 +43,27 @@ def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.drop("reused")
 
 
+def prepare_other_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the exports by another study's description, under the exports' own column titles."""
+    study = Study(spark, data_dir)
+    spec = LogSpec.from_json(OTHER_STUDY.read_text(encoding="utf-8"))
+    options = ExportOptions(spec, ages="last", headers=spec.titles)
+    folder, out_dir = study.unpacked_exports(), study.new_folder("datasets")
+    job = export.csv_export(spark, folder, study.blocklist, study.assignments, out_dir, options)
+    job.write()
+    return job.engineered.select(
+        *("row_id", "file_name", "split_name", "transaction_id", "student_id", "session_id"),
+        *("problem_name", "kc_unique_step", "device", "event_date", "event_minute"),
+        *(*spec.answer_names.values(), *RUNNING_FEATURES, "outcome"),
+    )
+
+
+def discover_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the columns of exports without expecting any, and draft a study description."""
+    study = Study(spark, data_dir)
+    return discovery.discover_exports(spark, study.unpacked_exports(), study.new_folder("draft"))
+
+
 def export_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the log table to the seven datasets, and describe each."""
     study = Study(spark, data_dir)

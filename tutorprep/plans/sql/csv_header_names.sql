@@ -5,15 +5,15 @@ WITH header_fields AS (
     WHERE is_header
 ),
 counted AS (
-    SELECT *, row_number() OVER (PARTITION BY file_name, raw_name ORDER BY field_no) AS use_no,
-           [raw_name || '.' || n FOR n IN range(1, len(fields) + 1)] AS suffixed
+    SELECT *, if(raw_name = '', 'Unnamed: ' || field_no, raw_name) AS stem,
+           row_number() OVER (PARTITION BY file_name, stem ORDER BY raw_name = '', field_no) AS use_no,
+           [stem || '.' || n FOR n IN range(1, len(fields) + 1)] AS suffixed
     FROM header_fields
 ),
 renamed AS (
     SELECT *,
            CASE
-               WHEN raw_name = '' THEN 'Unnamed: ' || field_no
-               WHEN use_no = 1 THEN raw_name
+               WHEN use_no = 1 THEN stem
                ELSE [name FOR name IN suffixed IF NOT list_contains(fields, name)][use_no - 1]
            END AS column_name
     FROM counted

@@ -16,7 +16,6 @@ from tutorprep.functions.parsing import (
     timestamp_token,
     to_float,
 )
-from tutorprep.functions.times import start_of_minute
 from tutorprep.operators.columns import compute_once, encode_label, move_last
 from tutorprep.operators.joins import exclude_keys
 from tutorprep.operators.rows import enforce_rules, quarantine_rows
@@ -29,26 +28,27 @@ _SECONDS = "_step_seconds"
 _TYPED_COLUMNS = ("event_date", "event_minute", "event_ts", "box", "label")
 
 
-def _event_times(date_format: str | None) -> tuple[Column, Column]:
-    """The event's moment, and its minute given that moment in ``event_ts``."""
-    text = F.col("event_time")
-    if date_format is None:
-        return parse_timestamp(text), start_of_minute(F.col("event_ts"))
-    date, time = parse_date(timestamp_token(text, 0), date_format), timestamp_token(text, 1)
-    return parse_time(date, time), parse_minute(date, time)
+def event_date_and_minute(text: Column, spec: LogSpec = TUTOR_LOG) -> tuple[Column, Column]:
+    """The date in an event time's first token, and the minute on it that the second one names."""
+    date = parse_date(timestamp_token(text, 0), *spec.date_formats)
+    return date, parse_minute(date, timestamp_token(text, 1))
 
 
 def parse_values(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
     """Add the typed values beside the text; each is null where the text does not give one."""
-    moment, minute = _event_times(spec.date_format)
+    text = F.col("event_time")
+    date, minute = event_date_and_minute(text, spec)
+    moment = parse_time(date, timestamp_token(text, 1)) if spec.date_formats else parse_timestamp(text)
     values = {
         "event_ts": moment,
+        "event_minute": minute,
         _SECONDS: to_float(F.col("step_duration")),
         "box": suffix_number(F.col("selection"), spec.box_marker),
     }
-    parsed = compute_once(rows, values).withColumns(
-        {"event_date": F.col("event_ts").cast("date"), "event_minute": minute}
-    )
+    is_timed = F.col("event_ts").isNotNull() & F.col("event_minute").isNotNull()
+    times = {name: F.when(is_timed, F.col(name)) for name in ("event_ts", "event_minute")}
+    parsed = compute_once(rows, values).withColumns(times)
+    parsed = parsed.withColumn("event_date", F.col("event_minute").cast("date"))
     return encode_label(parsed, "outcome", spec.labels, into="label")
 
 

@@ -1,31 +1,42 @@
 """Cut CSV files into records in parallel, even though quoted fields may hold line feeds.
 
 Spark's own reader gives each such file to a single task, however large it is. Here the files are
-read as plain lines, in splits. Only a line with an unpaired quote, an "edge", can open or close a
-quoted field, so the edges of each split tell which splits begin in the middle of a record. Their
-first lines are handed to the split in which the record began, and from then on each split holds
-whole records only.
+read as plain lines, in splits. Every line, and then every split, is traced twice: as if it began
+outside quotes, and as if it began inside. Going over a file's splits then shows which trace holds.
+That search handles only the places of the lines. Of the text, just the headers and the records of
+several lines are regrouped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tutorprep.functions.csv_text import ends_inside_quotes, has_unpaired_quote
-from tutorprep.workspace import cached, stage
+from tutorprep.functions.csv_text import ends_inside_quotes, likely_separator
+from tutorprep.functions.values import translate
+from tutorprep.operators.joins import lookup
+from tutorprep.workspace import stage
+
+MAX_RECORD_SETTING = "spark.tutorprep.maxRecordBytes"
+DEFAULT_MAX_RECORD_BYTES = 32 << 20
+
+_LINE = ("path", "split", "place")
 
 
 class Records(NamedTuple):
-    """Each ``record`` comes with its ``path``, and with a ``split`` and ``place`` to sort by."""
+    """Each ``record`` comes with its ``path``, and with a ``split`` and ``place`` to sort by.
+
+    ``headers`` also have their file's ``separator``. ``runaway`` holds, one by one, the lines of
+    quoted fields that run on for more than a record can hold, as after a field that was cut off.
+    """
 
     headers: DataFrame
     body: DataFrame
+    runaway: DataFrame
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -37,98 +48,113 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def _starts_inside(
-    window: WindowSpec, has_edge: Column, from_outside: Column, from_inside: Column
-) -> Column:
-    """Whether a stretch of text, a line or a split, begins inside quotes.
+def by_separator(separators: Sequence[str], build: Callable[[str], Column]) -> Column:
+    """What ``build`` gives for the one of the ``separators`` that a row has in ``separator``."""
+    first, *others = separators
+    return translate(F.col("separator"), {other: build(other) for other in others}, build(first))
+
+
+def _mark(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
+    """Stage the lines, each with a lasting ``place`` and with how it ends from either start."""
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    if len(separators) == 1:
+        placed = placed.withColumn("separator", F.lit(separators[0]))
+    else:
+        separator = likely_separator(F.min_by("line", "place"), separators).alias("separator")
+        found = stage(placed.where("split = 0").groupBy("path").agg(separator), "separators")
+        placed = lookup(placed, found, ["path"], "inner")
+
+    def ends_inside(start: bool) -> Column:
+        return by_separator(separators, lambda own: ends_inside_quotes(F.col("line"), own, start))
+
+    marks = {
+        "size": F.octet_length("line"),
+        "from_outside": ends_inside(False),
+        "from_inside": ends_inside(True),
+    }
+    return stage(placed.withColumns(marks), "lines")
+
+
+def _begins_inside(order: WindowSpec, start: bool) -> Column:
+    """Whether a stretch of text, a line or a split, begins inside quotes if the first does so.
 
-    ``from_outside`` and ``from_inside`` say if a stretch ends inside quotes when it begins so. One
-    that ends the same either way settles the state; after it, only the parity of the flips counts.
-    A quote that no later edge closes ends with its line, and so cannot swallow the whole file.
+    A stretch that ends the same from either start settles the state; after it, only the parity of
+    the flips counts.
     """
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flips = F.count_if(from_outside).over(earlier)
-    flips_when_settled = F.max(F.when(from_outside == from_inside, flips)).over(earlier)
-    can_close = F.count_if(has_edge).over(earlier) < F.count_if(has_edge).over(everything)
-    return can_close & ((flips - F.zeroifnull(flips_when_settled)) % 2 == 1)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if("from_outside").over(earlier)
+    settles = F.col("from_outside") == F.col("from_inside")
+    flips_when_settled = F.max(F.when(settles, flips)).over(earlier)
+    return (flips - F.coalesce(flips_when_settled, F.lit(-int(start)))) % 2 == 1
 
 
-def _split_boundaries(lines: DataFrame) -> DataFrame:
-    """The splits that begin with a header, or with the rest of a record begun in split ``home``.
+def _ends_inside(begins_inside: Column) -> Column:
+    return F.when(begins_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
 
-    ``first`` and ``lead_end`` are the places of the first and last such line; ``lead_end`` is null
-    if the whole split is among them.
+
+def _parts(marked: DataFrame) -> DataFrame:
+    """The lines of the headers and of the records with several lines.
+
+    ``home`` has the split and place at which a line's record begins, and whether its file does too.
     """
-    edge = F.when(F.col("opens").isNotNull(), F.struct("place", "opens"))
-    splits = lines.groupBy("path", "split").agg(
-        F.min("place").alias("first"), F.sort_array(F.collect_list(edge)).alias("edges")
+    in_split = Window.partitionBy("path", "split").orderBy("place")
+    begins_file = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
+    traces = {"outside": _begins_inside(in_split, False), "inside": _begins_inside(in_split, True)}
+    here = F.struct("split", "place", begins_file.alias("is_header"))
+    traced = marked.drop("line", "separator").withColumns({**traces, "here": here})
+    splits = traced.groupBy("path", "split").agg(
+        *(F.max_by(_ends_inside(F.col(name)), "place").alias(f"from_{name}") for name in traces),
+        *(F.max(F.when(~F.col(name), F.col("here"))).alias(f"last_{name}") for name in traces),
     )
 
-    def ends_inside(start: bool) -> Column:
-        return F.aggregate("edges", F.lit(start), lambda inside, line: ~inside & line["opens"])
+    def actual(if_inside: str, if_outside: str) -> Column:
+        return F.when(F.col("enters_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
 
-    in_file, has_edge = Window.partitionBy("path").orderBy("split"), F.size("edges") > 0
-    inside = _starts_inside(in_file, has_edge, ends_inside(False), ends_inside(True))
+    in_file = Window.partitionBy("path").orderBy("split")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    home = F.zeroifnull(F.max(F.when(has_edge, F.col("split"))).over(earlier))
-    first_edge, second_edge = F.get("edges", 0), F.get("edges", 1)
-    header_breaks_off = (first_edge["place"] == F.col("first")) & first_edge["opens"]
-    lead_end = (
-        F.when(F.col("split") > 0, first_edge["place"])
-        .when(header_breaks_off, second_edge["place"])
-        .otherwise(F.col("first"))
+    entries = splits.withColumn("enters_inside", _begins_inside(in_file, False)).select(
+        *("path", "split", "enters_inside"),
+        F.max(actual("last_inside", "last_outside")).over(earlier).alias("begun"),
     )
+    continues, here = actual("inside", "outside"), F.col("here")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    home = F.coalesce(F.max(F.when(~continues, here)).over(so_far), "begun")
     return (
-        splits.withColumns({"inside": inside, "home": home, "lead_end": lead_end})
-        .where(F.col("inside") | (F.col("split") == 0))
-        .select("path", "split", "home", "first", "lead_end")
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, given that no record leaves its ``home`` split."""
-    in_home = Window.partitionBy("path", "home").orderBy("split", "place")
-    opens, is_edge = F.col("opens"), F.col("opens").isNotNull()
-    continues = _starts_inside(in_home, is_edge, is_edge & opens, ~is_edge)
-    earlier = in_home.rowsBetween(Window.unboundedPreceding, -1)
-    opened_at = F.last(F.when(opens, F.col("place")), ignorenulls=True).over(earlier)
-    parts = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
-    record = F.col("record")
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
-    return (
-        lines.withColumn("start", F.when(continues, opened_at).otherwise(F.col("place")))
-        .groupBy("path", "home", "start")
-        .agg(F.array_join(parts["line"], "\n"), F.bool_or("begins_file"))
-        .toDF("path", "split", "place", "record", "is_header")
-        .withColumn("record", without_return.otherwise(record))
+        traced.join(entries, ["path", "split"])
+        .where(continues | _ends_inside(continues) | here["is_header"])
+        .select("place", "size", home.alias("home"), (~_ends_inside(continues)).alias("closes"))
     )
 
 
-@contextmanager
-def open_records(lines: DataFrame, separator: str = ",") -> Iterator[Records]:
-    """The header and the non-empty records of each file in ``lines``, for use inside the block.
+def cut_records(lines: DataFrame, separators: Sequence[str] = (",",)) -> Records:
+    """The records of each file in ``lines``. Of several ``separators``, its header picks one.
 
-    The lines are cached meanwhile, so that every pass sees the same splits.
+    A quote that is never closed ends with its line, and so cannot swallow the rest of the file.
     """
-    if len(separator) != 1:
-        raise ValueError(f"The separator must be one character, not {separator!r}")
-    line, place, lead_end = F.col("line"), F.col("place"), F.col("lead_end")
-    marks = {
-        "place": F.monotonically_increasing_id(),
-        # Null unless the line is an edge; then, whether it opens a field if it begins a record.
-        "opens": F.when(has_unpaired_quote(line), ends_inside_quotes(line, separator)),
-    }
-    leads = F.col("home").isNotNull() & (lead_end.isNull() | (place <= lead_end))
-    alignment = {
-        "leads": leads,
-        "home": F.when(leads, F.col("home")).otherwise(F.col("split")),
-        "begins_file": (F.col("split") == 0) & (place == F.col("first")),
-    }
-    with cached(lines.withColumns(marks)) as marked:
-        boundaries = stage(_split_boundaries(marked), "split-boundaries")
-        aligned = marked.join(boundaries, ["path", "split"], "left").withColumns(alignment)
-        first_lines = aligned.where(F.col("leads") & (F.col("home") == 0))
-        headers = _join_lines(first_lines).where("is_header")
-        body = _join_lines(aligned).where(~F.col("is_header") & (F.col("record") != ""))
-        yield Records(headers.drop("is_header"), body.drop("is_header"))
+    if any(len(separator) != 1 for separator in separators):
+        raise ValueError(f"A separator must be one character, unlike in {separators!r}")
+    limit = int(lines.sparkSession.conf.get(MAX_RECORD_SETTING, str(DEFAULT_MAX_RECORD_BYTES)))
+    marked = _mark(lines, separators)
+    parts = stage(_parts(marked), "line-parts")
+    fate = F.when(~F.bool_or("closes"), "unclosed").when(F.sum("size") > limit, "runaway")
+    damaged = parts.groupBy("home").agg(fate.alias("fate")).dropna()
+    texts = lookup(marked, lookup(parts.select("place", "home"), damaged, ["home"]), ["place"], "inner")
+
+    home, is_first = F.col("home"), F.col("home.place") == F.col("place")
+    alone = F.struct("split", "place", (is_first & home["is_header"]).alias("is_header"))
+    closing = F.when(is_first & (F.col("fate") == "unclosed"), '"').otherwise("")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
+    joined = (
+        texts.withColumn("line", F.concat("line", closing))
+        .withColumn("home", F.when(F.col("fate").isNull(), home).otherwise(alone))
+        .groupBy("path", "separator", "home", "fate")
+        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+    )
+    joined = stage(joined.select("*", "home.*").drop("home"), "joined-lines")
+    is_runaway = F.col("fate").eqNullSafe("runaway")
+    whole_lines = lookup(marked, parts.select("place"), ["place"], "left_anti").select(*_LINE, "line")
+    return Records(
+        headers=joined.where("is_header").select("path", "separator", "record"),
+        body=joined.where(~is_runaway & ~F.col("is_header")).select(*_LINE, "record").union(whole_lines),
+        runaway=joined.where(is_runaway).select(*_LINE, "record"),
+    )

@@ -7,44 +7,65 @@ Fields are found by name, so exports may order their columns differently and add
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tutorprep.functions.csv_text import NULL_MARKERS, null_if_marker, split_record, unique_names
-from tutorprep.functions.names import named
+from tutorprep.files import exists
+from tutorprep.functions.csv_text import (
+    NULL_MARKERS,
+    count_of,
+    null_if_marker,
+    split_record,
+    unique_names,
+)
+from tutorprep.functions.values import names_that_hold
 from tutorprep.operators.blocks import Grouping, find_blocks
-from tutorprep.operators.columns import free_names, move_first
+from tutorprep.operators.columns import compute_once, free_names, move_first
 from tutorprep.operators.joins import lookup
 from tutorprep.operators.scan import OrderedScan
-from tutorprep.sources.csv_records import open_records, read_lines
+from tutorprep.sources.csv_records import by_separator, cut_records, read_lines
 from tutorprep.sources.datasets import in_few_files, write_tables
 from tutorprep.spec import TUTOR_LOG, LogSpec
 from tutorprep.workspace import stage
 
 _LOG = logging.getLogger(__name__)
 
+# A file whose separator is not given has the one of these that its header holds most often.
+USUAL_SEPARATORS = (",", "\t", ";")
+
 # Where a record stands: its file, its split of that file, and its number within the split.
 POSITION = ("_path", "_split", "_number")
 
 
 class Exports(NamedTuple):
-    """The records that were read, those that were too long, and a report on each file."""
+    """The records that were read, those that could not be, and a report on each file.
+
+    ``headers`` says under which header each of the columns was found.
+    """
 
     rows: DataFrame
-    overlong: DataFrame
+    quarantined: DataFrame
     files: DataFrame
+    headers: Mapping[str, str]
 
     def write_set_aside(self, out_dir: str) -> None:
         """Write what was not read: ``reports/rejected_files`` and ``quarantine/records``."""
         rejected = self.files.where(~F.col("accepted")).drop("accepted")
-        overlong = in_few_files(self.overlong)
-        write_tables({"reports/rejected_files": rejected, "quarantine/records": overlong}, out_dir)
+        records = in_few_files(self.quarantined)
+        write_tables({"reports/rejected_files": rejected, "quarantine/records": records}, out_dir)
         if n_rejected := rejected.count():
             _LOG.warning("Rejected %d file(s) lacking columns; see %s/reports", n_rejected, out_dir)
 
+    def protect(self, out_dir: str, names: Iterable[str]) -> None:
+        """Fail if no file was accepted and one of the named outputs would be replaced by nothing."""
+        spark = self.files.sparkSession
+        earlier = [name for name in names if exists(spark, f"{out_dir}/{name}")]
+        if earlier and self.files.where("accepted").isEmpty():
+            raise ValueError(f"No file was accepted, so {earlier} stay; see {out_dir}/reports")
+
 
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -58,86 +79,111 @@ def _export_name(path: Column) -> Column:
     )
 
 
-def _check_headers(headers: DataFrame, spec: LogSpec, separator: str = ",") -> DataFrame:
-    """Add the ``raw_names`` in each ``record``, their unique ``names``, and those ``missing``."""
+def _without_return(record: Column) -> Column:
+    """A record without the carriage return that ends it in a file with ``crlf`` line ends."""
+    cut = F.left(record, F.length(record) - 1)
+    return F.when(F.col("crlf") & record.endswith("\r"), cut).otherwise(record)
+
+
+def _fields(record: Column, separators: Sequence[str], max_fields: int) -> Column:
+    return by_separator(separators, lambda own: split_record(record, own, max_fields))
+
+
+def _most_fields(headers: DataFrame, separators: Sequence[str]) -> int:
+    """A number of fields that no header exceeds."""
+    n_borders = by_separator(separators, lambda own: count_of(F.col("record"), own))
+    return (headers.agg(F.max(n_borders)).first()[0] or 0) + 1
+
+
+def _check_headers(
+    headers: DataFrame, required: Collection[str], separators: Sequence[str], max_fields: int
+) -> DataFrame:
+    """Add the ``raw_names`` in each ``record``, their unique ``names``, and those ``missing``.
+
+    A byte-order mark is no part of a name, nor is the carriage return that shows ``crlf`` line ends.
+    """
+    header = _without_return(F.regexp_replace("record", r"\A\uFEFF", ""))
+    raw_names = F.coalesce(_fields(header, separators, max_fields), F.array())
+    wanted = F.lit(list(required)).cast("array<string>")
     return (
-        headers.withColumn("raw_names", split_record(F.col("record"), separator))
+        compute_once(headers.withColumn("crlf", F.col("record").endswith("\r")), {"raw_names": raw_names})
         .withColumn("names", unique_names(F.col("raw_names")))
-        .withColumn("missing", F.array_except(F.lit(list(spec.headers.values())), "names"))
+        .withColumn("missing", F.array_except(wanted, "names"))
         .withColumn("accepted", F.size("missing") == 0)
     )
 
 
+class ExportFiles:
+    """The lines of whole files, as ``read_lines`` gives them, cut into headers and records.
+
+    ``files`` reports on each: its ``names``, and whether it is ``accepted`` or has some of the
+    ``required`` ones ``missing``. Without a ``separator``, each file's own is found.
+    """
+
+    def __init__(self, lines: DataFrame, required: Collection[str], separator: str | None):
+        self._separators = USUAL_SEPARATORS if separator is None else (separator,)
+        self._records = cut_records(lines, self._separators)
+        self._max_fields = _most_fields(self._records.headers, self._separators)
+        checked = _check_headers(self._records.headers, required, self._separators, self._max_fields)
+        file_name = _export_name(F.col("path")).alias("file_name")
+        report = (file_name, "path", "separator", "crlf", "accepted", "missing", "names")
+        self.files = stage(checked.select(*report), "headers")
+
+    def records(self, *of_file: Column) -> DataFrame:
+        """The accepted files' non-empty records, by split, with some values ``of_file``.
+
+        ``fields`` is null if the record has more of them than its header.
+        """
+        accepted = self.files.where("accepted")
+        layouts = accepted.select("file_name", "path", "separator", "crlf", *of_file, F.size("names").alias("width"))
+        body = lookup(self._records.body, layouts, ["path"], "inner")
+        body = body.withColumn("record", _without_return(F.col("record"))).where("record <> ''")
+        fields = _fields(F.col("record"), self._separators, self._max_fields)
+        split = compute_once(body.repartition("path", "split"), {"fields": fields})
+        return split.withColumn("fields", F.when(F.size("fields") <= F.col("width"), F.col("fields")))
+
+    def quarantined(self, records: DataFrame) -> DataFrame:
+        """The given ``file_name``, ``record`` and ``reasons``, and the lines of runaway quotes."""
+        runaway = self._records.runaway.select(
+            _export_name(F.col("path")), "record", F.lit("runaway_quote")
+        )
+        return records.union(runaway).toDF("file_name", "record", "reasons")
+
+
 def _unknown_columns(accepted: DataFrame, spec: LogSpec) -> dict[str, str]:
     """A column name for each header name that the spec does not know."""
     unknown = F.array_except("names", F.lit(list(spec.headers.values())))
     headers = sorted(name for (name,) in accepted.select(F.explode(unknown)).distinct().collect())
-    taken = ["row_id", "file_name", "_overlong", *POSITION, *spec.headers]
+    taken = ["row_id", "file_name", "_record", "_reasons", *POSITION, *spec.headers]
     return {name: header for header, name in free_names(headers, taken).items()}
 
 
-def _layouts(accepted: DataFrame, headers: Iterable[str]) -> DataFrame:
-    """Each file's ``width``, and the number of the field with each header, or -1 without one."""
-    numbers = F.transform(F.lit(list(headers)), lambda name: F.array_position("names", name) - 1)
-    return accepted.select(
-        "file_name",
-        "path",
-        F.size("names").alias("width"),
-        numbers.cast("array<int>").alias("field_numbers"),
-    )
-
-
 def _pick_fields(
-    records: DataFrame, columns: Collection[str], null_markers: Collection[str]
+    records: DataFrame,
+    columns: Collection[str],
+    null_markers: Collection[str],
+    types: Mapping[str, str],
 ) -> DataFrame:
-    """Spread ``fields`` into ``columns``. A record that does not fit is kept in ``_overlong``."""
-    fits = F.size("fields") <= F.col("width")
-    in_split = Window.partitionBy("path", "split").orderBy("place")
-    number = F.count_if(fits).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+    """Spread ``fields`` into ``columns``. An unfit record is kept as it is, with ``_reasons``."""
     values = F.transform(
         "field_numbers", lambda at: null_if_marker(F.get("fields", at), null_markers)
     )
-    overlong = F.when(~fits, F.col("record"))
-    picked = (F.col("values")[at] for at in range(len(columns)))
+    texts = {name: F.col("values")[at] for at, name in enumerate(columns)}
+    typed = {name: texts[name].try_cast(kind) for name, kind in types.items()}
+    faults = {
+        "too_many_fields": F.col("fields").isNull(),
+        **{f"bad_{name}": texts[name].isNotNull() & typed[name].isNull() for name in typed},
+    }
+    fits = F.col("reasons") == ""
+    in_split = Window.partitionBy("path", "split").orderBy("place")
+    number = F.count_if(fits).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        records.withColumns({"number": number, "values": values})
-        .select("path", "split", "number", overlong, "file_name", *picked)
-        .toDF(*POSITION, "_overlong", "file_name", *columns)
-    )
-
-
-def parse_exports(
-    lines: DataFrame,
-    spec: LogSpec = TUTOR_LOG,
-    separator: str = ",",
-    null_markers: Collection[str] = NULL_MARKERS,
-    keep_unknown: bool = False,
-    without: Collection[str] = (),
-) -> Exports:
-    """Parse the lines of whole files, as ``read_lines`` gives them.
-
-    A file that lacks one of the spec's columns is rejected. Short records are padded with nulls,
-    and those with more fields than their header are set aside. The rows keep their ``POSITION``.
-    The columns in ``without`` must be in the files, but are left out of the rows.
-    """
-    with open_records(lines, separator) as records:
-        checked = _check_headers(records.headers, spec, separator)
-        file_name = _export_name(F.col("path")).alias("file_name")
-        files = stage(checked.select(file_name, "path", "accepted", "missing", "names"), "headers")
-        accepted = files.where("accepted")
-        columns = {name: header for name, header in spec.headers.items() if name not in without}
-        if keep_unknown:
-            columns.update(_unknown_columns(accepted, spec))
-        body = lookup(records.body, _layouts(accepted, columns.values()), ["path"], "inner")
-        body = body.withColumn("fields", split_record(F.col("record"), separator))
-        parsed = stage(_pick_fields(body, columns, null_markers), "records")
-    overlong = F.col("_overlong")
-    return Exports(
-        rows=parsed.where(overlong.isNull()).drop("_overlong"),
-        overlong=parsed.where(overlong.isNotNull()).select(
-            "file_name", overlong.alias("record"), F.lit("too_many_fields").alias("reasons")
-        ),
-        files=files.drop("names"),
+        records.withColumn("values", values)
+        .withColumn("reasons", names_that_hold(faults))
+        .withColumn("record", F.when(~fits, F.col("record")))
+        .withColumn("number", number)
+        .select("path", "split", "number", "record", "reasons", "file_name", *(texts | typed).values())
+        .toDF(*POSITION, "_record", "_reasons", "file_name", *columns)
     )
 
 
@@ -153,26 +199,42 @@ def _number_in_file_order(rows: DataFrame) -> DataFrame:
     return move_first(numbered, "row_id").drop(*POSITION)
 
 
-def read_log_csv(
-    spark: SparkSession,
-    folder: str,
+def parse_exports(
+    lines: DataFrame,
     spec: LogSpec = TUTOR_LOG,
-    separator: str = ",",
+    separator: str | None = ",",
     null_markers: Collection[str] = NULL_MARKERS,
     types: Mapping[str, str] | None = None,
     keep_unknown: bool = True,
     without: Collection[str] = (),
 ) -> Exports:
-    """Read a file or a folder of exports, numbering the rows from 0 by file name and line.
+    """Parse the lines of whole files, numbering the rows from 0 by file name and line.
 
-    Columns are text, unless ``types`` names a Spark type for them. See ``parse_exports``.
+    A file that lacks one of the spec's required columns is rejected, and other absent columns are
+    null. Columns are text, unless ``types`` names a Spark type for them. Short records are padded
+    with nulls; those with more fields than their header, or with a value that is not of its type,
+    are quarantined. The columns in ``without`` are left out of the rows.
     """
-    lines = read_lines(spark.read, folder)
-    exports = parse_exports(lines, spec, separator, null_markers, keep_unknown, without)
-    rows = _number_in_file_order(exports.rows)
-    if types:
-        rows = rows.withColumns({name: named(name).try_cast(kind) for name, kind in types.items()})
-    return exports._replace(rows=rows)
+    source = ExportFiles(lines, spec.required_headers, separator)
+    columns = {name: header for name, header in spec.headers.items() if name not in without}
+    if keep_unknown:
+        columns.update(_unknown_columns(source.files.where("accepted"), spec))
+    headers = F.lit(list(columns.values()))
+    numbers = F.transform(headers, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    records = source.records(numbers.alias("field_numbers"))
+    parsed = stage(_pick_fields(records, columns, null_markers, types or {}), "records")
+    unfit = F.col("_record").isNotNull()
+    return Exports(
+        rows=_number_in_file_order(parsed.where(~unfit).drop("_record", "_reasons")),
+        quarantined=source.quarantined(parsed.where(unfit).select("file_name", "_record", "_reasons")),
+        files=source.files.drop("names"),
+        headers=columns,
+    )
+
+
+def read_log_csv(spark: SparkSession, folder: str, spec: LogSpec = TUTOR_LOG, **options) -> Exports:
+    """Read a file or a folder of exports, with the ``options`` of ``parse_exports``."""
+    return parse_exports(read_lines(spark.read, folder), spec, **options)
 
 
 def _archived_headers(archive: DataFrame) -> DataFrame:
@@ -182,9 +244,10 @@ def _archived_headers(archive: DataFrame) -> DataFrame:
 
 def header_names(archive: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
     """Describe each header field of exports archived as ``file_name, line_no, line_text``."""
-    column_name = F.get("names", "field_no")
+    column_name, commas = F.get("names", "field_no"), [","]
+    headers = stage(_archived_headers(archive), "headers")
     return (
-        _check_headers(_archived_headers(archive), spec)
+        _check_headers(headers, spec.required_headers, commas, _most_fields(headers, commas))
         .select("*", F.posexplode("raw_names").alias("field_no", "raw_name"))
         .select(
             "file_name",

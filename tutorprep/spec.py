@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, fields, replace
 
 # Each raw column and its unique name in the header of an export, in the usual order.
 EXPORT_HEADERS = {
@@ -62,9 +63,13 @@ EXPORT_HEADERS = {
     "unnamed_52": "Unnamed: 52",
 }
 
-# Headers in the style of the exports, for datasets that go to people or to tools that expect them.
-DISPLAY_HEADERS = {
-    **{name: header for name, header in EXPORT_HEADERS.items() if name != "logged_time"},
+# The columns that each assign a skill to every step, in competing ways.
+SKILL_MODELS = tuple(
+    name for name in EXPORT_HEADERS if name.startswith("kc_") and not name.startswith("kc_category")
+)
+
+# Titles in the style of the exports for the columns that the jobs rename or add.
+DERIVED_TITLES = {
     "step_duration": "Step Duration",
     "event_time": "Time",
     "event_date": "New Date",
@@ -167,10 +172,12 @@ class LogSpec:
     After ``renamed`` is applied, a log must have ``row_id`` and the ``REQUIRED_COLUMNS``. Every
     other column that is not in ``dropped`` is carried through to the outputs.
 
-    Event times must read ``yyyy-MM-dd HH:mm:ss``, unless ``date_format`` gives a Spark datetime
-    pattern, such as ``M/d/yyyy``, for the part before the space.
+    A file must have the ``required`` columns, or all of ``headers`` if that is None. Event times
+    must read ``yyyy-MM-dd HH:mm:ss``, unless ``date_formats`` gives Spark datetime patterns, such as
+    ``M/d/yyyy``, for the part before the space. The survey has one question of each kind, a choice
+    like sex and a number like age, and ``answer_names`` gives their features other names.
 
-    Adapt ``TUTOR_LOG`` to another study with ``dataclasses.replace``.
+    Describe another study with ``LogSpec.from_json``, or ``dataclasses.replace`` on ``TUTOR_LOG``.
     """
 
     headers: Mapping[str, str]
@@ -184,7 +191,36 @@ class LogSpec:
     problem_spellings: Mapping[str, str]
     labels: Mapping[str, int]
     box_marker: str
-    date_format: str | None = None
+    date_formats: tuple[str, ...] = ()
+    required: tuple[str, ...] | None = None
+    answer_names: Mapping[str, str] = field(default_factory=dict)
+
+    @staticmethod
+    def from_json(text: str) -> LogSpec:
+        """The study that differs from ``TUTOR_LOG`` in the fields of a JSON object.
+
+        Each field replaces the usual one, except that ``headers`` adds to it.
+        """
+        given = json.loads(text)
+        if unknown := set(given) - {each.name for each in fields(LogSpec)}:
+            raise ValueError(f"A study description has no fields {sorted(unknown)}")
+        values = {key: tuple(v) if isinstance(v, list) else v for key, v in given.items()}
+        values["headers"] = {**TUTOR_LOG.headers, **given.get("headers", {})}
+        spec = replace(TUTOR_LOG, **values)
+        if unknown := {*spec.dropped, *spec.renamed, *(spec.required or ())} - set(spec.headers):
+            raise ValueError(f"The study description gives no headers for {sorted(unknown)}")
+        return spec
+
+    @property
+    def required_headers(self) -> list[str]:
+        return [self.headers[name] for name in (self.headers if self.required is None else self.required)]
+
+    @property
+    def titles(self) -> dict[str, str]:
+        """The exports' own titles, for datasets that go to people or to tools that expect them."""
+        derived = set(DERIVED_TITLES.values())
+        own = {name: title for name, title in self.headers.items() if title not in derived}
+        return own | DERIVED_TITLES
 
     @property
     def unread(self) -> tuple[str, ...]:
