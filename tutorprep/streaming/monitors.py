@@ -1,48 +1,67 @@
-"""Live totals over a stream of raw log rows. Arrival order and batch boundaries do not matter."""
+"""Live totals over a stream of raw log rows. Arrival order and batch boundaries do not matter.
+
+Each batch is cleaned as an ordinary table, where adaptive execution splits a hot transaction id in
+the join with the blocklist, and its totals are then merged into the stored ones.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorprep.functions.sums import stable_mean, stable_sum
+from tutorprep.functions.sums import stable_sum
 from tutorprep.functions.times import start_of_hour
 from tutorprep.operators.rows import keeps_all
 from tutorprep.plans.cleaning import clean_log
-from tutorprep.plans.demographics import demographic_answers, latest_answers
+from tutorprep.plans.demographics import demographic_answers, latest_values
 from tutorprep.plans.validation import attempt_rules, parse_values, valid_attempts
 from tutorprep.spec import TUTOR_LOG, LogSpec
-from tutorprep.streaming.sinks import StreamJob, upsert_aggregate
+from tutorprep.streaming.sinks import StreamJob, merge_totals
+
+
+def _one_if(condition: Column | bool) -> Column:
+    return F.lit(condition).cast("long")
 
 
 def track_demographics(
     log: DataFrame, blocklist: DataFrame, folder: str, spec: LogSpec = TUTOR_LOG
 ) -> StreamJob:
     """Each student's latest sex and age, with the rows that they came from."""
-    answers = demographic_answers(clean_log(log, blocklist, spec).survey, spec)
-    students = latest_answers(answers).drop("n_sex_answers", "n_ages")
-    return upsert_aggregate(students, ["student_id"], folder)
+
+    def answers(batch: DataFrame) -> DataFrame:
+        return demographic_answers(clean_log(batch, blocklist, spec).survey, spec)
+
+    return merge_totals(log, folder, answers, ["student_id"], latest_values())
 
 
 def track_student_progress(
     log: DataFrame, blocklist: DataFrame, folder: str, spec: LogSpec = TUTOR_LOG
 ) -> StreamJob:
     """Each student's totals so far, and where their last attempt was made."""
-    last = F.max(F.struct("event_minute", "row_id", "session_id", "box"))
-    students = (
-        valid_attempts(log, blocklist, spec)
-        .groupBy("student_id")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.avg("label").alias("total_pc"),
-            stable_sum("step_duration").alias("total_duration"),
-            last["row_id"].alias("last_row_id"),
-            last["event_minute"].alias("last_minute"),
-            last["session_id"].alias("last_session_id"),
-            last["box"].alias("last_box"),
+    last = {
+        "last_row_id": "row_id",
+        "last_minute": "event_minute",
+        "last_session_id": "session_id",
+        "last_box": "box",
+    }
+
+    def attempts(batch: DataFrame) -> DataFrame:
+        return valid_attempts(batch, blocklist, spec).select(
+            "student_id",
+            _one_if(True).alias("n_attempts"),
+            F.col("label").alias("_n_correct"),
+            F.col("step_duration").alias("total_duration"),
+            *(F.col(source).alias(name) for name, source in last.items()),
         )
-    )
-    return upsert_aggregate(students, ["student_id"], folder)
+
+    totals = {
+        "n_attempts": F.sum("n_attempts"),
+        "_n_correct": F.sum("_n_correct"),
+        "total_pc": F.sum("_n_correct") / F.sum("n_attempts"),
+        "total_duration": stable_sum("total_duration"),
+        **{name: F.max_by(name, F.struct("last_minute", "last_row_id")) for name in last},
+    }
+    return merge_totals(log, folder, attempts, ["student_id"], totals)
 
 
 def track_quality(
@@ -50,30 +69,37 @@ def track_quality(
 ) -> StreamJob:
     """Per event day, how many cleaned attempts break each rule; bad times fall on ``unknown``."""
     rules = attempt_rules()
-    event_day = F.coalesce(F.col("event_date").cast("string"), F.lit("unknown"))
-    days = (
-        parse_values(clean_log(log, blocklist, spec).attempts, spec)
-        .groupBy(event_day.alias("event_day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~keeps_all(rules)).alias("n_invalid"),
-            *(F.count_if(~kept).alias(f"bad_{name}") for name, kept in rules.items()),
+    broken = {f"bad_{name}": ~kept for name, kept in rules.items()}
+    counted = {"n_rows": True, "n_invalid": ~keeps_all(rules), **broken}
+
+    def attempts(batch: DataFrame) -> DataFrame:
+        return parse_values(clean_log(batch, blocklist, spec).attempts, spec).select(
+            F.coalesce(F.col("event_date").cast("string"), F.lit("unknown")).alias("event_day"),
+            *(_one_if(holds).alias(name) for name, holds in counted.items()),
         )
-    )
-    return upsert_aggregate(days, ["event_day"], folder)
+
+    return merge_totals(log, folder, attempts, ["event_day"], {name: F.sum(name) for name in counted})
 
 
 def track_hourly_accuracy(
     log: DataFrame, blocklist: DataFrame, folder: str, spec: LogSpec = TUTOR_LOG
 ) -> StreamJob:
     """Attempts, accuracy and pace per problem and hour of event time."""
-    hours = (
-        valid_attempts(log, blocklist, spec)
-        .groupBy(start_of_hour(F.col("event_ts")).alias("hour_start"), "problem_name")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.avg("label").alias("correct_share"),
-            stable_mean("step_duration").alias("mean_duration"),
+
+    def attempts(batch: DataFrame) -> DataFrame:
+        return valid_attempts(batch, blocklist, spec).select(
+            start_of_hour(F.col("event_ts")).alias("hour_start"),
+            "problem_name",
+            _one_if(True).alias("n_attempts"),
+            F.col("label").alias("_n_correct"),
+            _one_if(F.col("step_duration").isNotNull()).alias("_n_timed"),
+            F.col("step_duration").alias("_duration"),
         )
-    )
-    return upsert_aggregate(hours, ["hour_start", "problem_name"], folder)
+
+    totals = {
+        **{name: F.sum(name) for name in ("n_attempts", "_n_correct", "_n_timed")},
+        "_duration": stable_sum("_duration"),
+        "correct_share": F.sum("_n_correct") / F.sum("n_attempts"),
+        "mean_duration": F.try_divide(stable_sum("_duration"), F.sum("_n_timed")),
+    }
+    return merge_totals(log, folder, attempts, ["hour_start", "problem_name"], totals)

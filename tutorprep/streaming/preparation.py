@@ -5,11 +5,14 @@ The blocklist and the split list are static tables that stay the same while a jo
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tutorprep import files
 from tutorprep.incremental.features import FeatureTable, feature_inputs
 from tutorprep.incremental.versions import (
     BASE_LABEL,
@@ -18,7 +21,6 @@ from tutorprep.incremental.versions import (
     update_deliveries,
 )
 from tutorprep.models.outcome import OutcomeModel
-from tutorprep.operators.joins import keep_keys
 from tutorprep.operators.rows import keep_equal, union_all
 from tutorprep.operators.splitting import SPLIT_NAMES, conflicting_splits, split_by_group
 from tutorprep.plans.cleaning import SURVEY_COLUMNS, attempt_columns
@@ -32,17 +34,31 @@ from tutorprep.streaming.sinks import StreamJob, append_batch, batch_label, read
 from tutorprep.workspace import cached, stage
 
 
-def ingest_exports(lines: DataFrame, folder: str, spec: LogSpec = TUTOR_LOG) -> StreamJob:
-    """Parse the files of ``watch_exports`` into the table ``raw_log``.
+def ingest_exports(
+    lines: DataFrame, folder: str, spec: LogSpec = TUTOR_LOG, separator: str | None = ","
+) -> StreamJob:
+    """Parse the files of ``watch_exports`` into the table ``raw_log``, which any job can take.
 
-    The job's result counts, from the stored tables, what became of each export.
+    Rows are numbered in order of arrival, and keep the columns that the spec does not know. The
+    job's result counts, from the stored tables, what became of each export.
     """
-    stored = partial(read_appended, lines.sparkSession, folder)
+    spark = lines.sparkSession
+    stored = partial(read_appended, spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, overlong, files = parse_exports(batch, spec)
-        tables = {"raw_log": rows, "quarantine/records": overlong, "reports/files": files}
+        """Each batch leaves a note for the next: the rows so far, and the names that columns got."""
+        note = files.read_marker(spark, f"{folder}/_progress/{batch_id - 1}")
+        n_rows, headers = json.loads(note) if note else (0, spec.headers)
+        required = tuple(spec.headers) if spec.required is None else spec.required
+        exports = parse_exports(batch, replace(spec, headers=headers, required=required), separator)
+        tables = {
+            "raw_log": exports.rows.withColumn("row_id", F.col("row_id") + n_rows),
+            "quarantine/records": exports.quarantined,
+            "reports/files": exports.files,
+        }
         append_batch(tables, folder, batch_id)
+        note = json.dumps([n_rows + exports.rows.count(), exports.headers])
+        files.write_marker(spark, f"{folder}/_progress/{batch_id}", note)
 
     def read() -> DataFrame:
         evidence = [
@@ -153,20 +169,15 @@ def engineer_stream(
 ) -> StreamJob:
     """Keep the table ``features`` right as attempts and survey answers arrive in any order.
 
-    A late row changes features that were written long before, so the histories are kept in the
-    table ``inputs`` and not in streaming state, where a shared account's would not fit.
+    A late row changes features that were written long before, so the histories are kept in tables
+    and not in streaming state, where a shared account's would not fit.
     """
-    spark = log.sparkSession
-    features = FeatureTable(spark, f"{folder}/features", "row_id", spec)
+    features = FeatureTable(log.sparkSession, f"{folder}/features", "row_id", spec)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            used = feature_inputs(batch.where(F.col("route").isin("attempt", "survey")), spec)
-            tables = {"inputs": used, "quarantine/attempts": _quarantined(batch, spec)}
-            append_batch(tables, folder, batch_id)
-        inputs = partial(keep_keys, read_appended(spark, folder, "inputs"))
-        new = read_appended(spark, folder, "inputs", batch_id)
-        features.refresh(batch_label(batch_id), inputs, new)
+        batch = stage(batch.where(F.col("route").isin("survey", *CLEANED_ROUTES)), "batch")
+        append_batch({"quarantine/attempts": _quarantined(batch, spec)}, folder, batch_id)
+        features.refresh(batch_label(batch_id), feature_inputs(batch, spec))
 
     return StreamJob(route_log(log, blocklist, spec), folder, write_batch, features.table.read)
 

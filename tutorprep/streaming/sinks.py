@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tutorprep import files
+from tutorprep.operators.rows import union_all
 from tutorprep.sources.datasets import write_tables
 from tutorprep.sources.keyed_table import KeyedTable
 from tutorprep.sources.tables import small_table
-from tutorprep.workspace import scratch_space
+from tutorprep.workspace import scratch_space, stage
 
 
 @dataclass(frozen=True)
@@ -30,15 +32,11 @@ class StreamJob:
     folder: str
     write_batch: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
-    output_mode: str = "append"
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
-            .foreachBatch(self._write_and_tidy)
-        )
+        writer = self.stream.writeStream.option("checkpointLocation", self._checkpoint)
+        writer = writer.foreachBatch(self._write_and_tidy)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -68,23 +66,37 @@ def append_batch(tables: Mapping[str, DataFrame], folder: str, batch_id: int) ->
     write_tables({f"{name}/micro_batch={batch_id}": df for name, df in tables.items()}, folder)
 
 
-def read_appended(
-    spark: SparkSession, folder: str, name: str, batch_id: int | None = None
-) -> DataFrame:
-    """The rows that ``append_batch`` has added to a table, in all batches or in one."""
-    batch = "" if batch_id is None else f"/micro_batch={batch_id}"
-    return spark.read.parquet(f"{folder}/{name}{batch}").drop("micro_batch")
+def read_appended(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows that ``append_batch`` has added to a table, with the columns of all batches."""
+    return spark.read.parquet(f"{folder}/{name}", mergeSchema=True).drop("micro_batch")
 
 
-def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
-    """Keep a streaming aggregate in ``<folder>/table``, writing the groups that a batch changes."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
+def merge_totals(
+    stream: DataFrame,
+    folder: str,
+    contributions: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+) -> StreamJob:
+    """Keep the ``totals`` per key in ``<folder>/table``, writing the groups that a batch changes.
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        if table.has(batch_label(batch_id)):
-            # Spark saves the aggregate's state only as the batch is read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch_label(batch_id), changed)
+    The aggregates are applied to the ``contributions`` of a batch, and again to their own results.
+    Those whose names start with an underscore are stored, but not shown. The first key is never null.
+    """
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
+    aggregates = [total.alias(name) for name, total in totals.items()]
 
-    return StreamJob(aggregate, folder, write_batch, table.read, output_mode="update")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_label(batch_id)):
+            return
+        groups = contributions(batch).groupBy(*keys).agg(*aggregates)
+        if table.labels():
+            groups = stage(groups.withColumn("_is_new", F.lit(True)), "totals")
+            both = union_all([groups, table.matching(keys[0], groups)]).groupBy(*keys)
+            groups = both.agg(*aggregates, F.max("_is_new").alias("_is_new")).where("_is_new")
+        table.upsert(batch_label(batch_id), groups.drop("_is_new"))
+
+    def read() -> DataFrame:
+        return table.read().drop(*(name for name in totals if name.startswith("_")))
+
+    return StreamJob(stream, folder, write_batch, read)
