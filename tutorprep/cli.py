@@ -4,19 +4,51 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tutorprep.catalog import all_queries
+from tutorprep.models.outcome import ENGINEERED_FEATURES, OutcomeModel, engineered_examples
+from tutorprep.models.quality import measure_quality
+from tutorprep.models.scoring import score_exports
 from tutorprep.operators.progress import BY_EXACT_TIME, BY_MINUTE
-from tutorprep.plans.discovery import prepare_without_lists
+from tutorprep.operators.rows import keep_equal
+from tutorprep.plans.cleaning import clean_log
+from tutorprep.plans.demographics import latest_demographics
+from tutorprep.plans.discovery import discover_exports, prepare_without_lists
 from tutorprep.plans.export import ExportOptions, export_datasets, prepare_from_csv
+from tutorprep.plans.importing import import_exports
+from tutorprep.plans.validation import validate_attempts
 from tutorprep.session import build_session
-from tutorprep.spec import DISPLAY_HEADERS
+from tutorprep.spec import TUTOR_LOG, LogSpec
 from tutorprep.workspace import scratch_space
 
+_PATHS = {
+    "--csv": "a raw CSV export, or a folder of them",
+    "--log": "a log that is a Parquet table already",
+    "--out": "the folder for the outputs",
+    "--blocklist": "Parquet or .csv with transaction_id",
+    "--assignments": "Parquet or .csv with student_id and split_name",
+    "--model": "the folder of the saved model",
+}
+
+
+def _spec(args: argparse.Namespace) -> LogSpec:
+    spec = LogSpec.from_json(Path(args.spec).read_text(encoding="utf-8")) if args.spec else TUTOR_LOG
+    return replace(spec, date_formats=tuple(args.date_format or spec.date_formats))
+
+
+def _separator(text: str) -> str | None:
+    return None if text == "auto" else text.replace(r"\t", "\t")
+
+
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log that a stream has written is divided by batch, and may have gained columns."""
+    return spark.read.parquet(path, mergeSchema=True).drop("micro_batch")
+
 
 def _read_list(spark: SparkSession, path: str | None) -> DataFrame | None:
     if path is None:
@@ -28,26 +60,51 @@ def _read_list(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     order = BY_EXACT_TIME if args.exact_time else BY_MINUTE
+    spec = _spec(args)
     options = ExportOptions(
+        spec,
         ages=args.ages,
         timeline=replace(order, sessions_nested=args.own_sessions),
         strict=args.strict,
-        headers=DISPLAY_HEADERS if args.display_headers else {},
+        headers=spec.titles if args.display_headers else {},
     )
     lists = _read_list(spark, args.blocklist), _read_list(spark, args.assignments)
     rest = *lists, args.out, options, args.resume
     if args.log:
-        manifest = export_datasets(spark.read.parquet(args.log), *rest)
+        manifest = export_datasets(_read_log(spark, args.log), *rest)
     else:
-        manifest = prepare_from_csv(spark, args.csv, *rest, args.separator.replace(r"\t", "\t"))
+        manifest = prepare_from_csv(spark, args.csv, *rest, args.separator)
     return manifest.orderBy("dataset")
 
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    features = prepare_without_lists(spark.read.parquet(args.log), args.out)
+    if args.csv:
+        return discover_exports(spark, args.csv, args.out, args.separator).orderBy("column_name")
+    features = prepare_without_lists(_read_log(spark, args.log), args.out, _spec(args))
     return features.groupBy("split_name").count()
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    log = import_exports(spark, args.csv, args.out, _spec(args), args.id_header)
+    return log.groupBy("file_name").agg({"*": "count", "event_minute": "count"}).orderBy("file_name")
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    spec = _spec(args)
+    attempts, survey = clean_log(_read_log(spark, args.log), _read_list(spark, args.blocklist), spec)
+    valid, students = validate_attempts(attempts, spec).valid, latest_demographics(survey, spec)
+    examples = engineered_examples(valid, students, _read_list(spark, args.assignments))
+    model = OutcomeModel.fit(keep_equal(examples, "split_name", "cv"), ENGINEERED_FEATURES)
+    model.save(args.model)
+    return measure_quality(model.score(keep_equal(examples, "split_name", "dev")), ["split_name"])
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rest = _read_list(spark, args.blocklist), args.out, _spec(args), args.separator
+    scored = score_exports(spark, args.model, args.csv, *rest)
+    return scored.groupBy("outcome", "predicted_outcome").count()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = all_queries()[args.name](spark, args.tables)
     if not args.out:
@@ -60,15 +117,33 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tutorprep", description="Prepare tutoring logs for training.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    export = commands.add_parser("export", help="write the cleaned, engineered and split datasets")
-    export.set_defaults(run=_export)
-    source = export.add_mutually_exclusive_group(required=True)
-    source.add_argument("--csv", help="a raw CSV export, or a folder of them")
-    source.add_argument("--log", help="a log that is a Parquet table already")
-    export.add_argument("--out", required=True, help="the folder for the datasets")
-    export.add_argument("--blocklist", help="Parquet or .csv with transaction_id")
-    export.add_argument("--assignments", help="Parquet or .csv with student_id and split_name")
-    export.add_argument("--separator", default=",", help=r"the character between fields, or \t")
+    def job(name: str, run: Callable, purpose: str, sources: str, needs: str, takes: str = ""):
+        """A command that reads one of the ``sources``, ``needs`` some paths and ``takes`` others."""
+        command = commands.add_parser(name, help=purpose)
+        command.set_defaults(run=run)
+        source = command.add_mutually_exclusive_group(required=True)
+        for flag in sources.split():
+            source.add_argument(flag, help=_PATHS[flag])
+        for flag in [*needs.split(), *takes.split()]:
+            command.add_argument(flag, required=flag in needs.split(), help=_PATHS[flag])
+        command.add_argument("--spec", help="a JSON file that describes another study")
+        command.add_argument("--date-format", action="append", help="such as M/d/yyyy; repeatable")
+        return command
+
+    purpose = "write the cleaned, engineered and split datasets"
+    export = job("export", _export, purpose, "--csv --log", "--out", "--blocklist --assignments")
+    purpose = "draft a study description from exports, or prepare a log without hand-kept lists"
+    discover = job("discover", _discover, purpose, "--csv --log", "--out")
+    load = job("import", _import, "load exports of mixed dialects into one log", "--csv", "--out")
+    purpose = "fit an outcome model on the cv set and save it"
+    job("train", _train, purpose, "--log", "--assignments --model", "--blocklist")
+    purpose = "write a saved model's predictions for exports"
+    score = job("score", _score, purpose, "--csv", "--model --out", "--blocklist")
+
+    for command in (export, discover, score):
+        meaning = r"the character between fields, \t, or auto to find it for each file"
+        command.add_argument("--separator", type=_separator, default=",", help=meaning)
+    load.add_argument("--id-header", help="a column of the exports that holds the row numbers")
     export.add_argument("--ages", choices=["all", "last"], default="all", help="the ages to keep")
     flags = {
         "--exact-time": "order attempts by their full time, not their minute",
@@ -80,11 +155,6 @@ def _parser() -> argparse.ArgumentParser:
     for flag, meaning in flags.items():
         export.add_argument(flag, action="store_true", help=meaning)
 
-    discover = commands.add_parser("discover", help="prepare a new log without any hand-kept list")
-    discover.set_defaults(run=_discover)
-    discover.add_argument("--log", required=True, help="the log, as a Parquet table")
-    discover.add_argument("--out", required=True, help="the folder for the datasets and reports")
-
     query = commands.add_parser("query", help="run a query and show the start of its result")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")

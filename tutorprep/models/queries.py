@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tutorprep.models import ability, outcome, quality, selection, tracing
+from tutorprep.models import ability, outcome, quality, scoring, selection, skills, tracing
 from tutorprep.models.outcome import BASELINE_FEATURES, ENGINEERED_FEATURES, EXAMPLE_KEYS
 from tutorprep.operators.rows import branch_rows, keep_equal
+from tutorprep.plans.steps import student_steps
 from tutorprep.sources.datasets import write_table
+from tutorprep.spec import SKILL_MODELS
 from tutorprep.study import Study
 
 
@@ -44,6 +46,19 @@ def engineered_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_held_out(study, _engineered_examples(study), ENGINEERED_FEATURES)
 
 
+def score_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the engineered model, and write its predictions for the attempts in the CSV exports."""
+    study = Study(spark, data_dir)
+    model_dir, out_dir = study.new_folder("model"), study.new_folder("scores")
+    training = keep_equal(_engineered_examples(study), "split_name", "cv")
+    outcome.OutcomeModel.fit(training, ENGINEERED_FEATURES).save(model_dir)
+    exports_dir = study.unpacked_exports()
+    return scoring.score_exports(spark, model_dir, exports_dir, study.blocklist, out_dir).select(
+        *("row_id", "file_name", "transaction_id", "student_id", "prior_total_pc", "step_order"),
+        *("p_correct", "predicted_outcome", "outcome"),
+    )
+
+
 def cross_validate_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate both feature sets by whole students, and write each fold's quality."""
     study = Study(spark, data_dir)
@@ -74,3 +89,10 @@ def ability_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 def knowledge_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how quickly each skill is mastered, and how often students guess or slip."""
     return tracing.trace_knowledge(Study(spark, data_dir).attempts)
+
+
+def compare_skill_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each of the log's skill models to first tries, and test it on unseen students."""
+    study = Study(spark, data_dir)
+    steps = student_steps(study.log, study.blocklist, skill_models=SKILL_MODELS)
+    return skills.compare_skill_models(steps, study.assignments, SKILL_MODELS)
