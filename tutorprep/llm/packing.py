@@ -43,7 +43,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     error. All columns are kept, but those named like the two new ones are replaced. Pieces of equal
     length are placed in the order of their ids, and repeated rows are placed once each.
     """
-    order = ["length", "doc_id", "piece"]
+    order = ["length", "doc_id", "piece", F.monotonically_increasing_id().alias("serial")]
     carried = pieces.drop("sequence_id", "offset")
     rows = stage(carried.select(*order, F.struct("*").alias("row")), "pieces")
     histogram = dict(rows.groupBy("length").count().take(capacity + 1))
@@ -52,12 +52,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # Each length adds at most three fillings, so the capacity bounds this table.
     runs = F.broadcast(small_table(pieces.sparkSession, _runs(histogram, capacity), _RUNS))
-    placed = with_row_id(rows, order, "rank").join(runs, "length")
-    return placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
-        "row.*",
+    keys = rows.drop("row")
+    ranked = with_row_id(keys, keys.columns, "rank").join(runs, "length")
+    places = ranked.where("first_rank <= rank AND rank < end_rank").selectExpr(
+        "serial",
         "first_sequence + (rank - first_rank) DIV each AS sequence_id",
         "first_at + (rank - first_rank) % each * length AS offset",
     )
+    return rows.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one holds."""
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " ")
+    kept_words = F.coalesce(F.trim(spaced), F.lit(""))
     return remove_repeats(_documents(spark, data_dir), min_words=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
@@ -99,12 +100,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), width=3, threshold=0.9).drop("digest")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its ``ids`` and their checksum."""
     pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, packed into training sequences of 4096 tokens."""
-    return packing_plan(_documents(spark, data_dir))
+    """Where each piece of each document goes, in training sequences of 4096 tokens."""
+    return pack_pieces(training_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
