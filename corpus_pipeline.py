@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tutorprep.llm.decontamination import drop_contaminated
 from tutorprep.llm.language import keep_identified, train_language_model
 from tutorprep.llm.near_duplicates import drop_near_duplicates
+from tutorprep.llm.packing import pack_pieces
 from tutorprep.llm.pii import mask_personal_data, train_span_classifiers
-from tutorprep.llm.queries import packing_plan
+from tutorprep.llm.queries import SEQUENCE_TOKENS, training_pieces
 from tutorprep.llm.staging import only_result, settle
 from tutorprep.sources.tables import Tables
 
@@ -43,8 +44,8 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Give the token ids of every piece of every document, with its place in a sequence."""
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
