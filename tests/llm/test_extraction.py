@@ -28,6 +28,9 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>{BODY}</div><div><div><a href=/u>Kim</a><p>{OTHER}</div></div>"
     "<div>All rights reserved</div>",
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>All rights reserved</table>",
+    f"<main><div>{MENU}</div><div>{BODY}</div><div><h3>More</h3><p>{OTHER}</div></main>",
+    f"<div>{BODY}</div><div><article><h2>Next</h2><p>{OTHER}</article></div>",
+    f"<div>{MENU}</div><div><h1>A title</h1></div><div>{ONE}<br> <br>Short.<br><br>{TWO}</div>",
     f"<form><nav>{MENU}</nav><div>{BODY}</div></form>",
     f"<article><header><h1>A title</h1></header><p><b>{ONE}<br><p>Short.<form><p>{OTHER}</form>"
     f"<p hidden>{OTHER}<p>{TWO}<script>a='</p><p>x'</script><!-- <p>y --></article>",
@@ -76,6 +79,8 @@ def test_odd_pages(spark, tree):
 
 
 def test_the_tree_follows_the_labels_it_is_given(spark):
-    pages = small_table(spark, [(LAYOUTS[2], "Home\nAbout us")] * 20, "html string, main_text string")
+    pages = small_table(
+        spark, [(LAYOUTS[2], "Home\nAbout us")] * 20, "html string, main_text string"
+    )
     assert extracted(spark, LAYOUTS[3:4], train_tree(label_blocks(pages))) == ["Home\nAbout us"]
     assert train_tree(label_blocks(pages.limit(0))) is False

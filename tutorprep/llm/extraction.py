@@ -77,7 +77,7 @@ def standard_blocks(spark: SparkSession) -> DataFrame:
 
 
 def label_blocks(pages: DataFrame) -> DataFrame:
-    """The labelled blocks of pages whose ``html`` comes with its ``main_text``, a line per block."""
+    """The labelled blocks of pages that have ``html`` and its ``main_text``, a line per block."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,8 +94,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """Add ``text``, or replace it: the blocks of ``html`` that the tree accepts, one per line.
 
     Character references are decoded, and white space within a block becomes one space. Every row is
-    judged alone. The text is empty if the html is null or has no main text. Broken markup is read as
-    far as it makes sense; a script or comment that is never closed takes the rest of the page.
+    judged alone. The text is empty if the html is null or has no main text. Broken markup is read
+    as far as it makes sense; a script or comment that is never closed takes the rest of the page.
     """
 
     def main_text(html: str | None) -> str:

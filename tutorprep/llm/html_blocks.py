@@ -8,7 +8,7 @@ advert, so a few flags say what the markup around a block claims to be.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -20,7 +20,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_heading",
+    "heading_rank",
     "is_prose",
     "in_furniture",
     "in_article",
@@ -44,7 +44,8 @@ _FURNITURE_NAMES = set(
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
     replies reply share side sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-_ARTICLE_NAMES = set("article content entry main post story".split())
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_MAIN_NAMES = {"content", "main"}
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![A-Za-z]))[^>]*+>?"
@@ -69,19 +70,28 @@ class _Element:
     block_tag: str = ""
     furniture: _Element | None = None
     outer_furniture: _Element | None = None
+    article_element: _Element | None = None
     container: _Element | None = None
     outer_container: _Element | None = None
     first_block: int = 0
     end_block: int = 1 << 62
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class _Block:
     text: str
     words: int
     link_density: float
     element: _Element
 
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+    @property
+    def is_headline(self) -> bool:
+        return self.element.block_tag == "h1"
+
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each stretch of text and the tag after it: whether that closes, its name, its attributes."""
@@ -103,10 +113,10 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(naming)))
     hides = tag == "svg" or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    is_main = tag == "main" or tag in _CONTAINERS and bool(names & _ARTICLE_NAMES)
+    claims = {tag, *names} if tag in _CONTAINERS else set()
     element = _Element(
         tag,
-        article=max(parent.article, 2 * (tag == "article"), is_main),
+        article=max(parent.article, 2 * bool(claims & _ARTICLE_NAMES), bool(claims & _MAIN_NAMES)),
         is_link=parent.is_link or tag == "a" and "href" in values,
         is_hidden=parent.is_hidden or bool(hides),
         is_header=tag == "header" or "header" in names,
@@ -116,11 +126,12 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
         container=parent.container,
         outer_container=parent.container,
     )
+    element.article_element = parent.article_element or (element if tag == "article" else None)
     if tag in _CONTAINERS or tag == "td":
         element.container = element
     if tag in _FURNITURE or names & _FURNITURE_NAMES:
         element.furniture = element
-        element.is_hidden |= tag not in _BLOCKS and parent.block_tag in _PROSE
+        element.is_hidden |= tag not in _BLOCKS and parent.block_tag in _PROSE - {"pre"}
     elif tag == "main":
         element.furniture = None
     elif tag in _HEADINGS and (header := parent.furniture) and header.is_header and header.article:
@@ -137,11 +148,13 @@ class _Flattener:
         self.blocks: list[_Block] = []
         self._open, self._n_open = [root], Counter()
         self._pieces: list[tuple[str, _Element]] = []
+        self._after_break = False
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].is_hidden:
             decoded = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append((decoded, self._open[-1]))
+            self._after_break &= decoded.isspace()
 
     def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
@@ -173,7 +186,10 @@ class _Flattener:
         if tag in _BLOCKS:
             self.end_block()
         if tag == "br":
+            if self._after_break:
+                self.end_block()
             self.add_text(" ")
+            self._after_break = True
         elif tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             element = _child(self._open[-1], tag, attributes)
             element.first_block = len(self.blocks)
@@ -186,18 +202,44 @@ def _in_furniture(blocks: list[_Block]) -> list[bool]:
     words, has_headline = Counter(), set()
     for block in blocks:
         words[block.element.furniture] += block.words
-        if block.element.block_tag == "h1":
+        if block.is_headline:
             has_headline.add(block.element.furniture)
     wrappers = {None} | {own for own in has_headline if words[own] > 2 * words[None]}
     return [block.element.furniture not in wrappers for block in blocks]
 
 
+def _marked_article(blocks: list[_Block]) -> list[_Block]:
+    """The blocks that the markup calls an article, but for teasers that are marked the same way."""
+    articles = defaultdict(list)
+    for block in blocks:
+        if block.element.article == 2:
+            articles[block.element.article_element].append(block)
+    least = sum(block.unlinked_words for block in blocks) / 4
+
+    def is_real(own: list[_Block]) -> bool:
+        has_headline = any(block.is_headline for block in own)
+        return has_headline or sum(block.unlinked_words for block in own) >= least
+
+    return [block for own in filter(is_real, articles.values()) for block in own]
+
+
+def _densest(blocks: list[_Block]) -> _Element:
+    """The container with the most unlinked words, those of its subcontainers counting half."""
+    held = Counter()
+    for block in blocks:
+        container = block.element.container
+        held[container] += block.unlinked_words
+        if container.outer_container:
+            held[container.outer_container] += block.unlinked_words / 2
+    return max(held, key=held.get, default=_Element())
+
+
 def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     """The text of each block in page order, with its values of ``FEATURES``.
 
-    ``in_article`` is 1 in the region that the page marks as its article, -1 outside it, and 0 if
-    there is none. ``in_densest`` says so of the container that holds the most unlinked words, with
-    those of its direct subcontainers counting half.
+    ``in_article`` is 1 in what the page marks as its article, -1 outside it, and 0 if it marks
+    none. ``in_densest`` says the same of the container with the most words, unless that is the
+    whole page. ``heading_rank`` is 2 for a headline and 1 for another heading.
     """
     page = _Flattener()
     for text, closes, tag, attributes in _tokens((html or "").removeprefix("\ufeff")):
@@ -210,26 +252,22 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
 
     in_furniture = _in_furniture(page.blocks)
     free = [block for block, is_furniture in zip(page.blocks, in_furniture) if not is_furniture]
-    marked = max((block.element.article for block in free), default=0)
-    held = Counter()
-    for block in free:
-        if block.element.article == marked:
-            container, unlinked = block.element.container, block.words * (1 - block.link_density)
-            held[container] += unlinked
-            if container.outer_container:
-                held[container.outer_container] += unlinked / 2
-    densest = max(held, key=held.get, default=_Element())
-    stands_out = marked or densest.first_block > 0 or densest.end_block < len(page.blocks)
+    article = _marked_article(free)
+    densest = _densest(article or [block for block in free if block.element.article == 1] or free)
+    stands_out = bool(article) or densest.first_block > 0 or densest.end_block < len(page.blocks)
+    in_article = set(article)
 
     measures = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
     described = []
     for at, block in enumerate(page.blocks):
         flags = (
-            block.element.block_tag in _HEADINGS,
+            (block.element.block_tag in _HEADINGS) + block.is_headline,
             block.element.block_tag in _PROSE,
             in_furniture[at],
-            marked and (1 if block.element.article >= marked else -1),
+            bool(article) and (1 if block in in_article else -1),
             stands_out and (1 if densest.first_block <= at < densest.end_block else -1),
         )
-        described.append((block.text, (*measures[at + 1], *measures[at], *measures[at + 2], *flags)))
+        described.append(
+            (block.text, (*measures[at + 1], *measures[at], *measures[at + 2], *flags))
+        )
     return described

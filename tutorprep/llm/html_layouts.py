@@ -1,8 +1,8 @@
 """A small labelled table of blocks, for users who have no labelled pages of their own.
 
 The pages are made up by rule: the usual parts of a page in random sizes, written with semantic
-elements, with named ``div`` elements, with bare ones, or with none at all. Only the article uses the
-word "story", which gives each block its label.
+elements, with named ``div`` elements, with bare ones, or with none at all. Only the article uses
+the word "story", which gives each block its label.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ class _Layout:
             f"<ul>{self._some(lambda: f'<li>{story(1, 20)}', 2, 4)}</ul>": 1,
             f"<div class=ad>{self._words(2, 30)}</div>": 1,
             f"<aside><h3>{self._words(1, 4)}</h3><p>{self._words(5, 80)}</p></aside>": 0.5,
-            self._links(8): 0.5,
+            self._links(8): 1,
         }
         return self._random.choices(list(shares), list(shares.values()))[0]
 
@@ -68,19 +68,24 @@ class _Layout:
 
     def page(self) -> str:
         headline = self._maybe(f"<h1>{self._words(1, 14, 'story')}</h1>", 0.9)
+        above = self._maybe(self._part("div", "title", headline), 0.3) if headline else ""
         lead = f"<p>{self._words(1 if self._is_marked else 40, 150, 'story')}</p>"
+        article = ("" if above else headline) + lead + self._some(self._passage, 0, 12)
+        site = self._maybe(f"<h1>{self._words(1, 4)}</h1>", 0.3) or self._words(1, 8)
         teaser = f"<h3>{self._words(1, 3)}</h3>{self._maybe(f'<p>{self._words(5, 40)}</p>')}"
         comments = f"<h3>{self._words(1, 3)}</h3>{self._some(self._comment, 1, 4)}"
         # Without any markup around them, comments are like the article in every measure.
-        comments = self._maybe(self._part("div", "comments", comments), 0.6 * (self._style != "flat"))
+        chance = 0 if self._style == "flat" else 0.6
+        comments = self._maybe(self._part("div", "comments", comments), chance)
         within = self._maybe(comments, 0.3) if self._is_marked else ""
         parts = [
             self._maybe(self._part("div", "cookie", f"<p>{self._words(8, 30)} {self._link(2)}")),
-            self._maybe(self._part("header", "header", self._words(1, 8))),
+            self._maybe(self._part("header", "header", site)),
             self._maybe(self._part("nav", "menu", self._links(2)), 0.9),
             self._maybe(self._part("div", "ad", self._words(3, 20))),
             self._maybe(f"<div>{self._words(1, 25)}</div>", 0.3),
-            self._part("article", "post", headline + lead + self._some(self._passage, 0, 12) + within),
+            above,
+            self._part("article", "post", article + within),
             "" if within else comments,
             self._maybe(self._part("aside", "sidebar", teaser + self._links(8))),
             self._maybe(f"<div>{teaser}</div>", 0.3),
