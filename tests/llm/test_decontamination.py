@@ -48,7 +48,7 @@ def test_recall_with_the_most_edits_allowed_and_exact_distances(spark):
 
 def test_case_and_signs_hide_nothing_and_odd_rows_stay(spark):
     item = "Quelle est la capitale de l'Équateur, et où se trouve-t-elle ?"
-    items = [(1, item), (2, None), (3, ""), (4, "woord"), (None, prose(1, 3000))]
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "woord"), (None, prose(1, 3000))]
     disguised = "x | QUELLE!! EST!! LA!! CAPITALE\nde l’équateur « et où se trouve t elle » y"
     leaks = [(1, disguised), (None, item), (3, f"x {edited(prose(1, 3000), 200, 0)}")]
     docs = documents(spark, [*odd_rows(), *leaks])

@@ -27,7 +27,9 @@ def sentences(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(documents(spark, [*sentences(1, 300), *odd_rows(), (1, None, "xx")]))
+    return train_language_model(
+        documents(spark, [*sentences(1, 300), *odd_rows(), (1, None, "xx")])
+    )
 
 
 def test_held_out_accuracy(spark, model):
@@ -68,6 +70,7 @@ def test_nothing_to_learn_from(spark):
     empty = train_language_model(documents(spark, []))
     assert identify_language(documents(spark, []), empty).count() == 0
     assert identify_language(documents(spark, [(1, "word")]), empty).first().lang_pred == "und"
+    assert keep_identified(documents(spark, [(1, "word"), (2, "12")]), empty).count() == 1
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):

@@ -86,9 +86,13 @@ def test_expectation_maximisation_recovers_reliabilities():
     random, reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.65, 0.9])
     truth = np.where(random.random((30_000, 1)) < 0.4, 1, -1)
     votes = np.where(random.random((30_000, 4)) < reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (random.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        votes * (random.random(votes.shape) < 0.7), axis=0, return_counts=True
+    )
     model = fit_label_model(patterns, counts, np.zeros(len(counts), bool))
-    np.testing.assert_allclose([model.share, *model.reliabilities], [0.4, *reliabilities], atol=0.02)
+    np.testing.assert_allclose(
+        [model.share, *model.reliabilities], [0.4, *reliabilities], atol=0.02
+    )
 
 
 def test_an_empty_table_gives_a_usable_native_classifier(spark):

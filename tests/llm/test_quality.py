@@ -25,7 +25,9 @@ def test_measures_equal_brute_force(parts):
     text = "".join(parts) * 2
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    repeated = {at + k for at, own in enumerate(windows) if windows.count(own) > 1 for k in range(5)}
+    repeated = {
+        at + k for at, own in enumerate(windows) if windows.count(own) > 1 for k in range(5)
+    }
     measured = Text(text.encode())
     assert (measured.n_words, measured.word_chars) == (len(words), len("".join(words)))
     assert measured.n_symbols == text.count("#")
@@ -50,7 +52,9 @@ def test_rules_are_ordered_by_rejections_per_second_among_the_texts_left():
 
 def test_the_trial_puts_a_cheap_selective_rule_before_a_costly_one(spark):
     rules = [quality.repeats_phrases, quality.shouts]
-    docs = documents(spark, [(n, prose(n, 500).upper() if n % 2 else prose(n, 500)) for n in range(60)])
+    docs = documents(
+        spark, [(n, prose(n, 500).upper() if n % 2 else prose(n, 500)) for n in range(60)]
+    )
     trials = try_rules(docs, rules)
     assert sorted(trial.n_texts for trial in trials) == [30, 30]
     assert order_rules(rules, trials) == rules[::-1]
@@ -59,7 +63,9 @@ def test_the_trial_puts_a_cheap_selective_rule_before_a_costly_one(spark):
 def test_the_sample_changes_no_verdict(spark):
     rows = [*enumerate(JUNK.values()), *odd_rows()]
     texts = [(doc_id, Text(text and text.encode())) for doc_id, text in rows]
-    expected = Counter((i, text.n_words, not any(rule(text) for rule in RULES)) for i, text in texts)
+    expected = Counter(
+        (i, text.n_words, not any(rule(text) for rule in RULES)) for i, text in texts
+    )
     for sample_rows in (0, 100):
         judged = judge_quality(documents(spark, rows), report=["n_words"], sample_rows=sample_rows)
         assert Counter(rows_of(judged, "doc_id", "n_words", "kept")) == expected

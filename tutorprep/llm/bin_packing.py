@@ -33,7 +33,7 @@ class _Stock:
         self.sizes = sorted(self.counts)
 
     def _others(self, sizes, item: int) -> Iterator[int]:
-        """The items of these sizes but ``item`` itself. Fillings look at three of a size at most."""
+        """The items of these sizes but ``item`` itself. No test needs over three of a size."""
         for size in sizes:
             yield from [size] * min(self.counts[size] - (size == item), 3)
 

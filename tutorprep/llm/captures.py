@@ -19,18 +19,19 @@ COMPANION_TYPES = ("request", "metadata")
 
 def _memberships(records: DataFrame) -> DataFrame:
     """Each ``record_id`` with the ``capture_id`` of the main records that it belongs to."""
-    is_main = F.col("record_type").isin(*MAIN_TYPES)
-    main = records.where(is_main)
-    itself_and_named = F.array_append(F.coalesce("concurrent_to", F.array()), F.col("record_id"))
-    named = main.select(F.col("record_id").alias("capture_id"), F.explode(itself_and_named).alias("to"))
-    links = records.where(~is_main).select("record_id", F.explode("concurrent_to").alias("to"))
+    record_id, is_main = F.col("record_id"), F.col("record_type").isin(*MAIN_TYPES)
+    heads = records.select(record_id, "record_type", "concurrent_to").distinct()
+    itself_and_named = F.array_append(F.coalesce("concurrent_to", F.array()), record_id)
+    named = heads.where(is_main).select(record_id, F.explode(itself_and_named))
+    named = named.toDF("capture_id", "to")
+    links = heads.where(~is_main).select(record_id, F.explode("concurrent_to").alias("to"))
 
     def naming(members: DataFrame) -> DataFrame:
         joined = lookup(links, members, ["to"], "inner")
         return joined.select("capture_id", F.col("record_id").alias("to"))
 
     near = naming(named)
-    return named.union(near).union(naming(near)).toDF("capture_id", "record_id")
+    return named.union(near).union(naming(near)).distinct().toDF("capture_id", "record_id")
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -38,11 +39,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     The row has its ``capture_id``, that record as ``response``, and arrays of the ``requests`` and
     ``metadata`` that belong to it: those that it names, those that name it or them, and those that
-    name one of the latter. Each record is a struct of all input columns, so drop ``payload`` first if
-    it is not needed.
+    name one of the latter. Each record is a struct of all input columns, so drop ``payload`` first
+    if it is not needed.
 
-    A request or metadata record that belongs to nothing is a capture without a ``response``. Records
-    that share an id count once. Those of other types, or without an id, are left out.
+    A request or metadata record that belongs to nothing is a capture without a ``response``.
+    Records that share an id count once. Those of other types, or without an id, are left out.
     """
     wanted = F.col("record_type").isin(*MAIN_TYPES, *COMPANION_TYPES)
     records = settle(records.where(wanted & F.col("record_id").isNotNull()), "records")
@@ -52,18 +53,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     captures = members.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
     captures = captures.agg(F.collect_list("record").alias("records"))
 
-    def of_type(record_type: str) -> Column:
-        own = F.filter("records", lambda record: record["record_type"] == record_type)
-        ids = F.array_sort(F.array_distinct(own["record_id"]))
-        return F.transform(ids, with_id)
+    def by_id(one: Column, other: Column) -> Column:
+        ours, theirs = one["record_id"], other["record_id"]
+        return (ours > theirs).cast("int") - (ours < theirs).cast("int")
 
-    def with_id(wanted_id: Column) -> Column:
-        return F.get(F.filter("records", lambda record: record["record_id"] == wanted_id), 0)
+    def of_type(*types: str) -> Column:
+        return F.array_sort(F.filter("records", lambda own: own["record_type"].isin(*types)), by_id)
 
-    main = with_id(F.col("capture_id"))
     return captures.select(
         "capture_id",
-        F.when(main["record_type"].isin(*MAIN_TYPES), main).alias("response"),
+        F.get(of_type(*MAIN_TYPES), 0).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
     )
@@ -89,8 +88,11 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     pages = settle(pages, "pages")
     is_revisit = F.col("record_type") == "revisit"
     stored = pages.where(~is_revisit)
-    originals = stored.select("capture_id", "page_id", "payload").toDF("refers_to", "first", "payload")
+    originals = stored.select("capture_id", "page_id", "payload").toDF(
+        "refers_to", "first", "payload"
+    )
     revisits = lookup(pages.where(is_revisit).drop("payload"), originals, ["refers_to"])
+    refers_to = F.col("first").alias("refers_to")
     return revisits.unionByName(stored, allowMissingColumns=True).select(
-        "page_id", "payload.*", "record_type", F.col("first").alias("refers_to"), "url", "n_requests"
+        "page_id", "payload.*", "record_type", refers_to, "url", "n_requests"
     )

@@ -1,14 +1,14 @@
 """Search for passages within a small edit distance of known items, by CGK embedding and LSH.
 
 After Chakraborty, Goldenberg and Koucky, "Streaming Algorithms for Embedding and Computing Edit
-Distance in the Low Distance Regime" (2016). A walk copies the symbol under its pointer, and moves on
-if a coin says so that depends only on the step and the symbol. Two walks that an edit has put out of
-step soon fall in again, so edit distance becomes Hamming distance, and a few sampled steps make a
-locality-sensitive key. The symbols here are words.
+Distance in the Low Distance Regime" (2016). A walk copies the symbol under its pointer, and moves
+on if a coin says so that depends only on the step and the symbol. Two walks that an edit has put
+out of step soon fall in again, so edit distance becomes Hamming distance, and a few sampled steps
+make a locality-sensitive key. The symbols here are words.
 
 A walk from a word of a text is the embedding of every window that starts there, up to the step at
-which it leaves that window. An item is filed only under samples that end before it does, so one walk
-serves for the windows of all items' sizes.
+which it leaves that window. An item is filed only under samples that end before it does, so one
+walk serves for the windows of all items' sizes.
 """
 
 from __future__ import annotations

@@ -55,20 +55,22 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and each item (``item_id``, ``text``) that it holds.
 
-    A document holds an item if some passage of it differs by at most ``edit_rate`` inserted, deleted
-    or replaced words per word of the item. Every row is verified, and has ``doc_id``, ``item_id``,
-    ``item_words``, the ``edit_distance`` and ``end_word``, the words up to the passage's end. The
-    search is repeated until it finds a share ``recall`` of passages that have the most edits allowed,
-    at random places; closer passages are found more surely.
+    A document holds an item if some passage of it differs by at most ``edit_rate`` inserted,
+    deleted or replaced words per word of the item. Every row is verified, and has ``doc_id``,
+    ``item_id``, ``item_words``, the ``edit_distance`` and ``end_word``, the words up to the
+    passage's end. The search is repeated until it finds a share ``recall`` of passages that have
+    the most edits allowed, at random places; closer passages are found more surely.
 
     Items of under five words match nothing, since any text may hold them by chance, and neither do
-    null texts. Repeated rows of either table give repeated matches. Null ids are passed on, and
-    other columns are ignored. About ``block_bytes`` of items are indexed at a time.
+    null texts. A repeated document gives its matches again, and a repeated item counts once. Null
+    ids are passed on, and other columns are ignored. About ``block_bytes`` of items are indexed at
+    a time.
     """
     if not 0 <= edit_rate < 1:
         raise ValueError("edit_rate must lie in [0, 1)")
     text = F.make_valid_utf8("text").alias("text")
-    docs, items = docs.select("doc_id", text), items.select("item_id", text).dropna(subset="text")
+    docs = docs.select("doc_id", text)
+    items = stage(items.select("item_id", text).dropna(subset="text").distinct(), "items")
     ids = [f"{name} {kind}" for name, kind in (docs.dtypes[0], items.dtypes[0])]
     schema = ", ".join([*ids, *(f"{name} long" for name in _MEASURES)])
     total_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1

@@ -41,7 +41,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, is_known: np.ndarray) -> LabelModel:
-    """Expectation-maximisation over votes of 1, 0 and -1. Cases that ``is_known`` marks are true."""
+    """Expectation-maximisation over votes of 1, 0 and -1. ``is_known`` marks the surely true."""
     model = LabelModel(0.5, np.full(votes.shape[1], _PRIOR_RELIABILITY))
     for _ in range(_MAX_PASSES):
         true = counts * np.where(is_known, 1, model.posterior(votes))
@@ -59,7 +59,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, is_known: np.ndarray)
 def fit_logistic(
     features: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Weighted logistic regression by Newton's method, with a unit penalty for leaving ``start``."""
+    """Logistic regression by Newton's method, with a unit penalty for leaving ``start``."""
 
     def loss(weights: np.ndarray) -> float:
         log_odds = features @ weights

@@ -1,8 +1,8 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of all labelled texts. The model is one log probability per language and
-hash slot, so its size does not depend on the corpus; it is broadcast, and multiplied with the sparse
-counts of a batch of texts.
+hash slot, so its size does not depend on the corpus; it is broadcast, and multiplied with the
+sparse counts of a batch of texts.
 """
 
 from __future__ import annotations
@@ -97,11 +97,15 @@ class LanguageModel:
             for owners, slots, counts in _gram_counts(texts, slot_bits):
                 starts, weights = runs(owners)[0], counts.astype(np.float64)
                 for language, row in enumerate(matrix.value):
-                    scores[owners[starts], language] += np.add.reduceat(row[slots] * weights, starts)
+                    scores[owners[starts], language] += np.add.reduceat(
+                        row[slots] * weights, starts
+                    )
             posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
             has_letter = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             best = names[np.where(has_letter, scores.argmax(axis=1), -1)]
-            return pa.StructArray.from_arrays([best, posterior * has_letter], ["lang_pred", "score"])
+            return pa.StructArray.from_arrays(
+                [best, posterior * has_letter], ["lang_pred", "score"]
+            )
 
         return text_function(predict, "lang_pred string, score double")(F.make_valid_utf8(text))
 
@@ -124,7 +128,8 @@ def train_language_model(
         return LanguageModel([], np.empty(0), counts)
 
     count = partial(_count_partition, languages, slot_bits)
-    cells = labelled.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    per_task = labelled.mapInArrow(count, "cell long, count long")
+    cells = per_task.groupBy("cell").sum("count").toArrow()
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     # Slots that no language has seen say nothing, rather than speaking for the smallest language.
     seen = counts.any(axis=0)
@@ -145,6 +150,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows whose language is determined, with at least ``min_score``."""
+    """The unchanged rows whose language is determined, with at least ``min_score``.
+
+    A model that learned nothing has no ground to doubt a text, and rejects only those without a
+    letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     prediction = model.prediction(docs.sparkSession, F.col("text"))
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    return docs.where(
+        (prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score)
+    )

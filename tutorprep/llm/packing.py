@@ -1,8 +1,8 @@
 """Pack pieces of documents into as few training sequences as possible, without cutting them.
 
 Spark counts the pieces of each length and ranks them. The packing is worked out on those counts, of
-which there are at most ``capacity``, and joined back as ranges of ranks. The whole corpus is thus one
-instance, and no room is lost at the borders of partitions.
+which there are at most ``capacity``, and joined back as ranges of ranks. The whole corpus is thus
+one instance, and no room is lost at the borders of partitions.
 """
 
 from __future__ import annotations

@@ -2,9 +2,9 @@
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each (``pii_labelers``).
 One pass counts the distinct cases in the whole corpus. From these counts, expectation-maximisation
-estimates how reliable each labeler is (``label_model``), and its verdicts train a logistic classifier
-that also sees the span's shape and the word before it. A second pass applies that classifier within
-each row, so no text is ever shuffled.
+estimates how reliable each labeler is (``label_model``), and its verdicts train a logistic
+classifier that also sees the span's shape and the word before it. A second pass applies that
+classifier within each row, so no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def _fit(form: Form, cases: Sequence[Row]) -> SpanClassifier:
 
 
 def train_span_classifiers(docs: DataFrame) -> list[SpanClassifier]:
-    """One classifier for each of ``FORMS``, learned from every span that got a vote in any ``text``.
+    """One classifier for each of ``FORMS``, learned from every span in ``text`` with a vote.
 
     A form that the corpus lacks, as all do in an empty table, trusts each labeler alike.
     """
@@ -142,10 +142,10 @@ def find_personal_data(
     """Add ``spans``, or replace it: the personal data in each whole ``text``, by start and form.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points and in bytes, and a
-    ``probability``. Well-formed e-mail and IP addresses, card numbers and international phone numbers
-    are ``certain`` and always listed. Any other span needs a vote in its favour and a probability of
-    ``threshold``, and must not lie within an earlier one. Every row is judged alone, and a null or
-    empty text has no spans.
+    ``probability``. Well-formed e-mail and IP addresses, card numbers and international phone
+    numbers are ``certain`` and always listed. Any other span needs a vote in its favour and a
+    probability of ``threshold``, and must not lie within an earlier one. Every row is judged alone,
+    and a null or empty text has no spans.
     """
     return docs.withColumn("spans", _accepted_spans(classifiers, threshold))
 

@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Gazetteers: frequent names in English, French, German and Spanish, and words that are none.
-GIVEN_NAMES = """Alice Ana Andreas Anna Antonio Barbara Bob Carlos Carmen Charles Claire Daniel David
-    Elizabeth Emily Emma Hans James Jane Javier Jean Jennifer John Jose Joseph Juan Julia Karen Klaus
-    Laura Linda Lisa Lucia Luis Maria Marie Mary Michael Michel Monika Nathalie Patricia Paul Peter
-    Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas William Wolfgang"""
+GIVEN_NAMES = """Alice Ana Andreas Anna Antonio Barbara Bob Carlos Carmen Charles Claire Daniel
+    David Elizabeth Emily Emma Hans James Jane Javier Jean Jennifer John Jose Joseph Juan Julia
+    Karen Klaus Laura Linda Lisa Lucia Luis Maria Marie Mary Michael Michel Monika Nathalie Patricia
+    Paul Peter Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas William Wolfgang"""
 FAMILY_NAMES = """Anderson Becker Bernard Brown Davis Doe Dubois Dupont Durand Fernandez Fischer
     Garcia Gonzalez Johnson Jones Lopez Martin Martinez Meyer Miller Moore Moreau Müller Perez
     Rodriguez Sanchez Schmidt Schneider Smith Taylor Wagner Weber Williams Wilson"""

@@ -1,8 +1,8 @@
 """Quality rules, run as a cascade that stops at the first rule a text breaks.
 
-A trial on a sample measures what each rule costs and which texts it rejects. The cascade then takes,
-again and again, the rule that rejects most of the remaining texts per second. The order changes how
-fast texts are judged and which rule is named, never which texts are kept.
+A trial on a sample measures what each rule costs and which texts it rejects. The cascade then
+takes, again and again, the rule that rejects most of the remaining texts per second. The order
+changes how fast texts are judged and which rule is named, never which texts are kept.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def _widths(n_dimensions: int) -> Column:
 
 
 def _split_level(units: DataFrame, scales: Sequence[float]) -> DataFrame:
-    """Move every unit from its node, the ``span`` shards from ``shard`` on, to one of its halves."""
+    """Move every unit from its node, the ``span`` shards from ``shard`` on, to a half of it."""
     half = F.floor(F.col("span") / 2).cast("int")
     widths = F.zip_with(_widths(len(scales)), F.lit(list(scales)), lambda own, root: own / root)
     nodes = units.groupBy("shard").agg(widths.alias("widths"))
@@ -120,9 +120,9 @@ def assign_shards(
     ``dimensions`` are numeric expressions over ``docs``, by default ``text_dimensions()``. A node's
     width along one is measured against that of the whole table. Null, NaN and infinity count as 0.
 
-    Gives one row per input row: ``doc_id``, ``size`` (the text's UTF-8 bytes plus 1; null is empty),
-    ``text_crc32``, the ``point`` of its dimensions, ``shard``, and ``slot``, which is gapless from 0
-    in the order of ``doc_id``. Other columns are ignored.
+    Gives one row per input row: ``doc_id``, ``size`` (the text's UTF-8 bytes plus 1; null is
+    empty), ``text_crc32``, the ``point`` of its dimensions, ``shard``, and ``slot``, which is
+    gapless from 0 in the order of ``doc_id``. Other columns are ignored.
 
     Equal texts with equal metadata share a shard, unless they outweigh both the largest document
     and a hundredth of a shard; then they are divided by ``doc_id``. Other ties are broken by a hash

@@ -24,14 +24,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     powers = F.expr(f"array({', '.join(str(1 << bit) for bit in range(31))})")
-    return bind(values, lambda own: F.aggregate(F.filter(powers, lambda p: p < F.size(own)), own, widen))
+    return bind(
+        values, lambda own: F.aggregate(F.filter(powers, lambda p: p < F.size(own)), own, widen)
+    )
 
 
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match an empty string.
 
-    Each has its ``value``, its ``end`` in code points and ``end_byte`` in bytes, the ``before`` text
-    since the previous match, cut to ``CONTEXT_CHARS``, and the two characters ``after`` it.
+    Each has its ``value``, its ``end`` in code points and ``end_byte`` in bytes, the ``before``
+    text since the previous match, cut to ``CONTEXT_CHARS``, and the two characters ``after`` it.
     """
 
     def located(values: Column, gaps: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Staging for jobs whose shuffles are as large as the corpus, so that the disks hold one at a time."""
+"""Staging for jobs whose shuffles are as large as the corpus, so that few are kept at once."""
 
 from __future__ import annotations
 
