@@ -21,7 +21,7 @@ from tutorprep.sources.tables import Tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those whose likeliest language is less likely than not."""
+    """Drop documents without a letter, and those whose best language has a score under a half."""
     return keep_identified(docs, train_language_model(docs))
 
 
