@@ -23,7 +23,7 @@ from tutorprep.plans.export import ExportOptions, export_datasets, prepare_from_
 from tutorprep.plans.importing import import_exports
 from tutorprep.plans.validation import validate_attempts
 from tutorprep.session import build_session
-from tutorprep.spec import TUTOR_LOG, LogSpec
+from tutorprep.spec import LogSpec
 from tutorprep.workspace import scratch_space
 
 _PATHS = {
@@ -37,7 +37,7 @@ _PATHS = {
 
 
 def _spec(args: argparse.Namespace) -> LogSpec:
-    spec = LogSpec.from_json(Path(args.spec).read_text(encoding="utf-8")) if args.spec else TUTOR_LOG
+    spec = LogSpec.from_json(Path(args.spec).read_text(encoding="utf-8") if args.spec else "{}")
     return replace(spec, date_formats=tuple(args.date_format or spec.date_formats))
 
 
@@ -86,12 +86,15 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     log = import_exports(spark, args.csv, args.out, _spec(args), args.id_header)
-    return log.groupBy("file_name").agg({"*": "count", "event_minute": "count"}).orderBy("file_name")
+    counts = log.groupBy("file_name").agg({"*": "count", "event_minute": "count"})
+    return counts.orderBy("file_name")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     spec = _spec(args)
-    attempts, survey = clean_log(_read_log(spark, args.log), _read_list(spark, args.blocklist), spec)
+    attempts, survey = clean_log(
+        _read_log(spark, args.log), _read_list(spark, args.blocklist), spec
+    )
     valid, students = validate_attempts(attempts, spec).valid, latest_demographics(survey, spec)
     examples = engineered_examples(valid, students, _read_list(spark, args.assignments))
     model = OutcomeModel.fit(keep_equal(examples, "split_name", "cv"), ENGINEERED_FEATURES)
@@ -118,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, run: Callable, purpose: str, sources: str, needs: str, takes: str = ""):
-        """A command that reads one of the ``sources``, ``needs`` some paths and ``takes`` others."""
+        """A command with one of the ``sources``, that ``needs`` some paths and ``takes`` more."""
         command = commands.add_parser(name, help=purpose)
         command.set_defaults(run=run)
         source = command.add_mutually_exclusive_group(required=True)

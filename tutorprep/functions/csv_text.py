@@ -76,7 +76,9 @@ def split_record(record: Column, separator: str, max_fields: int) -> Column:
     border = re.escape(separator)
     sound_fields = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")[^{border}]*+){border})*+'
     with_tail = rf'\G({sound_fields}"{_QUOTED_TEXT}")([^{border}]++{border})'
-    text = F.concat(F.replace(record, F.lit("\uffff"), F.lit(_NONCHARACTER)), F.lit(separator + _END))
+    text = F.concat(
+        F.replace(record, F.lit("\uffff"), F.lit(_NONCHARACTER)), F.lit(separator + _END)
+    )
     text = F.regexp_replace(text, with_tail, rf"$1\{separator}{_TAIL}$2")
 
     names = [f"field_{at}" for at in range(2 * max_fields + 1)]

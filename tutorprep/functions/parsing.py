@@ -22,7 +22,7 @@ def drop_seconds(time_of_day: Column) -> Column:
 
 
 def parse_date(text: Column, *date_formats: str) -> Column:
-    """A date of the years 1 to 9999, in ISO form or in the first Spark datetime pattern that fits."""
+    """A date of the years 1 to 9999, in ISO form or in the first Spark pattern that fits."""
     readings = [F.try_to_date(text, pattern) for pattern in date_formats] or [text.try_cast("date")]
     date = F.coalesce(*readings)
     return F.when(F.year(date).between(1, 9999), date)

@@ -31,8 +31,8 @@ def score_exports(
 ) -> DataFrame:
     """Write the CSV dataset ``predictions`` under the exports' own titles, and return its rows.
 
-    It has every valid attempt in file order, with its features, ``p_correct``, and the predicted and
-    the true outcome as text. Histories and survey answers come from these exports alone.
+    It has every valid attempt in file order, with its features, ``p_correct``, and the predicted
+    and the true outcome as text. Histories and survey answers come from these exports alone.
     """
     model = OutcomeModel.load(model_dir)
     exports = read_log_csv(spark, exports_dir, spec, separator=separator, without=spec.unread)
@@ -43,7 +43,9 @@ def score_exports(
     checked = validate_attempts(cleaned.attempts, spec).staged()
     write_table(in_few_files(checked.rejected), f"{out_dir}/quarantine/attempts")
 
-    features = with_model_features(Progress(checked.valid), latest_demographics(cleaned.survey, spec))
+    features = with_model_features(
+        Progress(checked.valid), latest_demographics(cleaned.survey, spec)
+    )
     scored = decode_label(model.predict(features), "predicted", spec.labels, "predicted_outcome")
     scored = move_last(scored.drop("predicted", "label", "box", "event_ts"), "outcome")
     rows = sort_rows(stage(scored, "scores"), ["row_id"])

@@ -61,7 +61,7 @@ def _share_to_take(length: Column) -> Column:
 
 
 def _improved_skills(predicted: DataFrame) -> DataFrame:
-    """Each skill after a Newton step on its two coefficients, with the ``progress`` that promises."""
+    """Each skill after a Newton step on its two coefficients, with the expected ``progress``."""
     sums = [
         "sum(surprise) - ease AS by_ease",
         "sum(surprise * practice) - gain AS by_gain",

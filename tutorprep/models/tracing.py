@@ -201,7 +201,9 @@ def _fit_skills(
             if not trials:
                 return
             if n_passes == max_passes:
-                raise RuntimeError(f"{len(trials)} skill(s) did not converge in {max_passes} passes")
+                raise RuntimeError(
+                    f"{len(trials)} skill(s) did not converge in {max_passes} passes"
+                )
             for evaluated in _evaluate(cases, trials, in_pieces):
                 searches[evaluated.kc_default].advance(evaluated, tolerance)
 

@@ -84,6 +84,6 @@ def encode_label(
 def decode_label(
     df: DataFrame, column: str, mapping: Mapping[str, int], into: str | None = None
 ) -> DataFrame:
-    """Undo ``encode_label``, given the same mapping. Of texts with one number, the first is taken."""
+    """Undo ``encode_label``, given the same mapping. Of texts with one number, the first wins."""
     texts = {number: text for text, number in reversed(mapping.items())}
     return df.withColumn(into or column, translate(named(column), texts))

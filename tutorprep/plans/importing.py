@@ -39,8 +39,8 @@ def import_exports(
 
     Each file's separator and line ends are found from its header, and dates may be in any of the
     spec's ``date_formats``. Rows are numbered in file order, unless they bring their ``row_id`` in
-    a leading column ``id_header``. The log gains ``event_date`` and ``event_minute``, both null unless
-    both can be read, and ``action_no``, which counts a student's timed rows from 1.
+    a leading column ``id_header``. The log gains ``event_date`` and ``event_minute``, both null
+    unless both can be read, and ``action_no``, which counts a student's timed rows from 1.
     """
     types = {_OWN_ID: "bigint"} if id_header else {}
     spec = _with_leading_id(spec, id_header) if id_header else spec
@@ -50,7 +50,9 @@ def import_exports(
         exports.write_set_aside(out_dir)
         exports.protect(out_dir, ["log"])
         _, minute = event_date_and_minute(named(time_column), spec)
-        rows = exports.rows.withColumns({"row_id": F.coalesce(*types, "row_id"), "event_minute": minute})
+        rows = exports.rows.withColumns(
+            {"row_id": F.coalesce(*types, "row_id"), "event_minute": minute}
+        )
         rows = rows.drop(_OWN_ID).withColumn("event_date", F.col("event_minute").cast("date"))
         rows = stage(rows, "log")
 

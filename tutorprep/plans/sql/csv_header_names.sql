@@ -6,7 +6,8 @@ WITH header_fields AS (
 ),
 counted AS (
     SELECT *, if(raw_name = '', 'Unnamed: ' || field_no, raw_name) AS stem,
-           row_number() OVER (PARTITION BY file_name, stem ORDER BY raw_name = '', field_no) AS use_no,
+           row_number() OVER (PARTITION BY file_name, stem ORDER BY raw_name = '', field_no)
+               AS use_no,
            [stem || '.' || n FOR n IN range(1, len(fields) + 1)] AS suffixed
     FROM header_fields
 ),

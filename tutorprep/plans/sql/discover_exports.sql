@@ -9,7 +9,8 @@ cells AS (
 )
 SELECT column_name, n_files, count(cells.column_name) AS n_rows, n_rows - count(cell) AS n_nulls,
        count(DISTINCT cell) AS n_distinct,
-       count(*) FILTER (regexp_full_match(trim(cell, ' '), '-?[0-9]{1,9}([.][0-9]+)?')) AS n_numbers,
+       count(*) FILTER (regexp_full_match(trim(cell, ' '), '-?[0-9]{1,9}([.][0-9]+)?'))
+           AS n_numbers,
        count(*) FILTER (year(try_cast(regexp_extract(
            cell,
            '^([0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}([.][0-9]{1,6})?)( |$)',

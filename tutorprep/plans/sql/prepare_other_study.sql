@@ -13,7 +13,8 @@ records AS MATERIALIZED (
     FROM ${export_fields} JOIN layouts USING (file_name), (SELECT ${null_markers} AS markers)
     WHERE NOT is_header AND line_text <> '' AND len(fields) <= len(names)
       AND list_has_all(names, ['transaction_id', 'student_id', 'session_id', 'logged_time',
-                               'duration_sec', 'problem_name', 'selection', 'input_text', 'outcome'])
+                               'duration_sec', 'problem_name', 'selection', 'input_text',
+                               'outcome'])
 ),
 tutor_log AS MATERIALIZED (
     SELECT row_id, cell['transaction_id'] AS transaction_id, cell['student_id'] AS student_id,

@@ -38,7 +38,8 @@ def parse_values(rows: DataFrame, spec: LogSpec = TUTOR_LOG) -> DataFrame:
     """Add the typed values beside the text; each is null where the text does not give one."""
     text = F.col("event_time")
     date, minute = event_date_and_minute(text, spec)
-    moment = parse_time(date, timestamp_token(text, 1)) if spec.date_formats else parse_timestamp(text)
+    time_of_day = timestamp_token(text, 1)
+    moment = parse_time(date, time_of_day) if spec.date_formats else parse_timestamp(text)
     values = {
         "event_ts": moment,
         "event_minute": minute,

@@ -163,7 +163,9 @@ def misdated_attempts(attempts: DataFrame, max_days: int = 180) -> DataFrame:
     days = dated.select(*sitting, "event_date").distinct()
     days = with_busiest_day(with_busiest_day(days, sitting, "own"), ["student_id"], "usual")
     far_off = (
-        days.select(*sitting, "event_date", F.coalesce("own", "usual", middle).alias("session_date"))
+        days.select(
+            *sitting, "event_date", F.coalesce("own", "usual", middle).alias("session_date")
+        )
         .withColumn("days_off", F.datediff("event_date", "session_date"))
         .where(F.abs("days_off") > max_days)
     )

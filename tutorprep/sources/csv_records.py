@@ -138,7 +138,8 @@ def cut_records(lines: DataFrame, separators: Sequence[str] = (",",)) -> Records
     parts = stage(_parts(marked), "line-parts")
     fate = F.when(~F.bool_or("closes"), "unclosed").when(F.sum("size") > limit, "runaway")
     damaged = parts.groupBy("home").agg(fate.alias("fate")).dropna()
-    texts = lookup(marked, lookup(parts.select("place", "home"), damaged, ["home"]), ["place"], "inner")
+    judged = lookup(parts.select("place", "home"), damaged, ["home"])
+    texts = lookup(marked, judged, ["place"], "inner")
 
     home, is_first = F.col("home"), F.col("home.place") == F.col("place")
     alone = F.struct("split", "place", (is_first & home["is_header"]).alias("is_header"))
@@ -152,9 +153,10 @@ def cut_records(lines: DataFrame, separators: Sequence[str] = (",",)) -> Records
     )
     joined = stage(joined.select("*", "home.*").drop("home"), "joined-lines")
     is_runaway = F.col("fate").eqNullSafe("runaway")
-    whole_lines = lookup(marked, parts.select("place"), ["place"], "left_anti").select(*_LINE, "line")
+    long_records = joined.where(~is_runaway & ~F.col("is_header"))
+    whole_lines = lookup(marked, parts.select("place"), ["place"], "left_anti")
     return Records(
         headers=joined.where("is_header").select("path", "separator", "record"),
-        body=joined.where(~is_runaway & ~F.col("is_header")).select(*_LINE, "record").union(whole_lines),
+        body=long_records.select(*_LINE, "record").union(whole_lines.select(*_LINE, "line")),
         runaway=joined.where(is_runaway).select(*_LINE, "record"),
     )

@@ -60,7 +60,7 @@ class Exports(NamedTuple):
             _LOG.warning("Rejected %d file(s) lacking columns; see %s/reports", n_rejected, out_dir)
 
     def protect(self, out_dir: str, names: Iterable[str]) -> None:
-        """Fail if no file was accepted and one of the named outputs would be replaced by nothing."""
+        """Fail if no file was accepted and one of the named outputs would be emptied."""
         spark = self.files.sparkSession
         earlier = [name for name in names if exists(spark, f"{out_dir}/{name}")]
         if earlier and self.files.where("accepted").isEmpty():
@@ -100,13 +100,16 @@ def _check_headers(
 ) -> DataFrame:
     """Add the ``raw_names`` in each ``record``, their unique ``names``, and those ``missing``.
 
-    A byte-order mark is no part of a name, nor is the carriage return that shows ``crlf`` line ends.
+    A byte-order mark is no part of a name, nor is the carriage return that shows ``crlf`` line
+    ends.
     """
     header = _without_return(F.regexp_replace("record", r"\A\uFEFF", ""))
     raw_names = F.coalesce(_fields(header, separators, max_fields), F.array())
     wanted = F.lit(list(required)).cast("array<string>")
     return (
-        compute_once(headers.withColumn("crlf", F.col("record").endswith("\r")), {"raw_names": raw_names})
+        compute_once(
+            headers.withColumn("crlf", F.col("record").endswith("\r")), {"raw_names": raw_names}
+        )
         .withColumn("names", unique_names(F.col("raw_names")))
         .withColumn("missing", F.array_except(wanted, "names"))
         .withColumn("accepted", F.size("missing") == 0)
@@ -124,7 +127,9 @@ class ExportFiles:
         self._separators = USUAL_SEPARATORS if separator is None else (separator,)
         self._records = cut_records(lines, self._separators)
         self._max_fields = _most_fields(self._records.headers, self._separators)
-        checked = _check_headers(self._records.headers, required, self._separators, self._max_fields)
+        checked = _check_headers(
+            self._records.headers, required, self._separators, self._max_fields
+        )
         file_name = _export_name(F.col("path")).alias("file_name")
         report = (file_name, "path", "separator", "crlf", "accepted", "missing", "names")
         self.files = stage(checked.select(*report), "headers")
@@ -135,12 +140,16 @@ class ExportFiles:
         ``fields`` is null if the record has more of them than its header.
         """
         accepted = self.files.where("accepted")
-        layouts = accepted.select("file_name", "path", "separator", "crlf", *of_file, F.size("names").alias("width"))
+        layouts = accepted.select(
+            "file_name", "path", "separator", "crlf", *of_file, F.size("names").alias("width")
+        )
         body = lookup(self._records.body, layouts, ["path"], "inner")
         body = body.withColumn("record", _without_return(F.col("record"))).where("record <> ''")
         fields = _fields(F.col("record"), self._separators, self._max_fields)
         split = compute_once(body.repartition("path", "split"), {"fields": fields})
-        return split.withColumn("fields", F.when(F.size("fields") <= F.col("width"), F.col("fields")))
+        return split.withColumn(
+            "fields", F.when(F.size("fields") <= F.col("width"), F.col("fields"))
+        )
 
     def quarantined(self, records: DataFrame) -> DataFrame:
         """The given ``file_name``, ``record`` and ``reasons``, and the lines of runaway quotes."""
@@ -182,7 +191,9 @@ def _pick_fields(
         .withColumn("reasons", names_that_hold(faults))
         .withColumn("record", F.when(~fits, F.col("record")))
         .withColumn("number", number)
-        .select("path", "split", "number", "record", "reasons", "file_name", *(texts | typed).values())
+        .select(
+            "path", "split", "number", "record", "reasons", "file_name", *(texts | typed).values()
+        )
         .toDF(*POSITION, "_record", "_reasons", "file_name", *columns)
     )
 
@@ -226,7 +237,9 @@ def parse_exports(
     unfit = F.col("_record").isNotNull()
     return Exports(
         rows=_number_in_file_order(parsed.where(~unfit).drop("_record", "_reasons")),
-        quarantined=source.quarantined(parsed.where(unfit).select("file_name", "_record", "_reasons")),
+        quarantined=source.quarantined(
+            parsed.where(unfit).select("file_name", "_record", "_reasons")
+        ),
         files=source.files.drop("names"),
         headers=columns,
     )

@@ -173,9 +173,9 @@ class LogSpec:
     other column that is not in ``dropped`` is carried through to the outputs.
 
     A file must have the ``required`` columns, or all of ``headers`` if that is None. Event times
-    must read ``yyyy-MM-dd HH:mm:ss``, unless ``date_formats`` gives Spark datetime patterns, such as
-    ``M/d/yyyy``, for the part before the space. The survey has one question of each kind, a choice
-    like sex and a number like age, and ``answer_names`` gives their features other names.
+    must read ``yyyy-MM-dd HH:mm:ss``, unless ``date_formats`` gives Spark datetime patterns, such
+    as ``M/d/yyyy``, for the part before the space. The survey has one question of each kind, a
+    choice like sex and a number like age, and ``answer_names`` gives their features other names.
 
     Describe another study with ``LogSpec.from_json``, or ``dataclasses.replace`` on ``TUTOR_LOG``.
     """
@@ -213,7 +213,8 @@ class LogSpec:
 
     @property
     def required_headers(self) -> list[str]:
-        return [self.headers[name] for name in (self.headers if self.required is None else self.required)]
+        names = self.headers if self.required is None else self.required
+        return [self.headers[name] for name in names]
 
     @property
     def titles(self) -> dict[str, str]:

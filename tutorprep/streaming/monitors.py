@@ -78,7 +78,9 @@ def track_quality(
             *(_one_if(holds).alias(name) for name, holds in counted.items()),
         )
 
-    return merge_totals(log, folder, attempts, ["event_day"], {name: F.sum(name) for name in counted})
+    return merge_totals(
+        log, folder, attempts, ["event_day"], {name: F.sum(name) for name in counted}
+    )
 
 
 def track_hourly_accuracy(

@@ -46,7 +46,7 @@ def ingest_exports(
     stored = partial(read_appended, spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        """Each batch leaves a note for the next: the rows so far, and the names that columns got."""
+        """Each batch leaves a note for the next: the rows so far, and the column names."""
         note = files.read_marker(spark, f"{folder}/_progress/{batch_id - 1}")
         n_rows, headers = json.loads(note) if note else (0, spec.headers)
         required = tuple(spec.headers) if spec.required is None else spec.required

@@ -81,7 +81,8 @@ def merge_totals(
     """Keep the ``totals`` per key in ``<folder>/table``, writing the groups that a batch changes.
 
     The aggregates are applied to the ``contributions`` of a batch, and again to their own results.
-    Those whose names start with an underscore are stored, but not shown. The first key is never null.
+    Those whose names start with an underscore are stored, but not shown. The first key is never
+    null.
     """
     table = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
     aggregates = [total.alias(name) for name, total in totals.items()]
