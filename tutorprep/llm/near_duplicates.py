@@ -22,6 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,7 @@ def _total_counts(counts: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
 
 
 def _rarest_signatures(width: int, threshold: Fraction, lot: Lot) -> pa.Table:
+    """Most texts are left with no signature and so have no partner; only the others are passed on."""
     signatures = Signatures(shingle_sets(lot.rows["text"], width), threshold)
     frequencies = lot.replies_to(lot.keys(signatures.values.ravel()), 1)
     owners, values, typical = signatures.rarest(frequencies)
@@ -70,6 +72,7 @@ def _rarest_signatures(width: int, threshold: Fraction, lot: Lot) -> pa.Table:
             "n_shingles": signatures.sizes,
             "typicality": typicality,
             "signatures": pa.ListArray.from_arrays(bounds, values[order].view(np.int64)),
+            "text": pc.if_else(np.diff(bounds) > 0, lot.rows["text"], None),
         }
     )
 
@@ -161,14 +164,14 @@ class _Join:
         count = partial(_count_signatures, *self._similarity)
         signed = lots.visit(
             partial(_rarest_signatures, *self._similarity),
-            "text_id long, n_shingles long, typicality double, signatures array<long>",
+            "text_id long, n_shingles long, typicality double, signatures array<long>, text string",
             lots.exchange(count, _total_counts, (np.uint32, np.uint8)),
         )
         self._signed = settle(signed, "signatures")
 
     def _cells(self) -> DataFrame:
         """The members of every cell, other than its pivot."""
-        holders = self._signed.withColumn("signature", F.explode("signatures")).drop("signatures")
+        holders = self._signed.withColumn("signature", F.explode("signatures"))
         elected = holders.groupBy("signature").agg(
             F.max(F.struct("typicality", "text_id"))["text_id"].alias("pivot"),
             F.count("*").alias("n_holders"),
@@ -186,7 +189,8 @@ class _Join:
         return lookup(members, cells, ["pivot"], "inner").withColumn("block", block), cells
 
     def _verify(self, seats: DataFrame, choose: Callable) -> DataFrame:
-        tiles = lookup(seats, self.texts.select("text_id", "text"), ["text_id"], "inner")
+        candidates = self._signed.select("text_id", "text").dropna()
+        tiles = lookup(seats, candidates, ["text_id"], "inner")
         tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
         verify = partial(_verify_tiles, *self._similarity, choose)
         return settle(tiles.mapInArrow(verify, ", ".join(f"{name} long" for name in _LINK)), "links")
