@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from tutorprep.llm.arrays import ranges, starts_of
 from tutorprep.llm.words import slices
 
 _CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 1024
 _PROBE = "It's  a Probe,\n\tof 12.5 wörds  -- (and) signs!\r\n ΟΔΟΣ \u0301x "
 
 
@@ -30,56 +30,74 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes batches of texts, and each word only once if the tokenizer ignores white space."""
+    """Encodes batches of texts, and each distinct word only once where the tokenizer allows that.
+
+    It does if it drops white space, ignores case, and parts letters from signs. A probe with all of
+    these and with the tokenizer's own added tokens decides; other tokenizers get whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self._encode_words(_PROBE.split())[0].tolist() == whole
         self._forget()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" ".join([_PROBE, *added])])
+        agree = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+        self._encode = self._by_word if agree else self._by_text
 
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's ids end."""
+        return self._encode(texts.fill_null(""))
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.array(ids, np.uint32), np.concatenate(counts)
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """The place of each of these distinct words in the cache, after adding the new ones."""
+    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [encode(text).ids for text in texts.to_pylist()]
+        return np.fromiter(chain(*ids), np.uint32), np.cumsum([len(own) for own in ids])
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._numbers) > _CACHED_WORDS:
             self._forget()
-        known, n_known = self._numbers, len(self._numbers)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new = np.flatnonzero(numbers >= n_known).tolist()
-        ids, counts = self._encode_words([words[at] for at in new])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(counts))
-        self._ids = np.append(self._ids, ids)
-        return numbers
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and where each text's ids end."""
-        texts = texts.fill_null("")
-        if not self._by_word:
-            encode = partial(self._tokenizer.encode, add_special_tokens=False)
-            ids = [encode(text).ids for text in texts.to_pylist()]
-            return np.fromiter(chain(*ids), np.uint32), np.cumsum([len(own) for own in ids])
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        numbers = self._learn(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        numbers = numbers[words.indices.to_numpy()]
+        stems = pc.ascii_rtrim(words.dictionary, ".,")
+        is_plain = pc.utf8_is_alpha(stems)
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems), words.dictionary)
+        signs = pc.if_else(is_plain, pc.replace_substring_regex(words.dictionary, "[^.,]+", ""), "")
+        numbers = np.column_stack([self._learn(stems), self._learn(signs)])
+        numbers = numbers[words.indices.to_numpy()].ravel()
         counts = self._bounds[numbers + 1] - self._bounds[numbers]
-        ends = np.append(0, np.cumsum(counts))[split.offsets.to_numpy()[1:]]
+        ends = np.append(0, np.cumsum(counts))[2 * split.offsets.to_numpy()[1:]]
         return self._ids[ranges(self._bounds[numbers], counts)], ends
 
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the cache, after adding the new ones."""
+        coded, known, n_known = words.dictionary_encode(), self._numbers, len(self._numbers)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.array([known.setdefault(word, len(known)) for word in distinct], np.int64)
+        ids = list(self._encode_words(distinct[numbers >= n_known]))
+        ends = len(self._ids) + np.cumsum([len(own) for own in ids], dtype=np.int64)
+        self._bounds = np.append(self._bounds, ends)
+        self._ids = np.append(self._ids, np.fromiter(chain(*ids), np.uint32))
+        return numbers[coded.indices.to_numpy()]
+
+    def _encode_words(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """Words of ASCII letters need no preparing, and so go straight to the tokenizer's model."""
+        tokenize = self._tokenizer.model.tokenize
+        for some in batched(words, _WORDS_PER_CALL):
+            others = [word for word in some if not (word.isascii() and word.isalpha())]
+            encoding = self._tokenizer.encode(
+                others, is_pretokenized=True, add_special_tokens=False
+            )
+            ids, bounds = encoding.ids, np.searchsorted(encoding.word_ids, range(len(others) + 1))
+            prepared = {word: ids[a:b] for word, (a, b) in zip(others, pairwise(bounds.tolist()))}
+            for word in some:
+                yield prepared[word] if word in prepared else [token.id for token in tokenize(word)]
+
 
 def _cut_partition(
     definition: Broadcast, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
