@@ -52,7 +52,7 @@ def test_case_and_signs_hide_nothing_and_odd_rows_stay(spark):
     disguised = "x | QUELLE!! EST!! LA!! CAPITALE\nde l’équateur « et où se trouve t elle » y"
     leaks = [(1, disguised), (None, item), (3, f"x {edited(prose(1, 3000), 200, 0)}")]
     docs = documents(spark, [*odd_rows(), *leaks])
-    kept = drop_contaminated(docs, items_table(spark, items))
+    kept = drop_contaminated(docs, items_table(spark, items), block_bytes=10_000)
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept) == rows_of(documents(spark, odd_rows()))
 

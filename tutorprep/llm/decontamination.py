@@ -9,41 +9,57 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tutorprep.llm.cgk import ItemIndex
-from tutorprep.llm.words import Words, slices
-from tutorprep.operators.joins import exclude_keys
+from tutorprep.llm.words import Words, text_function
+from tutorprep.operators.rows import union_all
 from tutorprep.workspace import stage
 
 BLOCK_BYTES = 4 << 20
 
 _ASCII_SIGNS = bytes(byte for byte in range(128) if not bytes([byte]).isalnum())
 _OTHER_SIGNS = r"[^\x00-\x7F\pL\pN\pM]"
-_MEASURES = ["item_words", "edit_distance", "end_word"]
+_MATCH = ["item_id", "item_words", "edit_distance", "end_word"]
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SIGNS, " ")), _ASCII_SIGNS)
 
 
-def _search_partition(
-    index: ItemIndex, items: pa.RecordBatch, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        doc_ids = batch["doc_id"]
-        for texts in slices(batch["text"]):
-            words = _words(texts)
-            if matches := list(index.matches(words.hashes, words.bounds)):
-                owners, numbers, *measures = map(pa.array, zip(*matches))
-                columns = [doc_ids.take(owners), *items.take(numbers).columns, *measures]
-                yield pa.record_batch(columns, ["doc_id", "item_id", *_MEASURES])
-            doc_ids = doc_ids.slice(len(texts))
+def _search(index: ItemIndex, items: pa.RecordBatch, texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    matches = np.array(list(index.matches(words.hashes, words.bounds)), np.int64)
+    owners, numbers, *measures = matches.reshape(-1, 4).T
+    found = pa.StructArray.from_arrays([*items.take(numbers).columns, *measures], _MATCH)
+    return pa.ListArray.from_arrays(np.searchsorted(owners, range(len(texts) + 1)), found)
+
+
+def _matches_by_block(
+    items: DataFrame, edit_rate: float, recall: float, block_bytes: int
+) -> Iterator[Column]:
+    """For each block of items, the array of those that a row's ``text`` holds."""
+    if not 0 <= edit_rate < 1:
+        raise ValueError("edit_rate must lie in [0, 1)")
+    text = F.make_valid_utf8("text")
+    items = items.select("item_id", text.alias("text")).dropna(subset="text").distinct()
+    items = stage(items, "items")
+    kinds = [items.dtypes[0][1], "long", "long", "long"]
+    schema = f"array<struct<{', '.join(map('{}: {}'.format, _MATCH, kinds))}>>"
+    total_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    n_blocks = math.ceil(total_bytes / block_bytes)
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
+        words = _words(block["text"])
+        index = ItemIndex(words.hashes, words.counts, edit_rate, recall)
+        known = pa.record_batch({"id": block["item_id"].combine_chunks(), "words": words.counts})
+        yield text_function(partial(_search, index, known), schema)(text)
 
 
 def find_contamination(
@@ -66,31 +82,21 @@ def find_contamination(
     ids are passed on, and other columns are ignored. About ``block_bytes`` of items are indexed at
     a time.
     """
-    if not 0 <= edit_rate < 1:
-        raise ValueError("edit_rate must lie in [0, 1)")
-    text = F.make_valid_utf8("text").alias("text")
-    docs = docs.select("doc_id", text)
-    items = stage(items.select("item_id", text).dropna(subset="text").distinct(), "items")
-    ids = [f"{name} {kind}" for name, kind in (docs.dtypes[0], items.dtypes[0])]
-    schema = ", ".join([*ids, *(f"{name} long" for name in _MEASURES)])
-    total_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    n_blocks = math.ceil(total_bytes / block_bytes)
-
-    def search(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
-        words = _words(block["text"])
-        index = ItemIndex(words.hashes, words.counts, edit_rate, recall)
-        known = pa.record_batch({"id": block["item_id"].combine_chunks(), "words": words.counts})
-        return stage(docs.mapInArrow(partial(_search_partition, index, known), schema), "matches")
-
-    return reduce(DataFrame.union, map(search, range(n_blocks)))
+    return union_all(
+        stage(docs.select("doc_id", F.inline(matches)), "matches")
+        for matches in _matches_by_block(items, edit_rate, recall, block_bytes)
+    )
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, edit_rate: float = 0.2, recall: float = 0.99
+    docs: DataFrame,
+    items: DataFrame,
+    edit_rate: float = 0.2,
+    recall: float = 0.99,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The unchanged rows that hold no item. Each is judged by its text, whatever its ``doc_id``."""
-    key = F.struct("doc_id", F.xxhash64("text").alias("hash")).cast("string").alias("doc_id")
-    found = find_contamination(docs.select(key, "text"), items, edit_rate, recall)
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return exclude_keys(rows, "doc_id", found).select("row.*")
+    for number, matches in enumerate(_matches_by_block(items, edit_rate, recall, block_bytes)):
+        # Staging between the blocks spares a task from holding several indexes at once.
+        docs = (stage(docs, "documents") if number else docs).where(F.size(matches) == 0)
+    return docs

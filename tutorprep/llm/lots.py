@@ -4,7 +4,8 @@ A Spark row for every word would be several times the size of the text. Instead
 into *lots* of a few megabytes. Each lot aggregates its own keys and sends them, packed in binary
 columns, to hash *buckets*; each bucket replies only about the keys that matter. Lots and buckets
 grow in number with the corpus, not in size, and a key that a third of all texts hold costs its
-bucket one entry per lot.
+bucket one entry per lot. The more buckets there are, the fewer keys share a row; from about a
+terabyte of text on each has its own, and the exchange costs what a plain join of the keys would.
 """
 
 from __future__ import annotations

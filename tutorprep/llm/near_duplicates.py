@@ -58,7 +58,7 @@ def _total_counts(counts: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
 
 
 def _rarest_signatures(width: int, threshold: Fraction, lot: Lot) -> pa.Table:
-    """Most texts are left with no signature and so have no partner; only the others are passed on."""
+    """Most texts keep no signature and so have no partner; only the others are passed on."""
     signatures = Signatures(shingle_sets(lot.rows["text"], width), threshold)
     frequencies = lot.replies_to(lot.keys(signatures.values.ravel()), 1)
     owners, values, typical = signatures.rarest(frequencies)
@@ -193,7 +193,8 @@ class _Join:
         tiles = lookup(seats, candidates, ["text_id"], "inner")
         tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
         verify = partial(_verify_tiles, *self._similarity, choose)
-        return settle(tiles.mapInArrow(verify, ", ".join(f"{name} long" for name in _LINK)), "links")
+        schema = ", ".join(f"{name} long" for name in _LINK)
+        return settle(tiles.mapInArrow(verify, schema), "links")
 
     def links(self, choose: Callable) -> DataFrame:
         """Verified links between distinct texts; ``choose`` picks them from each tile's matrix."""
@@ -217,13 +218,14 @@ class _Join:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         roots = least_connected(self.links(_spanning_links), "text_id", "partner_id")
-        texts = self.texts.drop("text").join(self._signed.select("text_id", "n_shingles"), "text_id")
+        sizes = self._signed.select("text_id", "n_shingles")
+        texts = self.texts.drop("text").join(sizes, "text_id")
         texts = texts.join(roots.toDF("text_id", "root"), "text_id", "left")
         texts = settle(texts.withColumn("root", F.coalesce("root", "text_id")), "roots")
         names = texts.groupBy("root").agg(F.min("first_id").alias("component_id"))
         rows = docs.select("doc_id", _digest().alias("digest"))
         rows = lookup(rows, lookup(texts, names, ["root"], "inner"), ["digest"], "inner")
-        component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+        component = F.expr("if(n_shingles > 0, component_id, doc_id)")
         return rows.select("doc_id", "n_shingles", component.alias("component_id"), "digest")
 
 
@@ -262,7 +264,8 @@ def similar_pairs(
         links = lookup(links, ids, ["text_id"], "inner")
         links = lookup(links, ids.toDF("partner_id", "other_id"), ["partner_id"], "inner")
         ends = ("first_id", "other_id")
-        return links.select(F.least(*ends), F.greatest(*ends)).toDF("doc_id", "partner_id").distinct()
+        pairs = links.select(F.least(*ends), F.greatest(*ends))
+        return pairs.toDF("doc_id", "partner_id").distinct()
 
     return only_result(docs.sparkSession, "similar-pairs", build)
 

@@ -2,7 +2,7 @@
 
 1. **Index and probe.** Every text is cut into non-overlapping blocks of half the least repeat, so
    that each repeat contains a whole block of its first occurrence. The rolling window at every word
-   probes those blocks, at a cost of five bytes.
+   probes those blocks with a short hash.
 2. **Extend.** A hit is extended to the left and right, in every way that gives the least repeat's
    length. Extensions are matched by fingerprint and reduced to the first document that has them,
    so a block with a million occurrences costs a million steps, not their pairs.
