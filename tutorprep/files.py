@@ -30,6 +30,11 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(hadoop_path).getLength()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    system, hadoop_path = locate(spark, folder)
+    return system.getContentSummary(hadoop_path).getFileCount()
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     system, hadoop_path = locate(spark, path)

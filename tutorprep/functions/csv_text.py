@@ -39,8 +39,8 @@ NULL_MARKERS = (
 # Possessive quantifiers keep a match linear and off the stack, however long the field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
-# Spark's parser fails on a record with more fields than about this.
-_PARSER_FIELDS = 20_000
+# Spark's parser fails on more fields than it has room for, so longer records are counted first.
+_SHORT_RECORD_BYTES = 2000
 
 # Marks that no text holds, by which the results of Spark's parser are read.
 _END, _BORDER, _TAIL, _NONCHARACTER = (f"~{uuid.uuid4().hex[:16]}" for _ in range(4))
@@ -76,13 +76,14 @@ def split_record(record: Column, separator: str, max_fields: int) -> Column:
     border = re.escape(separator)
     sound_fields = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")[^{border}]*+){border})*+'
     with_tail = rf'\G({sound_fields}"{_QUOTED_TEXT}")([^{border}]++{border})'
-    text = F.concat(
-        F.replace(record, F.lit("\uffff"), F.lit(_NONCHARACTER)), F.lit(separator + _END)
-    )
+    names = [f"field_{at}" for at in range(2 * max_fields + 1)]
+    # The parser throws and catches an exception for each absent field, so empty ones are added.
+    ending = separator + _END + separator * len(names)
+    text = F.concat(F.replace(record, F.lit("\uffff"), F.lit(_NONCHARACTER)), F.lit(ending))
     text = F.regexp_replace(text, with_tail, rf"$1\{separator}{_TAIL}$2")
 
-    names = [f"field_{at}" for at in range(2 * max_fields + 1)]
     options = {"sep": separator, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+    options["maxColumns"] = str(_SHORT_RECORD_BYTES + 3 * len(names))
     parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), options)
     joined = F.transform(
         F.array(parsed), lambda row: F.array_join(F.array(*(row[n] for n in names)), _BORDER, "")
@@ -91,7 +92,7 @@ def split_record(record: Column, separator: str, max_fields: int) -> Column:
     mended = F.replace(mended, F.lit(_NONCHARACTER), F.lit("\uffff"))
     quoted = F.split(F.try_element_at(F.split(mended, _BORDER + _END), F.lit(-2)), _BORDER)
     overlong = rf'\A(?:(?:"{_QUOTED_TEXT}")?+[^{border}]*+{border}){{{max_fields}}}+'
-    would_overflow = (F.octet_length(record) > _PARSER_FIELDS) & record.rlike(overlong)
+    would_overflow = (F.octet_length(record) > _SHORT_RECORD_BYTES) & record.rlike(overlong)
     fields = F.when(~record.contains('"'), F.split(record, border)).when(~would_overflow, quoted)
     return F.get(F.filter(F.array(fields), lambda found: F.size(found) <= max_fields), 0)
 

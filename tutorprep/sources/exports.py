@@ -36,6 +36,10 @@ _LOG = logging.getLogger(__name__)
 # A file whose separator is not given has the one of these that its header holds most often.
 USUAL_SEPARATORS = (",", "\t", ";")
 
+# A first line with more fields is no header but, say, a whole file whose line ends were lost. It is
+# taken to name no column, and so its file is reported as lacking them.
+MAX_COLUMNS = 10_000
+
 # Where a record stands: its file, its split of that file, and its number within the split.
 POSITION = ("_path", "_split", "_number")
 
@@ -90,9 +94,9 @@ def _fields(record: Column, separators: Sequence[str], max_fields: int) -> Colum
 
 
 def _most_fields(headers: DataFrame, separators: Sequence[str]) -> int:
-    """A number of fields that no header exceeds."""
+    """A number of fields that no real header exceeds."""
     n_borders = by_separator(separators, lambda own: count_of(F.col("record"), own))
-    return (headers.agg(F.max(n_borders)).first()[0] or 0) + 1
+    return (headers.where(n_borders < MAX_COLUMNS).agg(F.max(n_borders)).first()[0] or 0) + 1
 
 
 def _check_headers(
