@@ -57,17 +57,20 @@ def _case(form: Form, match: Column) -> Column:
 
 def _over_matches(text: Column, describe: Callable[[int, Column], Column]) -> Column:
     """``describe`` the number of the form and the match, for all matches of all forms."""
+    needs = list(dict.fromkeys(tuple(form.needs) for form in FORMS))
 
-    def of_form(own: Column, number: int) -> Column:
+    def of_form(own: Column, has: Column, number: int) -> Column:
         form = FORMS[number]
-        may_match = reduce(or_, map(own.contains, form.needs))
         described = F.transform(matches(own, form.pattern), lambda match: describe(number, match))
-        return F.when(may_match, described).otherwise(F.array())
+        return F.when(has[needs.index(tuple(form.needs))], described).otherwise(F.array())
 
-    return bind(
-        F.make_valid_utf8(text),
-        lambda own: F.concat(*(of_form(own, number) for number in range(len(FORMS)))),
-    )
+    def of_all_forms(own: Column) -> Column:
+        return bind(
+            F.array(*(reduce(or_, map(own.contains, strings)) for strings in needs)),
+            lambda has: F.concat(*(of_form(own, has, number) for number in range(len(FORMS)))),
+        )
+
+    return bind(F.make_valid_utf8(text), of_all_forms)
 
 
 def _fit(form: Form, cases: Sequence[Row]) -> SpanClassifier:
