@@ -15,43 +15,63 @@ from tutorprep.operators.joins import lookup
 
 MAIN_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
+RECORDS_PER_ROW = 1000
+
+
+def _owners(members: DataFrame) -> DataFrame:
+    """The ids that lead to one capture alone. Following the others would pair all with all."""
+    itself = F.max(F.when(F.col("capture_id") == F.col("to"), F.col("to")))
+    only = F.when(F.min("capture_id") == F.max("capture_id"), F.min("capture_id"))
+    return members.groupBy("to").agg(F.coalesce(itself, only).alias("capture_id")).dropna()
 
 
 def _memberships(records: DataFrame) -> DataFrame:
-    """Each ``record_id`` with the ``capture_id`` of the main records that it belongs to."""
+    """Each ``record_id`` with the ``capture_id`` of the main records that it is tied to."""
     record_id, is_main = F.col("record_id"), F.col("record_type").isin(*MAIN_TYPES)
-    heads = records.select(record_id, "record_type", "concurrent_to").distinct()
     itself_and_named = F.array_append(F.coalesce("concurrent_to", F.array()), record_id)
-    named = heads.where(is_main).select(record_id, F.explode(itself_and_named))
+    named = records.where(is_main).select(record_id, F.explode(itself_and_named))
     named = named.toDF("capture_id", "to")
-    links = heads.where(~is_main).select(record_id, F.explode("concurrent_to").alias("to"))
+    links = records.where(~is_main).select(record_id, F.explode("concurrent_to").alias("to"))
 
     def naming(members: DataFrame) -> DataFrame:
-        joined = lookup(links, members, ["to"], "inner")
+        joined = lookup(links, _owners(members), ["to"], "inner")
         return joined.select("capture_id", F.col("record_id").alias("to"))
 
     near = naming(named)
     return named.union(near).union(naming(near)).distinct().toDF("capture_id", "record_id")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """One row for each response, revisit or resource among the rows that ``read_warc`` gives.
 
     The row has its ``capture_id``, that record as ``response``, and arrays of the ``requests`` and
     ``metadata`` that belong to it: those that it names, those that name it or them, and those that
-    name one of the latter. Each record is a struct of all input columns, so drop ``payload`` first
-    if it is not needed.
+    name one of the latter. A record that several captures share brings no further ones along. Each
+    record is a struct of all input columns, so drop ``payload`` first if it is not needed.
+
+    A capture with more than ``records_per_row`` records is dealt over rows of about that size,
+    which are told apart by ``part``. Its response is in part 0, as all of any other capture is.
 
     A request or metadata record that belongs to nothing is a capture without a ``response``.
     Records that share an id count once. Those of other types, or without an id, are left out.
     """
     wanted = F.col("record_type").isin(*MAIN_TYPES, *COMPANION_TYPES)
     records = settle(records.where(wanted & F.col("record_id").isNotNull()), "records")
+    memberships = settle(_memberships(records), "memberships")
+    n_parts = F.ceil(F.count("*") / records_per_row).alias("n_parts")
+    crowded = settle(memberships.groupBy("capture_id").agg(n_parts).where("n_parts > 1"), "crowded")
+
     nested = records.select("record_id", F.struct("*").alias("record"))
     distinct = nested.groupBy("record_id").agg(F.first("record").alias("record"))
-    members = lookup(distinct, _memberships(records), ["record_id"])
-    captures = members.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-    captures = captures.agg(F.collect_list("record").alias("records"))
+    members = lookup(distinct, lookup(memberships, crowded, ["capture_id"]), ["record_id"])
+    capture_id = F.coalesce("capture_id", "record_id")
+    is_companion = F.col("record.record_type").isin(*COMPANION_TYPES)
+    part = F.zeroifnull(F.when(is_companion, F.pmod(F.xxhash64("record_id"), "n_parts")))
+    captures = (
+        members.where(is_companion | (capture_id == F.col("record_id")))
+        .groupBy(capture_id.alias("capture_id"), part.alias("part"))
+        .agg(F.collect_list("record").alias("records"))
+    )
 
     def by_id(one: Column, other: Column) -> Column:
         ours, theirs = one["record_id"], other["record_id"]
@@ -62,6 +82,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     return captures.select(
         "capture_id",
+        "part",
         F.get(of_type(*MAIN_TYPES), 0).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
