@@ -13,6 +13,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tutorprep.functions.values import bind
+
 # Whole fields that spreadsheet and data-frame tools write for a missing value.
 NULL_MARKERS = (
     "",
@@ -65,6 +67,19 @@ def likely_separator(header: Column, candidates: Sequence[str]) -> Column:
     return F.array_max(F.array(*ranked))["col3"]
 
 
+def _before_end(fields: Column) -> Column:
+    """The fields up to the end mark, with null as empty text; null if the mark was not reached."""
+    end = F.array_position(fields, _END).cast("int")
+    own = bind(end, lambda at: F.when(at > 0, F.slice(fields, 1, at - 1)))
+    return F.transform(own, lambda field: F.coalesce(field, F.lit("")))
+
+
+def _unmarked(fields: Column) -> Column:
+    """Join each tail to its field again, and bring U+FFFF back."""
+    joined = F.replace(F.array_join(fields, _BORDER), F.lit(_BORDER + _TAIL))
+    return F.split(F.replace(joined, F.lit(_NONCHARACTER), F.lit("\uffff")), _BORDER)
+
+
 def split_record(record: Column, separator: str, max_fields: int) -> Column:
     """The fields of a record without their quoting, or null if there are over ``max_fields``.
 
@@ -78,23 +93,25 @@ def split_record(record: Column, separator: str, max_fields: int) -> Column:
     with_tail = rf'\G({sound_fields}"{_QUOTED_TEXT}")([^{border}]++{border})'
     names = [f"field_{at}" for at in range(2 * max_fields + 1)]
     # The parser throws and catches an exception for each absent field, so empty ones are added.
-    ending = separator + _END + separator * len(names)
-    text = F.concat(F.replace(record, F.lit("\uffff"), F.lit(_NONCHARACTER)), F.lit(ending))
-    text = F.regexp_replace(text, with_tail, rf"$1\{separator}{_TAIL}$2")
-
+    ending = F.lit(_END + separator * len(names))
+    schema = ", ".join(f"{name} string" for name in names)
     options = {"sep": separator, "escape": '"', "charToEscapeQuoteEscaping": '"'}
     options["maxColumns"] = str(_SHORT_RECORD_BYTES + 3 * len(names))
-    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), options)
-    joined = F.transform(
-        F.array(parsed), lambda row: F.array_join(F.array(*(row[n] for n in names)), _BORDER, "")
-    )[0]
-    mended = F.replace(joined, F.lit(_BORDER + _TAIL))
-    mended = F.replace(mended, F.lit(_NONCHARACTER), F.lit("\uffff"))
-    quoted = F.split(F.try_element_at(F.split(mended, _BORDER + _END), F.lit(-2)), _BORDER)
+
+    def parse(text: Column) -> Column:
+        row = F.from_csv(F.concat(text, ending), schema, options)
+        padded = bind(row, lambda own: F.array(*(own[name] for name in names)))
+        has_marks = F.octet_length(text) > F.octet_length(record) + len(separator.encode())
+        return bind(
+            bind(padded, _before_end), lambda own: F.when(has_marks, _unmarked(own)).otherwise(own)
+        )
+
+    text = F.concat(F.replace(record, F.lit("\uffff"), F.lit(_NONCHARACTER)), F.lit(separator))
+    quoted = bind(F.regexp_replace(text, with_tail, rf"$1\{separator}{_TAIL}$2"), parse)
     overlong = rf'\A(?:(?:"{_QUOTED_TEXT}")?+[^{border}]*+{border}){{{max_fields}}}+'
     would_overflow = (F.octet_length(record) > _SHORT_RECORD_BYTES) & record.rlike(overlong)
     fields = F.when(~record.contains('"'), F.split(record, border)).when(~would_overflow, quoted)
-    return F.get(F.filter(F.array(fields), lambda found: F.size(found) <= max_fields), 0)
+    return bind(fields, lambda found: F.when(F.size(found) <= max_fields, found))
 
 
 def null_if_marker(field: Column, markers: Collection[str] = NULL_MARKERS) -> Column:

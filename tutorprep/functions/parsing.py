@@ -13,7 +13,11 @@ _TIMESTAMP = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 def timestamp_token(text: Column, index: int) -> Column:
     """The space-separated token at ``index``: 0 is the date and 1 the time of day."""
-    return F.nullif(F.split_part(text, F.lit(" "), F.lit(index + 1)), F.lit(""))
+    # split_part would compile a regular expression for every row.
+    token = F.substring_index(text, " ", index + 1)
+    if index:
+        token = F.substr(token, F.length(F.substring_index(text, " ", index)) + 2)
+    return F.nullif(token, F.lit(""))
 
 
 def drop_seconds(time_of_day: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -22,6 +22,15 @@ def first_that_holds(cases: Iterable[tuple[Any, Column]], otherwise: Any = None)
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``; Spark would repeat it for each use in a lambda.
+
+    Folding an empty array does that at no cost. Indexing a transformed array would have Spark work
+    out the type of ``body`` anew for every row.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
 def translate(value: Column, mapping: Mapping[Any, Any], otherwise: Any = None) -> Column:
     """What ``mapping`` gives for the whole value."""
     return first_that_holds(((new, value == old) for old, new in mapping.items()), otherwise)

@@ -54,9 +54,12 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
     Spark pushes a filter below a projection by copying its expressions, which would compute these
     twice. It does not do so with the output of a generator; filters on other columns still pass.
+    The values are computed below that generator, in a projection, where they share common parts.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(values)))
+    helpers = list(free_names((f"_once_{at}" for at in range(len(columns))), df.columns).values())
+    values = F.struct(*(named(helper).alias(name) for helper, name in zip(helpers, columns)))
+    computed = df.withColumns(dict(zip(helpers, columns.values())))
+    return computed.select("*", F.inline(F.array(values))).drop(*helpers)
 
 
 def move_first(df: DataFrame, *names: str) -> DataFrame:
