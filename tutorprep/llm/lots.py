@@ -4,8 +4,11 @@ A Spark row for every word would be several times the size of the text. Instead
 into *lots* of a few megabytes. Each lot aggregates its own keys and sends them, packed in binary
 columns, to hash *buckets*; each bucket replies only about the keys that matter. Lots and buckets
 grow in number with the corpus, not in size, and a key that a third of all texts hold costs its
-bucket one entry per lot. The more buckets there are, the fewer keys share a row; from about a
-terabyte of text on each has its own, and the exchange costs what a plain join of the keys would.
+bucket one entry per lot.
+
+The more buckets there are, the fewer keys share a packet. Beyond ``DIRECT_LOTS`` lots, packets
+therefore go by way of relays, so that each sender has only the square root as many receivers. That
+costs a second shuffle and changes no result.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,11 @@ from tutorprep.llm.staging import settle
 from tutorprep.session import shuffle_partitions
 
 LOT_BYTES = 3 << 20
+DIRECT_LOTS = 1 << 15
+
 _ROW_BYTES = 64
-_PACKETS = "lot int, bucket int, keys binary, values binary"
+_PACKETS = "sender int, receiver int, keys binary, values binary"
+_REPLY_TYPES = (np.uint64, np.int64)
 
 
 class Keys(NamedTuple):
@@ -41,36 +48,95 @@ class Keys(NamedTuple):
         return self.tags.astype(np.uint64) ^ (self.buckets.astype(np.uint64) << 32)
 
 
-def _pack(addresses: np.ndarray, tags: np.ndarray, values: np.ndarray) -> list[pa.Array]:
-    """One row per address, with its tags and its values as raw bytes."""
-    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+def _pack(sender: int, receivers: np.ndarray, tags: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One packet per receiver, with its tags and its values as raw bytes."""
+    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     starts, _ = runs(narrow[order])
     bounds = np.append(starts, len(order))
 
     def binary(column: np.ndarray) -> pa.Array:
         offsets = (bounds * column.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column[order])]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column[order].view(np.uint8))]
         return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
-    return [pa.array(addresses[order[starts]], pa.int32()), binary(tags), binary(values)]
+    return pa.table(
+        {
+            "sender": np.full(len(starts), sender, np.int32),
+            "receiver": receivers[order[starts]].astype(np.int32),
+            "keys": binary(tags),
+            "values": binary(values),
+        }
+    )
 
 
-def _unpack(packets: pa.Table, sender: str, types: tuple[type, type]) -> list[np.ndarray]:
+def _unpack(packets: pa.Table, types: tuple[DTypeLike, DTypeLike]) -> list[np.ndarray]:
     """The sender, tag and value of every entry."""
     tags, values = packets["keys"].to_pylist(), packets["values"].to_pylist()
     counts = np.array([len(packet) for packet in tags], np.int64) // np.dtype(types[0]).itemsize
     return [
-        np.repeat(packets[sender].to_numpy(), counts),
+        np.repeat(packets["sender"].to_numpy(), counts),
         np.frombuffer(b"".join(tags), types[0]),
         np.frombuffer(b"".join(values), types[1]),
     ]
 
 
+class _Route(NamedTuple):
+    """How tags and values of some ``types`` travel, on a grid of addresses ``width`` columns wide.
+
+    An entry goes along its sender's column to a relay in its receiver's row, and then along that
+    row. It carries the one coordinate that its packet does not tell. One column needs no relays.
+    """
+
+    width: int
+    types: tuple[DTypeLike, DTypeLike]
+
+    def send(
+        self, sender: int, receivers: np.ndarray, tags: np.ndarray, values: np.ndarray
+    ) -> pa.Table:
+        tags, values = (own.astype(kind) for own, kind in zip((tags, values), self.types))
+        if self.width == 1:
+            return _pack(sender, receivers, tags, values)
+        columns = receivers % self.width
+        relays = receivers - columns + sender % self.width
+        return _pack(sender, relays, tags, self._labelled(values, columns))
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        def relay(key, packets):
+            address = key[0].as_py()
+            senders, tags, values, columns = self._open(packets)
+            labelled = self._labelled(values, senders // self.width)
+            return _pack(address, address - address % self.width + columns, tags, labelled)
+
+        if self.width == 1:
+            return packets
+        return packets.groupBy("receiver").applyInArrow(relay, _PACKETS)
+
+    def receive(self, packets: pa.Table) -> list[np.ndarray]:
+        """The first sender, the tag and the value of every entry."""
+        if self.width == 1:
+            return _unpack(packets, self.types)
+        relays, tags, values, rows = self._open(packets)
+        return [rows * self.width + relays % self.width, tags, values]
+
+    @property
+    def _labelled_type(self) -> np.dtype:
+        return np.dtype([("value", self.types[1]), ("coordinate", np.uint16)])
+
+    def _labelled(self, values: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
+        return np.asarray(np.rec.fromarrays([values, coordinates], self._labelled_type))
+
+    def _open(self, packets: pa.Table) -> list[np.ndarray]:
+        senders, tags, labelled = _unpack(packets, (self.types[0], self._labelled_type))
+        return [senders, tags, labelled["value"], labelled["coordinate"].astype(np.int32)]
+
+
 class Lot:
-    """What a task sees of one lot: its rows, and the replies that it got in an exchange."""
+    """What a task sees of one lot: its rows, and the buckets, tags and values of its replies."""
 
-    def __init__(self, number: int, rows: pa.Table, n_buckets: int, replies: pa.Table | None):
+    def __init__(
+        self, number: int, rows: pa.Table, n_buckets: int, replies: list[np.ndarray] | None
+    ):
         self.number, self.rows, self._n_buckets, self._replies = number, rows, n_buckets, replies
 
     def keys(self, hashes: np.ndarray, tags: np.ndarray | None = None) -> Keys:
@@ -80,9 +146,9 @@ class Lot:
 
     def replies_to(self, keys: Keys, default: int) -> np.ndarray:
         """The reply about each key, or ``default`` where there was none."""
-        if not self._replies.num_rows:
+        buckets, tags, values = self._replies
+        if not len(values):
             return np.full(len(keys.tags), default, np.int64)
-        buckets, tags, values = _unpack(self._replies, "bucket", (np.uint64, np.int64))
         known, wanted = Keys(buckets, tags).joined(), keys.joined()
         order = np.argsort(known)
         at = order[np.searchsorted(known[order], wanted).clip(max=len(known) - 1)]
@@ -96,6 +162,7 @@ class Lots:
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
         total = texts.agg(F.sum(size)).first()[0] or 0
         self.count = max(math.ceil(total / LOT_BYTES), shuffle_partitions(texts.sparkSession))
+        self._width = math.isqrt(self.count) + 1 if self.count > DIRECT_LOTS else 1
         lot = F.pmod(F.xxhash64(*texts.columns), F.lit(self.count)).cast("int")
         self._lots = texts.withColumn("lot", lot).groupBy("lot")
 
@@ -103,13 +170,13 @@ class Lots:
         self, work: Callable[[Lot], pa.Table], schema: str, replies: DataFrame | None = None
     ) -> DataFrame:
         """Run ``work`` on every lot, together with the ``replies`` of an earlier exchange."""
-        count = self.count
+        count, back = self.count, _Route(self._width, _REPLY_TYPES)
         if replies is None:
             return self._lots.applyInArrow(
                 lambda key, rows: work(Lot(key[0].as_py(), rows, count, None)), schema
             )
-        return self._lots.cogroup(replies.groupBy("lot")).applyInArrow(
-            lambda key, rows, got: work(Lot(key[0].as_py(), rows, count, got)), schema
+        return self._lots.cogroup(replies.groupBy("receiver")).applyInArrow(
+            lambda key, rows, got: work(Lot(key[0].as_py(), rows, count, back.receive(got))), schema
         )
 
     def exchange(
@@ -125,23 +192,18 @@ class Lots:
         ``answer`` gets a bucket's values ordered by key, with the start and length of each key's
         run. It gives, for every value, whether its sender gets a reply, and the reply.
         """
+        there, back = _Route(self._width, types), _Route(self._width, _REPLY_TYPES)
 
         def send(lot: Lot) -> pa.Table:
             keys, values = ask(lot)
-            buckets, tags, values = _pack(keys.buckets, keys.tags, values.astype(types[1]))
-            lots = pa.array(np.full(len(buckets), lot.number, np.int32))
-            return pa.table({"lot": lots, "bucket": buckets, "keys": tags, "values": values})
+            return there.send(lot.number, keys.buckets, keys.tags, values)
 
         def reply(key, packets):
-            senders, tags, values = _unpack(packets, "lot", types)
+            senders, tags, values = there.receive(packets)
             order = np.argsort(tags)
             wanted, answers = answer(values[order], *runs(tags[order]))
             chosen = order[wanted]
-            lots, tags, values = _pack(
-                senders[chosen], tags[chosen].astype(np.uint64), answers[wanted].astype(np.int64)
-            )
-            buckets = pa.array(np.full(len(lots), key[0].as_py(), np.int32))
-            return pa.table({"lot": lots, "bucket": buckets, "keys": tags, "values": values})
+            return back.send(key[0].as_py(), senders[chosen], tags[chosen], answers[wanted])
 
-        sent = self.visit(send, _PACKETS, replies)
-        return settle(sent.groupBy("bucket").applyInArrow(reply, _PACKETS), "replies")
+        buckets = there.deliver(self.visit(send, _PACKETS, replies)).groupBy("receiver")
+        return settle(back.deliver(buckets.applyInArrow(reply, _PACKETS)), "replies")
