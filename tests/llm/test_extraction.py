@@ -70,6 +70,11 @@ def test_blocks_are_decoded_and_measured():
     assert first[:6] == (6, 0, 0, 0, 2, 0.5) and second[:6] == (2, 0.5, 6, 0, 0, 0)
 
 
+def test_what_a_browser_shows_in_place_of_media_is_no_text():
+    html = "<p>Watch <video>Your browser is too old.</video>this<canvas/> now.<audio>No.</p>End"
+    assert [text for text, _ in text_blocks(html)] == ["Watch this now.", "End"]
+
+
 def test_odd_pages(spark, tree):
     broken = [None, "", "<script>x", "<!--", "<div>" * 50_000, "<a b='" * 50_000, "</p>" * 50_000]
     assert extracted(spark, broken, tree) == [""] * len(broken)

@@ -29,6 +29,7 @@ FEATURES = (
 
 # Elements of HTML, by how they bear on the text.
 _UNSEEN = set("iframe noembed noframes noscript script style template textarea title".split())
+_EMBEDDED = set("audio canvas object svg video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = set("blockquote caption dd dt figcaption li p pre td th".split())
@@ -112,7 +113,7 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(naming)))
-    hides = tag == "svg" or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    hides = tag in _EMBEDDED or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     claims = {tag, *names} if tag in _CONTAINERS else set()
     element = _Element(
         tag,
@@ -190,7 +191,7 @@ class _Flattener:
                 self.end_block()
             self.add_text(" ")
             self._after_break = True
-        elif tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
+        elif tag not in _VOID and not (tag in _EMBEDDED and attributes.endswith("/")):
             element = _child(self._open[-1], tag, attributes)
             element.first_block = len(self.blocks)
             self._open.append(element)
