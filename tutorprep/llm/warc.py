@@ -6,7 +6,6 @@ that is lost or repeated leaves no half-written archive behind.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import zlib
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tutorprep.llm.gzip_members import MAGIC, VERIFIED_BYTES, Members, write_members
 from tutorprep.operators.joins import lookup
 from tutorprep.workspace import stage
 
@@ -27,7 +27,8 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 # The standard's name for a revisit whose payload equals an earlier one.
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_GZIP_MAGIC = b"\x1f\x8b"
+_STRAY_TEXT = {"record_type": DAMAGED, "head": "There is text between the records"}
+_SPOILED_MEMBER = {"record_type": DAMAGED, "head": "A gzip member is spoiled or cut short"}
 _BATCH_BYTES = 4 << 20
 _RECORD = pa.schema(
     [
@@ -113,10 +114,14 @@ def page_records(
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
-    """Write the arrays in the column ``records`` as gzipped archives, into a new folder."""
-    writer = records.select(F.explode("records")).write
-    writer = writer.option("maxRecordsPerFile", records_per_file)
-    writer.option("zlib.compress.level", "BEST_SPEED").text(folder, "gzip", lineSep="\r\n\r\n")
+    """Write the arrays in the column ``records`` as ``.warc.gz`` archives, into a new folder.
+
+    Each record is gzipped by itself, as the standard advises: an index can then point to it, and
+    damage to it spares the others. Null arrays and null records are left out.
+    """
+    each = records.select(F.explode("records").alias("record")).dropna()
+    closed = F.concat("record", F.lit("\r\n\r\n"))
+    write_members(each, closed, folder, ".warc.gz", records_per_file)
 
 
 def _read_record(stream: BinaryIO) -> dict:
@@ -154,24 +159,35 @@ def _read_record(stream: BinaryIO) -> dict:
     }
 
 
+def _read_stream(stream: BinaryIO) -> Iterator[dict]:
+    """The records, and a report for each one that is unreadable and each stray line."""
+    for line in stream:
+        try:
+            if line.startswith(b"WARC/"):
+                yield _read_record(stream)
+            elif line.strip():
+                yield _STRAY_TEXT
+        except ValueError as error:
+            yield {"record_type": DAMAGED, "head": str(error)}
+
+
+def _read_members(members: Members) -> Iterator[dict]:
+    while True:
+        try:
+            yield from _read_stream(io.BufferedReader(members, VERIFIED_BYTES))
+            return
+        except (EOFError, zlib.error):
+            yield _SPOILED_MEMBER
+            members = members.after_damage()
+
+
 def _read_archive(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    is_lost = False
-    try:
-        for line in stream:
-            try:
-                if line.startswith(b"WARC/"):
-                    is_lost = False
-                    yield _read_record(stream)
-                elif line.strip() and not is_lost:
-                    raise ValueError("There is text between the records")
-            except ValueError as error:
-                is_lost = True
-                yield {"record_type": DAMAGED, "head": str(error)}
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield {"record_type": DAMAGED, "head": str(error)}
+    """What lies between a damaged place and the next record is not reported again."""
+    is_gzipped, is_lost = content.startswith(MAGIC), False
+    for row in _read_members(Members(content)) if is_gzipped else _read_stream(io.BytesIO(content)):
+        if not (is_lost and row in (_STRAY_TEXT, _SPOILED_MEMBER)):
+            yield row
+        is_lost = row["record_type"] == DAMAGED
 
 
 def _read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +209,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``head`` has the HTTP headers, or the fields of a metadata record. ``payload`` is what follows,
     as it is stored, and its size and SHA-256 are computed from the bytes read. Whatever cannot be
     read gives a row of type ``damaged`` with the reason in ``head``, and reading goes on with the
-    next record. A task holds one compressed file at a time, which may have up to 2 GB.
+    next record or gzip member. A task holds one compressed file at a time, of up to 2 GB.
     """
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
     return archives.mapInArrow(_read_partition, from_arrow_schema(_RECORD))
