@@ -20,11 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tutorprep.llm.arrays import runs
 from tutorprep.llm.staging import settle
+from tutorprep.operators.joins import keep_keys, lookup
 from tutorprep.session import shuffle_partitions
 
 LOT_BYTES = 3 << 20
@@ -155,12 +156,39 @@ class Lot:
         return np.where(known[at] == wanted, values[at], default)
 
 
+def _total_bytes() -> Column:
+    return F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)
+
+
+def once_per_crowd(texts: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` to only one row of each crowd, and give its result to all rows of the crowd.
+
+    A crowd is a set of equal rows that outweighs a lot; no hash can deal it out. ``work`` must give
+    a row for each row that it gets, and hand on their extra column ``crowd``.
+    """
+    keyed = texts.withColumn("key", F.xxhash64(*texts.columns))
+    weights = keyed.groupBy("key").agg(_total_bytes().alias("bytes"), F.count("*").alias("n_rows"))
+    heavy = settle(weights.where((F.col("bytes") > LOT_BYTES) & (F.col("n_rows") > 1)), "heavy")
+    if heavy.isEmpty():
+        return work(texts.withColumn("crowd", F.lit(None).cast("long"))).drop("crowd")
+
+    crowds = keep_keys(keyed, "key", heavy).drop("key").distinct()
+    crowds = settle(crowds.withColumn("crowd", F.monotonically_increasing_id()), "crowds")
+    marked = lookup(texts, crowds, texts.columns, match_nulls=True)
+    is_alone = F.col("crowd").isNull()
+    done = settle(work(marked.where(is_alone).union(crowds)), "once-per-crowd")
+    copies = lookup(marked.where(~is_alone).select("crowd"), done, ["crowd"], "inner")
+    return done.where(is_alone).unionByName(copies).drop("crowd")
+
+
 class Lots:
-    """The rows of a table with a ``text`` column, dealt by hash into lots of about equal size."""
+    """The rows of a table with a ``text`` column, dealt by hash into lots of about equal size.
+
+    Equal rows share a lot; see ``once_per_crowd`` for tables that may have very many of them.
+    """
 
     def __init__(self, texts: DataFrame):
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-        total = texts.agg(F.sum(size)).first()[0] or 0
+        total = texts.agg(_total_bytes()).first()[0] or 0
         self.count = max(math.ceil(total / LOT_BYTES), shuffle_partitions(texts.sparkSession))
         self._width = math.isqrt(self.count) + 1 if self.count > DIRECT_LOTS else 1
         lot = F.pmod(F.xxhash64(*texts.columns), F.lit(self.count)).cast("int")

@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorprep.llm.arrays import covered, runs
-from tutorprep.llm.lots import Keys, Lot, Lots
+from tutorprep.llm.lots import Keys, Lot, Lots, once_per_crowd
 from tutorprep.llm.words import Words
 
 _IS_BLOCK, _IS_REPEATED = 1, 2
 _LAST_ID = np.iinfo(np.int64).max
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
-    "repeats array<struct<first_word: long, n_words: long, source_id: long>>"
+    "repeats array<struct<first_word: long, n_words: long, source_id: long>>, crowd long"
 )
 
 
@@ -125,10 +125,19 @@ def _cut(width: int, lot: Lot) -> pa.Table:
             "n_words": words.counts,
             "n_removed": np.bincount(words.owners[removed], minlength=len(words.counts)),
             "repeats": _chained(words, starts[is_repeat], sources[is_repeat], width),
+            "crowd": lot.rows["crowd"],
         }
     )
 
 
+def _remove(width: int, texts: DataFrame) -> DataFrame:
+    block, lots = (width + 1) // 2, Lots(texts)
+    anchors = lots.exchange(partial(_probes, block), _anchors, (np.uint32, np.uint8))
+    extend = partial(_extensions, block, width)
+    sources = lots.exchange(extend, _sources, (np.uint64, np.int64), anchors)
+    return lots.visit(partial(_cut, width), _RESULT, sources)
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """Cut out each run of ``min_words`` or more words that a smaller ``doc_id`` also has.
 
@@ -142,9 +151,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    block = (min_words + 1) // 2
-    lots = Lots(docs.select(F.col("doc_id").cast("long"), "text"))
-    anchors = lots.exchange(partial(_probes, block), _anchors, (np.uint32, np.uint8))
-    extend = partial(_extensions, block, min_words)
-    sources = lots.exchange(extend, _sources, (np.uint64, np.int64), anchors)
-    return lots.visit(partial(_cut, min_words), _RESULT, sources)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return once_per_crowd(texts, partial(_remove, min_words))
