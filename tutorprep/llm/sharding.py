@@ -73,6 +73,14 @@ def _split_level(units: DataFrame, scales: Sequence[float]) -> DataFrame:
     return settle(whole.union(divided).withColumns(halves).select(units.columns), "kd-level")
 
 
+def _divide_heavy_units(rows: DataFrame, divider: str, most_bytes: float) -> DataFrame:
+    """The rows of a ``unit`` move together. Make one unit per ``divider`` of those too heavy."""
+    weights = rows.groupBy("unit").agg(F.sum("size").alias("weight"))
+    heavy = settle(weights.where(F.col("weight") > most_bytes), "kd-heavy")
+    unit = F.xxhash64("unit", F.when(F.col("is_heavy"), F.col(divider)))
+    return flag_keys(rows, "unit", heavy, "is_heavy").withColumn("unit", unit).drop("is_heavy")
+
+
 def _assign(
     docs: DataFrame, dimensions: Sequence[Column], n_shards: int | None, target_bytes: int
 ) -> DataFrame:
@@ -85,6 +93,7 @@ def _assign(
         F.crc32(data).alias("text_crc32"),
         point.alias("point"),
         F.xxhash64(data).alias("group"),
+        F.monotonically_increasing_id().alias("serial"),
     )
     rows = settle(rows.withColumn("group", F.xxhash64("group", "point")), "kd-rows")
     total, largest, widths = rows.agg(F.sum("size"), F.max("size"), _widths(len(numbers))).first()
@@ -93,9 +102,9 @@ def _assign(
         raise ValueError(f"{n_shards} shards are asked for; there can be 1 to {MAX_SHARDS}")
 
     whole_bytes = max(largest or 0, (total or 0) / n_shards * _WHOLE_GROUP_SHARE)
-    groups = rows.groupBy("group").agg(F.sum("size").alias("weight"))
-    rows = flag_keys(rows, "group", groups.where(F.col("weight") > whole_bytes), "is_heavy")
-    rows = rows.withColumn("unit", F.xxhash64("group", F.when(F.col("is_heavy"), F.col("doc_id"))))
+    rows = rows.withColumn("unit", F.col("group"))
+    for divider in ("doc_id", "serial"):
+        rows = _divide_heavy_units(rows, divider, whole_bytes)
     units = rows.groupBy("group", "unit", "point").agg(F.sum("size").alias("weight"))
     units = settle(units.withColumns({"shard": F.lit(0), "span": F.lit(n_shards)}), "kd-level")
     for _ in range((n_shards - 1).bit_length()):
@@ -125,8 +134,9 @@ def assign_shards(
     gapless from 0 in the order of ``doc_id``. Other columns are ignored.
 
     Equal texts with equal metadata share a shard, unless they outweigh both the largest document
-    and a hundredth of a shard; then they are divided by ``doc_id``. Other ties are broken by a hash
-    of the text. With very few documents, shards may stay empty.
+    and a hundredth of a shard; then they are divided by ``doc_id``, and row by row if one
+    ``doc_id`` is still too heavy. Other ties are broken by a hash of the text. With very few
+    documents, shards may stay empty.
     """
     chosen = dimensions or text_dimensions()
     return only_result(
