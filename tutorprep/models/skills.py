@@ -4,111 +4,222 @@ After Cen, Koedinger and Junker, "Learning Factors Analysis" (2006). The log odd
 right at the first try are ``ability + ease + gain * ln(1 + earlier steps with the skill)``, with an
 ability per student, an ease and a gain per skill, and a standard normal prior on all of them.
 
-Skills and students take Newton steps in turn. All skill models share each pass, and the
-coefficients stay in tables.
+The steps are grouped by student once. Each pass then finds the students' abilities where their
+rows lie, and shuffles only a few sums per skill. All skill models share each pass. A very long
+history is spread over several rows, and its ability is broadcast like the skills' coefficients.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tutorprep.functions.values import translate
 from tutorprep.operators.joins import lookup
-from tutorprep.operators.rows import keep_equal, union_all
+from tutorprep.operators.ordering import with_row_id
+from tutorprep.operators.rows import branch_rows, union_all
 from tutorprep.operators.scan import OrderedScan
 from tutorprep.operators.splitting import split_by_group
+from tutorprep.session import partitions_for
 from tutorprep.sources.tables import small_table
-from tutorprep.workspace import cached, stage
+from tutorprep.workspace import stage
 
 MAX_STEP = 1.5
+MOVES_REMEMBERED = 10
+PIECE_STEPS = 25_000
+STEPS_IN_MEMORY = 100_000
 
-_STUDENT = ["skill_model", "student_id"]
-_SKILL = ["skill_model", "skill"]
+_STUDENT = ["model_no", "student_id"]
+_SKILL = ["model_no", "skill"]
+_COEFFICIENTS = ["ease", "gain"]
+_SUMS = ("n_steps", "loss", "by_ease", "by_gain", "ee", "eg", "gg")
+_STUDENT_SUMS = ("n_students", "abilities", "penalty")
 
 
-def _first_tries(steps: DataFrame, skill_models: Sequence[str]) -> DataFrame:
-    """One row per step and skill model, with its ``skill``, ``practice`` and ``success``."""
+def _runs(steps: DataFrame, skill_models: Sequence[str], piece_steps: int) -> DataFrame:
+    """A student's consecutive steps with one skill, reduced to all that the loss depends on."""
     order_by = ["first_minute", "first_row_id"]
-    skills = F.map_from_arrays(F.lit(list(skill_models)), F.array(*skill_models))
-    success = (F.col("first_action") == "CORRECT").cast("int").alias("success")
-    tries = stage(steps, "steps").select(
-        "split_name", "student_id", *order_by, success, F.explode(skills).alias(*_SKILL)
-    )
-    scan = OrderedScan(tries)
-    practice = F.ln(scan.over([*_STUDENT, "skill"], order_by).running_count())
-    return stage(scan.with_columns({"practice": practice}).drop(*order_by), "first-tries")
-
-
-def _predicted(tries: DataFrame, students: DataFrame, skills: DataFrame) -> DataFrame:
-    """The tries with their coefficients, of which unknown ones are 0, and how well these fit."""
-    rows = lookup(tries, students.select(*_STUDENT, "ability"), _STUDENT)
-    rows = lookup(rows, skills.select(*_SKILL, "ease", "gain"), _SKILL, match_nulls=True)
-    return rows.fillna(0.0, ["ability", "ease", "gain"]).selectExpr(
-        "*",
-        "ability + ease + gain * practice AS log_odds",
-        "1 / (1 + exp(-log_odds)) AS chance",
-        "success - chance AS surprise",
-        "chance * (1 - chance) AS variance",
-        "log1p(exp(log_odds)) - success * log_odds AS loss",
+    skills = F.posexplode(F.array(*skill_models)).alias(*_SKILL)
+    scan = OrderedScan(steps.select("is_cv", "student_id", *order_by, "success", skills))
+    tries = scan.with_columns({"turn": scan.over([*_STUDENT, "skill"], order_by).running_count()})
+    piece = F.floor(F.col("turn") / piece_steps).alias("piece")
+    runs = tries.groupBy("is_cv", *_STUDENT, "skill", piece).agg(
+        F.min("turn").alias("first_turn"),
+        F.count("*").alias("n_steps"),
+        F.sum("success").alias("n_right"),
+        F.sum(F.col("success") * F.ln("turn")).alias("right_practice"),
     )
+    return stage(runs, "runs")
 
 
-def _share_to_take(length: Column) -> Column:
-    return MAX_STEP / F.greatest(length, F.lit(MAX_STEP))
-
-
-def _improved_skills(predicted: DataFrame) -> DataFrame:
-    """Each skill after a Newton step on its two coefficients, with the expected ``progress``."""
-    sums = [
-        "sum(surprise) - ease AS by_ease",
-        "sum(surprise * practice) - gain AS by_gain",
-        "sum(variance) + 1 AS ee",
-        "sum(variance * practice) AS eg",
-        "sum(variance * practice * practice) + 1 AS gg",
-        "max(practice) AS most_practice",
-    ]
-    skills = predicted.groupBy(*_SKILL, "ease", "gain").agg(*map(F.expr, sums))
-    ease = F.expr("(gg * by_ease - eg * by_gain) / (ee * gg - eg * eg)")
-    gain = F.expr("(ee * by_gain - eg * by_ease) / (ee * gg - eg * eg)")
-    share = _share_to_take(F.greatest(F.abs(ease), F.abs(ease + gain * F.col("most_practice"))))
-    return skills.select(
-        *_SKILL,
-        (F.col("ease") + share * ease).alias("ease"),
-        (F.col("gain") + share * gain).alias("gain"),
-        ((ease * F.col("by_ease") + gain * F.col("by_gain")) / 2).alias("progress"),
-    )
+def _histories(
+    steps: DataFrame, skill_models: Sequence[str], piece_steps: int
+) -> tuple[DataFrame, pd.DataFrame]:
+    """The ``runs`` of each student and model, and the terms whose coefficients rows share.
 
+    A term is a skill or, with no ``last_turn``, the ability of a student who has several rows.
+    """
+    runs = _runs(steps, skill_models, piece_steps)
+    sizes = steps.groupBy("student_id").agg(F.ceil(F.count("*") / piece_steps).alias("n_parts"))
+    model_no = F.explode(F.lit(list(range(len(skill_models)))))
+    long = sizes.where("n_parts > 1").withColumn("model_no", model_no)
+    skills = runs.groupBy(*_SKILL).agg(F.expr("max(first_turn + n_steps - 1) AS last_turn"))
+    terms = with_row_id(stage(union_all([skills, long]), "terms"), [*_SKILL, "student_id"], "no")
 
-def _improved_students(predicted: DataFrame) -> DataFrame:
-    slope = F.sum("surprise") - F.col("ability")
-    step = slope / (F.sum("variance") + 1)
-    students = predicted.groupBy(*_STUDENT, "ability").agg(
-        (F.col("ability") + _share_to_take(F.abs(step)) * step).alias("improved"),
-        (step * slope / 2).alias("progress"),
-        F.sum("loss").alias("loss"),
+    skills = terms.where("n_parts IS NULL").selectExpr(*_SKILL, "no AS skill_no")
+    long = terms.where("n_parts > 1").selectExpr(*_STUDENT, "n_parts", "no AS ability_no")
+    numbered = lookup(lookup(runs, skills, _SKILL, match_nulls=True), long, _STUDENT)
+    run = F.struct("skill_no", "first_turn", "n_steps", "n_right", "right_practice")
+    histories = (
+        numbered.withColumn("part", F.pmod(F.xxhash64("skill_no", "piece"), "n_parts"))
+        .repartition(partitions_for(runs, runs.count()), *_STUDENT, "part")
+        .groupBy("is_cv", *_STUDENT, "part", "ability_no")
+        .agg(F.sum("n_steps").alias("n_steps"), F.collect_list(run).alias("runs"))
+        .drop("student_id", "part")
+        .fillna(-1, ["ability_no"])
     )
-    return students.drop("ability").withColumnRenamed("improved", "ability")
+    known = terms.select("no", "model_no", "last_turn").toArrow().sort_by("no").to_pandas()
+    return stage(histories, "histories"), known.assign(ease=0.0, gain=0.0)
+
+
+def _evaluate(
+    histories: DataFrame, terms: pd.DataFrame, n_models: int, fit_abilities: bool = True
+) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """One pass: the sums of each term and of each model, with students at their best ability."""
+    n_terms, names = len(terms), [*_SUMS, *_STUDENT_SUMS]
+    shared = histories.sparkSession.sparkContext.broadcast(terms[["ease", "gain"]].to_numpy().T)
+
+    def add_up(rows: pa.RecordBatch, sums: np.ndarray) -> None:
+        (ease, gain), runs = shared.value, rows["runs"]
+        skill, first, n, right, right_practice = map(np.asarray, runs.flatten().flatten())
+        owner = np.repeat(np.arange(len(rows)), runs.value_lengths())
+        starts = np.cumsum(n) - n
+        practice = np.log(np.arange(n.sum()) + np.repeat(first - starts, n))
+        of_skill = np.repeat(ease[skill], n) + np.repeat(gain[skill], n) * practice
+
+        ability_no, n_steps = np.asarray(rows["ability_no"]), np.asarray(rows["n_steps"])
+        is_whole, borders = ability_no < 0, np.cumsum(n_steps) - n_steps
+        ability, n_right = np.where(is_whole, 0.0, ease[ability_no]), np.bincount(owner, right)
+        against, step, reach = np.exp(-of_skill), 0.0, MAX_STEP
+        while True:
+            chance = 1 / (1 + against * np.repeat(np.exp(-ability), n_steps))
+            variance = chance * (1 - chance)
+            slope = n_right - np.add.reduceat(chance, borders) - ability
+            wanted = is_whole * slope / (np.add.reduceat(variance, borders) + 1)
+            if not (fit_abilities and np.abs(wanted).max() > 1e-7):
+                break
+            # Halving the reach at every turn keeps Newton's method from going round in circles.
+            reach = np.where(wanted * step < 0, reach / 2, reach)
+            step = np.clip(wanted, -reach, reach)
+            ability += step
+
+        def per_run(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, starts)
+
+        loss = per_run(np.logaddexp(0, of_skill + np.repeat(ability, n_steps)))
+        loss -= right * (ability[owner] + ease[skill]) + right_practice * gain[skill]
+        slopes = right - per_run(chance), right_practice - per_run(chance * practice)
+        curvatures = (per_run(variance * practice**power) for power in range(3))
+        model, in_parts = n_terms + np.asarray(rows["model_no"]), ~is_whole[owner]
+        for total, values in zip(sums, [n.astype(float), loss, *slopes, *curvatures]):
+            np.add.at(total, skill, values)
+            np.add.at(total, model[owner], values)
+            np.add.at(total, ability_no[owner[in_parts]], values[in_parts])
+        for total, values in zip(sums[len(_SUMS) :], [1.0, ability, ability**2 / 2]):
+            np.add.at(total, model, is_whole * values)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), n_terms + n_models))
+        for batch in batches:
+            lots = np.cumsum(batch["n_steps"]) // STEPS_IN_MEMORY
+            for start, size in zip(*np.unique(lots, return_index=True, return_counts=True)[1:]):
+                add_up(batch.slice(start, size), sums)
+        (met,) = sums[0].nonzero()
+        yield pa.record_batch([met, *sums[:, met]], names=["no", *names])
+
+    schema = ", ".join(["no bigint", *(f"{name} double" for name in names)])
+    totals = histories.mapInArrow(partial_sums, schema).groupBy("no").sum(*names).toDF("no", *names)
+    found = totals.toArrow().to_pandas().set_index("no")
+    shared.destroy()
+    found = found.reindex(range(n_terms + n_models), fill_value=0.0)
+    return found.iloc[:n_terms], found.iloc[n_terms:].reset_index(drop=True)
 
 
-def _fit(tries: DataFrame, tolerance: float, max_passes: int) -> tuple[DataFrame, DataFrame]:
-    students = tries.limit(0).select(*_STUDENT, F.lit(0.0).alias("ability"))
-    skills = tries.limit(0).select(*_SKILL, F.lit(0.0).alias("ease"), F.lit(0.0).alias("gain"))
+def _slopes(terms: pd.DataFrame, sums: pd.DataFrame) -> np.ndarray:
+    """How fast the objective falls with each term's ease, and with its gain."""
+    has_gain = terms.last_turn.notna()
+    return np.array([sums.by_ease - terms.ease, has_gain * (sums.by_gain - terms.gain)])
+
+
+class _Descent:
+    """The search for one model's minimum: L-BFGS, starting from each term's own curvature."""
+
+    def __init__(self, tolerance: float):
+        self.is_done = False
+        self._tolerance = tolerance
+        self._moves: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=MOVES_REMEMBERED)
+        self._best: np.ndarray | None = None
+        self._slopes: np.ndarray | None = None
+        self._objective, self._reach = np.inf, MAX_STEP
+
+    def advance(self, terms: pd.DataFrame, sums: pd.DataFrame, model: pd.Series) -> np.ndarray:
+        """The eases and gains to try next, given a pass at those in ``terms``."""
+        trial, slopes = terms[_COEFFICIENTS].to_numpy().T, _slopes(terms, sums)
+        most_practice = np.log(terms.last_turn.fillna(1).to_numpy())
+
+        def length(step: np.ndarray) -> float:
+            return np.abs([step[0], step[0] + step[1] * most_practice]).max(initial=1e-12)
+
+        if self._best is not None and np.vdot(trial - self._best, self._slopes - slopes) > 0:
+            self._moves.append((trial - self._best, self._slopes - slopes))
+        if model.objective <= self._objective:
+            self._best, self._slopes = trial, slopes
+            self._objective, self._reach = model.objective, MAX_STEP
+        else:
+            self._reach = length(trial - self._best) / 2
+        step = self._direction(terms.last_turn.notna().to_numpy(), sums, model.n_students)
+        self.is_done = np.vdot(step, self._slopes) / 2 <= self._tolerance * model.loss
+        return self._best + step * min(1.0, self._reach / length(step))
+
+    def _direction(self, is_skill: np.ndarray, sums: pd.DataFrame, n_students: int) -> np.ndarray:
+        slopes, weights = self._slopes, []
+        for move, change in reversed(self._moves):
+            weights.append(np.vdot(move, slopes) / np.vdot(move, change))
+            slopes = slopes - weights[-1] * change
+        ee, eg, gg = np.array([sums.ee + 1, is_skill * sums.eg, sums.gg + 1])
+        step = np.array([gg * slopes[0] - eg * slopes[1], ee * slopes[1] - eg * slopes[0]])
+        step /= ee * gg - eg * eg
+        # Moving an amount from all abilities to all eases changes no chance, so only the prior
+        # resists it.
+        shift = (sums.n_steps.to_numpy() > 0) * np.where(is_skill, 1, -1)
+        step[0] += shift * (shift @ slopes[0]) / max(shift @ shift + n_students, 1)
+        for (move, change), weight in zip(self._moves, reversed(weights)):
+            step += move * (weight - np.vdot(change, step) / np.vdot(move, change))
+        return step
+
+
+def _fit(
+    histories: DataFrame, terms: pd.DataFrame, n_models: int, tolerance: float, max_passes: int
+) -> pd.DataFrame:
+    """Fit ``terms`` in place, and give each model's ``n_skills``, ``n_steps`` and ``objective``."""
+    searches = {number: _Descent(tolerance) for number in range(n_models)}
     for _ in range(max_passes):
-        skills = stage(_improved_skills(_predicted(tries, students, skills)), "skills")
-        students = stage(_improved_students(_predicted(tries, students, skills)), "abilities")
-        # Moving an amount from all eases to all abilities changes no chance, so that amount can be
-        # set at once to what the prior prefers.
-        excess = (F.sum("ease") - F.sum("ability")) / F.count("*")
-        is_done = F.sum("progress") <= tolerance * F.sum("loss")
-        models = union_all([students, skills]).groupBy("skill_model").agg(excess, is_done).collect()
-        shift = translate(F.col("skill_model"), {name: amount for name, amount, _ in models}, 0.0)
-        students = students.withColumn("ability", F.col("ability") + shift)
-        skills = skills.withColumn("ease", F.col("ease") - shift)
-        if all(done for *_, done in models):
-            return students, skills
+        sums, models = _evaluate(histories, terms, n_models)
+        squares = np.bincount(terms.model_no, terms.ease**2 + terms.gain**2, n_models)
+        models = models.assign(objective=models.loss + models.penalty + squares / 2)
+        if all(search.is_done for search in searches.values()):
+            is_skill = (sums.n_steps > 0) & terms.last_turn.notna()
+            return models.assign(n_skills=np.bincount(terms.model_no, is_skill, n_models))
+        for number, search in searches.items():
+            if not search.is_done:
+                own = terms.model_no == number
+                trial = search.advance(terms[own], sums[own], models.iloc[number])
+                terms.loc[own, _COEFFICIENTS] = trial.T
     raise RuntimeError(f"The skill models did not converge in {max_passes} passes")
 
 
@@ -118,6 +229,7 @@ def compare_skill_models(
     skill_models: Sequence[str],
     tolerance: float = 1e-6,
     max_passes: int = 500,
+    piece_steps: int = PIECE_STEPS,
 ) -> DataFrame:
     """Fit a model for each of these columns of ``student_steps`` on cv, and test it on dev.
 
@@ -126,19 +238,20 @@ def compare_skill_models(
     fit ends when a pass gains less than ``tolerance`` of the loss.
     """
     assigned = split_by_group(steps, "student_id", assignments).where("split_name <> 'test'")
-    tries = _first_tries(assigned, skill_models)
-    with cached(keep_equal(tries, "split_name", "cv")) as training:
-        students, skills = _fit(training, tolerance, max_passes)
-    evidence = [
-        _predicted(tries, students, skills).select("skill_model", "split_name", "loss"),
-        students.selectExpr("skill_model", "ability * ability / 2 AS penalty"),
-        skills.selectExpr("skill_model", "(ease * ease + gain * gain) / 2 AS penalty", "ease"),
-        small_table(steps.sparkSession, zip(skill_models), "skill_model string"),
-    ]
-    figures = [
-        "count(ease) AS n_skills",
-        "count_if(split_name = 'cv') AS n_steps",
-        "coalesce(sum(if(split_name = 'cv', loss, penalty)), 0D) AS objective",
-        "avg(if(split_name = 'dev', loss, NULL)) AS dev_log_loss",
-    ]
-    return union_all(evidence).groupBy("skill_model").agg(*map(F.expr, figures))
+    narrow = assigned.select(
+        (F.col("split_name") == "cv").alias("is_cv"),
+        (F.col("first_action") == "CORRECT").cast("int").alias("success"),
+        *("student_id", "first_minute", "first_row_id", *skill_models),
+    )
+    histories, terms = _histories(stage(narrow, "steps"), skill_models, piece_steps)
+    training, held_out = branch_rows(histories, "is_cv", True)
+    fits = _fit(training, terms, len(skill_models), tolerance, max_passes)
+    _, on_dev = _evaluate(held_out, terms, len(skill_models), fit_abilities=False)
+    dev_losses = (dev.loss / dev.n_steps if dev.n_steps else None for dev in on_dev.itertuples())
+    counts = map(int, fits.n_skills), map(int, fits.n_steps)
+    return small_table(
+        steps.sparkSession,
+        zip(skill_models, *counts, fits.objective, dev_losses),
+        "skill_model string, n_skills bigint, n_steps bigint, "
+        "objective double, dev_log_loss double",
+    )
