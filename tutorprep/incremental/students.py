@@ -14,7 +14,7 @@ from tutorprep.incremental.versions import (
     update_deliveries,
 )
 from tutorprep.operators.columns import select_as
-from tutorprep.operators.joins import exclude_keys, keep_keys
+from tutorprep.operators.joins import exclude_keys, screen_rows
 from tutorprep.operators.rows import keep_equal, require_non_null, union_all
 from tutorprep.operators.splitting import conflicting_splits, hash_split, settled_splits
 from tutorprep.plans.cleaning import clean_log
@@ -23,14 +23,24 @@ from tutorprep.plans.routing import route_log
 from tutorprep.sources.datasets import write_table
 from tutorprep.sources.keyed_table import KeyedTable
 from tutorprep.spec import TUTOR_LOG, LogSpec
+from tutorprep.workspace import stage
 
 
-def _current_demographics(deliveries: DataFrame, blocklist: DataFrame, spec: LogSpec) -> DataFrame:
-    """Only the transactions that were a survey answer in some version need to be merged."""
-    answered = clean_log(deliveries, blocklist, spec).survey
-    versions = route_log(keep_keys(deliveries, "transaction_id", answered), None, spec).select(
-        "transaction_id", *DELIVERY_COLUMNS, "route", "student_id", "selection", "input_text"
+def _survey_versions(deliveries: DataFrame, blocklist: DataFrame, spec: LogSpec) -> DataFrame:
+    """Only the transactions that were a survey answer in some version need to be merged.
+
+    The few others that pass the screen come with all their versions, and give no answer.
+    """
+    key, hashed = "transaction_id", F.xxhash64("transaction_id")
+    answered = clean_log(deliveries, None, spec).survey.select(hashed)
+    likely, _ = screen_rows(require_non_null(deliveries, [key]), hashed, answered)
+    versions = route_log(likely, blocklist, spec).select(
+        key, *DELIVERY_COLUMNS, "_is_base", "route", "student_id", "selection", "input_text"
     )
+    return stage(versions, "versions")
+
+
+def _current_demographics(versions: DataFrame, spec: LogSpec) -> DataFrame:
     survey = keep_equal(in_delivery_order(newest_versions(versions)), "route", "survey")
     return latest_demographics(survey, spec)
 
@@ -60,10 +70,12 @@ def refresh_demographics(
     student's answers, and withdrawing the newest answer brings back the one before.
     """
     table = KeyedTable(log.sparkSession, f"{folder}/students", ["student_id"])
-    base = base_deliveries(log)
-    table.upsert(BASE_LABEL, _current_demographics(base, blocklist, spec))
+    base = base_deliveries(log).withColumn("_is_base", F.lit(True))
+    later = update_deliveries(updates).withColumn("_is_base", F.lit(False))
+    versions = _survey_versions(base.unionByName(later), blocklist, spec)
+    table.upsert(BASE_LABEL, _current_demographics(versions.where("_is_base"), spec))
 
-    current = _current_demographics(base.unionByName(update_deliveries(updates)), blocklist, spec)
+    current = _current_demographics(versions, spec)
     report = write_table(_compare_students(table.read(), current), f"{folder}/reports/changes")
     renewed = report.where(F.col("change_kind").isin("inserted", "updated"))
     table.upsert(
