@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 
 from tutorprep import files
 from tutorprep.incremental.features import FeatureTable, feature_inputs
-from tutorprep.incremental.versions import (
-    BASE_LABEL,
-    base_deliveries,
-    merge_versions,
-    update_deliveries,
-)
+from tutorprep.incremental.versions import merge_versions, store_base, update_deliveries
 from tutorprep.models.outcome import OutcomeModel
 from tutorprep.operators.rows import keep_equal, union_all
 from tutorprep.operators.splitting import SPLIT_NAMES, conflicting_splits, split_by_group
@@ -160,7 +155,7 @@ def merge_cleaned(
     def read() -> DataFrame:
         return table.read().where("_kept").drop("_kept")
 
-    merge_versions(table, BASE_LABEL, cleaned(base_deliveries(log)))
+    store_base(table, log, cleaned)
     return StreamJob(cleaned(update_deliveries(updates)), folder, write_batch, read)
 
 
