@@ -67,6 +67,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         timeline=replace(order, sessions_nested=args.own_sessions),
         strict=args.strict,
         headers=spec.titles if args.display_headers else {},
+        compressed=args.gzip,
     )
     lists = _read_list(spark, args.blocklist), _read_list(spark, args.assignments)
     rest = *lists, args.out, options, args.resume
@@ -152,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         "--exact-time": "order attempts by their full time, not their minute",
         "--own-sessions": "keep navigation within each student's part of a session",
         "--display-headers": "write headers such as 'Anon Student Id' and 'Total PC'",
+        "--gzip": "write the datasets as .csv.gz files",
         "--strict": "fail on an invalid attempt instead of quarantining it",
         "--resume": "continue a stopped run, keeping the datasets that it completed",
     }

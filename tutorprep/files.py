@@ -35,6 +35,13 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(hadoop_path).getFileCount()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another path on the same file system."""
+    system, hadoop_path = locate(spark, path)
+    if not system.rename(hadoop_path, locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     system, hadoop_path = locate(spark, path)

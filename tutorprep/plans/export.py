@@ -18,20 +18,30 @@ from pyspark.sql import functions as F
 
 from tutorprep import files
 from tutorprep.functions.csv_text import NULL_MARKERS
+from tutorprep.functions.values import translate
 from tutorprep.operators.columns import encode_label, move_first, rename_columns
 from tutorprep.operators.ordering import sort_rows
 from tutorprep.operators.progress import BY_MINUTE, Timeline
 from tutorprep.operators.rows import keep_equal, union_all
-from tutorprep.operators.splitting import conflicting_splits, hash_split, split_by_group
+from tutorprep.operators.splitting import (
+    can_broadcast,
+    conflicting_splits,
+    hash_split,
+    split_by_group,
+)
 from tutorprep.plans.cleaning import clean_log
 from tutorprep.plans.demographics import invalid_ages
 from tutorprep.plans.features import AgePolicy, add_features, feature_keys, student_attributes
 from tutorprep.plans.validation import CheckedAttempts, validate_attempts
 from tutorprep.sources.datasets import (
+    GZIP,
+    PART,
     RUN_MARKER,
     in_few_files,
     read_csv,
+    with_places,
     write_csv,
+    write_divided_csv,
     write_indexed_csv,
     write_table,
 )
@@ -44,6 +54,11 @@ class Dataset(NamedTuple):
     engineered: bool
     split_name: str | None = None
 
+    @property
+    def whole(self) -> str:
+        """The name of the dataset that has all rows of this kind."""
+        return "data_engineered" if self.engineered else "data_cleaned"
+
 
 # The seven datasets by name. There is no cleaned test set.
 DATASETS = {
@@ -64,7 +79,7 @@ class ExportOptions:
     """See ``engineer_features`` for ``ages``, and ``validate_attempts`` for ``strict``.
 
     ``headers`` gives columns other names in the CSV files, as ``LogSpec.titles`` does, and the
-    ``unwritten`` columns stay out of them.
+    ``unwritten`` columns stay out of them. If ``compressed``, the parts are ``.csv.gz`` files.
     """
 
     spec: LogSpec = TUTOR_LOG
@@ -73,6 +88,8 @@ class ExportOptions:
     strict: bool = False
     headers: Mapping[str, str] = field(default_factory=dict)
     unwritten: tuple[str, ...] = ()
+    # A run is known by the repr of its options. This one changes no row, so a restart may differ.
+    compressed: bool = field(default=False, repr=False)
 
 
 class DatasetExport:
@@ -97,6 +114,7 @@ class DatasetExport:
         self._log = clean_log(log, blocklist, options.spec)
         self._assignments = assignments
         self.options = options
+        self._codec = GZIP if options.compressed else {}
         self._datasets = {name: DATASETS[name] for name in names}
         self._needs_features = any(dataset.engineered for dataset in self._datasets.values())
         self._needs_splits = any(dataset.split_name for dataset in self._datasets.values())
@@ -123,18 +141,24 @@ class DatasetExport:
 
         With ``resume``, the folder's latest run is continued: the datasets that it completed stay
         untouched. Partial ones, and those left from still earlier runs, are written again. The
-        inputs and the options must be those of that run; only the options can be checked.
+        inputs and the options must be those of that run; only the options can be checked. Splits
+        of a dataset that is complete are taken from its files, not worked out from the log again.
         """
         run = self._begin_run(resume)
         reused = [name for name in self._datasets if self._run_of(f"{self.out_dir}/{name}") == run]
         pending = [name for name in self._datasets if name not in reused]
-        if pending:
+        kinds: dict[str, list[str]] = {}
+        for name in pending:
+            kinds.setdefault(DATASETS[name].whole, []).append(name)
+        divisible = [] if "student_id" in self.options.unwritten else reused
+        if any(whole not in divisible for whole in kinds):
             self._write_side_tables()
-            kinds = [
-                [name for name in pending if DATASETS[name].engineered],
-                [name for name in pending if not DATASETS[name].engineered],
-            ]
-            self._together(partial(self._write_kind, kind, run) for kind in kinds if kind)
+        elif pending:
+            self._write_conflicts()
+        self._together(
+            partial(self._divide_whole if whole in divisible else self._write_kind, names, run)
+            for whole, names in kinds.items()
+        )
         return reused
 
     def describe(self) -> DataFrame:
@@ -214,15 +238,32 @@ class DatasetExport:
         rows = self.engineered if DATASETS[names[0]].engineered else self.cleaned
         self._together(partial(self._write_dataset, name, rows, run) for name in names)
 
+    def _divide_whole(self, names: Sequence[str], run: str) -> None:
+        """Write splits that are all cleaned or all engineered, from the files of their whole."""
+        kind, headers = DATASETS[names[0]], self.options.headers
+        rows = read_csv(self.spark, f"{self.out_dir}/{kind.whole}", headers, null_markers=())
+        rows = with_places(rows if kind.engineered else rows.drop(rows.columns[0]))
+        if self._assignments is None:
+            rows = hash_split(rows, "student_id").drop("bucket_no")
+        elif can_broadcast(self._assignments, "student_id"):
+            rows = split_by_group(rows, "student_id", self._assignments, broadcast=True)
+        else:
+            rows = split_by_group(rows, "student_id", self._assignments).repartition(PART)
+        home = translate(F.col("split_name"), {DATASETS[name].split_name: name for name in names})
+        rows = rows.withColumn("dataset", home).drop("split_name").where("dataset IS NOT NULL")
+        write_divided_csv(rows, "dataset", self.out_dir, names, headers, **self._codec)
+        for name in names:
+            files.write_marker(self.spark, f"{self.out_dir}/{name}/{RUN_MARKER}", run)
+
     def _write_dataset(self, name: str, rows: DataFrame, run: str) -> None:
         (engineered, split_name), folder = DATASETS[name], f"{self.out_dir}/{name}"
-        rows = rows.drop(*self.options.unwritten)
+        rows, headers = rows.drop(*self.options.unwritten), self.options.headers
         if split_name:
             rows = keep_equal(rows, "split_name", split_name)
         if engineered or split_name:
-            write_csv(rows.drop("split_name", "row_id", "copy_no"), folder, self.options.headers)
+            write_csv(rows.drop("split_name", "row_id", "copy_no"), folder, headers, **self._codec)
         else:
-            write_indexed_csv(rows.drop("split_name"), folder, "row_id", self.options.headers)
+            write_indexed_csv(rows.drop("split_name"), folder, "row_id", headers, **self._codec)
         files.write_marker(self.spark, f"{folder}/{RUN_MARKER}", run)
 
     def _run_of(self, folder: str) -> str | None:
