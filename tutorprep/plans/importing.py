@@ -14,7 +14,7 @@ from tutorprep.plans.validation import event_date_and_minute
 from tutorprep.sources.datasets import in_few_files, write_tables
 from tutorprep.sources.exports import read_log_csv
 from tutorprep.spec import TUTOR_LOG, LogSpec
-from tutorprep.workspace import scratch_space, stage
+from tutorprep.workspace import scratch_space
 
 _OWN_ID = "_own_row_id"
 
@@ -45,16 +45,17 @@ def import_exports(
     types = {_OWN_ID: "bigint"} if id_header else {}
     spec = _with_leading_id(spec, id_header) if id_header else spec
     time_column = {new: old for old, new in spec.renamed.items()}.get("event_time", "event_time")
+    _, minute = event_date_and_minute(named(time_column), spec)
+    options = {
+        "types": types,
+        "own_id": _OWN_ID if id_header else None,
+        "added": {"event_minute": minute},
+    }
     with scratch_space(spark):
-        exports = read_log_csv(spark, exports_dir, spec, separator=None, types=types)
+        exports = read_log_csv(spark, exports_dir, spec, separator=None, **options)
         exports.write_set_aside(out_dir)
         exports.protect(out_dir, ["log"])
-        _, minute = event_date_and_minute(named(time_column), spec)
-        rows = exports.rows.withColumns(
-            {"row_id": F.coalesce(*types, "row_id"), "event_minute": minute}
-        )
-        rows = rows.drop(_OWN_ID).withColumn("event_date", F.col("event_minute").cast("date"))
-        rows = stage(rows, "log")
+        rows = exports.rows.withColumn("event_date", F.col("event_minute").cast("date"))
 
         is_timed = F.col("event_minute").isNotNull()
         is_action = is_timed & F.col("student_id").isNotNull()

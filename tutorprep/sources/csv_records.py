@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tutorprep.functions.csv_text import ends_inside_quotes, likely_separator
 from tutorprep.functions.values import translate
-from tutorprep.operators.joins import lookup
+from tutorprep.operators.joins import lookup, screen_rows
 from tutorprep.workspace import stage
 
 MAX_RECORD_SETTING = "spark.tutorprep.maxRecordBytes"
@@ -139,7 +139,9 @@ def cut_records(lines: DataFrame, separators: Sequence[str] = (",",)) -> Records
     fate = F.when(~F.bool_or("closes"), "unclosed").when(F.sum("size") > limit, "runaway")
     damaged = parts.groupBy("home").agg(fate.alias("fate")).dropna()
     judged = lookup(parts.select("place", "home"), damaged, ["home"])
-    texts = lookup(marked, judged, ["place"], "inner")
+    hashed = F.xxhash64("place")
+    likely_parts, others = screen_rows(marked, hashed, parts.select(hashed))
+    texts = lookup(likely_parts, judged, ["place"], "inner")
 
     home, is_first = F.col("home"), F.col("home.place") == F.col("place")
     alone = F.struct("split", "place", (is_first & home["is_header"]).alias("is_header"))
@@ -154,7 +156,7 @@ def cut_records(lines: DataFrame, separators: Sequence[str] = (",",)) -> Records
     joined = stage(joined.select("*", "home.*").drop("home"), "joined-lines")
     is_runaway = F.col("fate").eqNullSafe("runaway")
     long_records = joined.where(~is_runaway & ~F.col("is_header"))
-    whole_lines = lookup(marked, parts.select("place"), ["place"], "left_anti")
+    whole_lines = lookup(likely_parts, parts.select("place"), ["place"], "left_anti").union(others)
     return Records(
         headers=joined.where("is_header").select("path", "separator", "record"),
         body=long_records.select(*_LINE, "record").union(whole_lines.select(*_LINE, "line")),

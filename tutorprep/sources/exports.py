@@ -10,7 +10,7 @@ import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorprep.files import exists
@@ -21,6 +21,7 @@ from tutorprep.functions.csv_text import (
     split_record,
     unique_names,
 )
+from tutorprep.functions.names import named
 from tutorprep.functions.values import names_that_hold
 from tutorprep.operators.blocks import Grouping, find_blocks
 from tutorprep.operators.columns import compute_once, free_names, move_first
@@ -40,8 +41,8 @@ USUAL_SEPARATORS = (",", "\t", ";")
 # taken to name no column, and so its file is reported as lacking them.
 MAX_COLUMNS = 10_000
 
-# Where a record stands: its file, its split of that file, and its number within the split.
-POSITION = ("_path", "_split", "_number")
+# Where a record stands: its file, its split of that file, and the place of its first line.
+POSITION = ("_path", "_split", "_place")
 
 
 class Exports(NamedTuple):
@@ -139,7 +140,7 @@ class ExportFiles:
         self.files = stage(checked.select(*report), "headers")
 
     def records(self, *of_file: Column) -> DataFrame:
-        """The accepted files' non-empty records, by split, with some values ``of_file``.
+        """The accepted files' non-empty records, with some values ``of_file``.
 
         ``fields`` is null if the record has more of them than its header.
         """
@@ -150,7 +151,7 @@ class ExportFiles:
         body = lookup(self._records.body, layouts, ["path"], "inner")
         body = body.withColumn("record", _without_return(F.col("record"))).where("record <> ''")
         fields = _fields(F.col("record"), self._separators, self._max_fields)
-        split = compute_once(body.repartition("path", "split"), {"fields": fields})
+        split = compute_once(body, {"fields": fields})
         return split.withColumn(
             "fields", F.when(F.size("fields") <= F.col("width"), F.col("fields"))
         )
@@ -188,30 +189,49 @@ def _pick_fields(
         **{f"bad_{name}": texts[name].isNotNull() & typed[name].isNull() for name in typed},
     }
     fits = F.col("reasons") == ""
-    in_split = Window.partitionBy("path", "split").orderBy("place")
-    number = F.count_if(fits).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
     return (
         records.withColumn("values", values)
         .withColumn("reasons", names_that_hold(faults))
         .withColumn("record", F.when(~fits, F.col("record")))
-        .withColumn("number", number)
         .select(
-            "path", "split", "number", "record", "reasons", "file_name", *(texts | typed).values()
+            "path", "split", "place", "record", "reasons", "file_name", *(texts | typed).values()
         )
         .toDF(*POSITION, "_record", "_reasons", "file_name", *columns)
     )
 
 
-def _number_in_file_order(rows: DataFrame) -> DataFrame:
-    """Turn each row's position into a ``row_id``, by adding up the sizes of the earlier splits."""
-    in_order = ["file_name", "_path", "_split"]
-    sizes = rows.groupBy(*in_order).count().withColumn("whole_log", F.lit(True))
-    scan = OrderedScan(stage(sizes, "split-sizes"))
+def _number_in_file_order(rows: DataFrame, own_id: str | None) -> DataFrame:
+    """Turn each row's position into a ``row_id``, unless it has one in the column ``own_id``.
+
+    The rows are not sorted for this. Each stretch of 64 lines is reduced to a word with a bit for
+    every row that begins in it, and only those words are put in file order and added up.
+    """
+    own = named(own_id) if own_id else F.lit(None).cast("bigint")
+    bit_no = F.col("_place").bitwiseAND(63).cast("int")
+    rows = rows.withColumn("_stretch", F.shiftright("_place", 6))
+    in_order = ["file_name", "_path", "_split", "_stretch"]
+    words = rows.groupBy(*in_order).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no)).alias("_begun"),
+        F.count("*").alias("count"),
+        F.bool_or(own.isNull()).alias("is_needed"),
+    )
+    scan = OrderedScan(stage(words.withColumn("whole_log", F.lit(True)), "stretches"))
     so_far = scan.over(["whole_log"], in_order).running_sum("count")
-    offsets = scan.with_columns({"row_id": so_far - F.col("count")})
-    numbered = lookup(rows, offsets.select("_path", "_split", "row_id"), ["_path", "_split"])
-    numbered = numbered.withColumn("row_id", F.col("row_id") + F.col("_number"))
-    return move_first(numbered, "row_id").drop(*POSITION)
+    ends = scan.with_columns({"_end": so_far}).where("is_needed")
+    ends = stage(ends.select("_stretch", "_begun", "_end"), "stretch-ends")
+
+    # A stretch that spans several splits has a word for each, and a row's own is that with its bit.
+    from_here = F.call_function("shiftrightunsigned", F.col("_begun"), bit_no)
+    numbered = (
+        lookup(rows.where(own.isNull()), ends, ["_stretch"], "inner")
+        .where(from_here.bitwiseAND(1) == 1)
+        .withColumn("row_id", F.col("_end") - F.bit_count(from_here))
+        .drop("_begun", "_end")
+    )
+    if own_id:
+        identified = rows.where(own.isNotNull()).withColumn("row_id", own)
+        numbered = numbered.union(identified).drop(own_id)
+    return move_first(numbered, "row_id").drop(*POSITION, "_stretch")
 
 
 def parse_exports(
@@ -222,13 +242,16 @@ def parse_exports(
     types: Mapping[str, str] | None = None,
     keep_unknown: bool = True,
     without: Collection[str] = (),
+    added: Mapping[str, Column] | None = None,
+    own_id: str | None = None,
 ) -> Exports:
     """Parse the lines of whole files, numbering the rows from 0 by file name and line.
 
     A file that lacks one of the spec's required columns is rejected, and other absent columns are
     null. Columns are text, unless ``types`` names a Spark type for them. Short records are padded
     with nulls; those with more fields than their header, or with a value that is not of its type,
-    are quarantined. The columns in ``without`` are left out of the rows.
+    are quarantined. The columns in ``without`` are left out of the rows, and the ``added`` ones are
+    computed along with the parsing. A value in the column ``own_id`` replaces the row's number.
     """
     source = ExportFiles(lines, spec.required_headers, separator)
     columns = {name: header for name, header in spec.headers.items() if name not in without}
@@ -237,10 +260,11 @@ def parse_exports(
     headers = F.lit(list(columns.values()))
     numbers = F.transform(headers, lambda name: (F.array_position("names", name) - 1).cast("int"))
     records = source.records(numbers.alias("field_numbers"))
-    parsed = stage(_pick_fields(records, columns, null_markers, types or {}), "records")
+    picked = _pick_fields(records, columns, null_markers, types or {})
+    parsed = stage(picked.withColumns(dict(added or {})), "records")
     unfit = F.col("_record").isNotNull()
     return Exports(
-        rows=_number_in_file_order(parsed.where(~unfit).drop("_record", "_reasons")),
+        rows=_number_in_file_order(parsed.where(~unfit).drop("_record", "_reasons"), own_id),
         quarantined=source.quarantined(
             parsed.where(unfit).select("file_name", "_record", "_reasons")
         ),
