@@ -111,7 +111,7 @@ class DatasetExport:
     ):
         self.out_dir = out_dir
         self.spark = log.sparkSession
-        self._log = clean_log(log, blocklist, options.spec)
+        self._log = clean_log(log, blocklist, options.spec, screened=True)
         self._assignments = assignments
         self.options = options
         self._codec = GZIP if options.compressed else {}

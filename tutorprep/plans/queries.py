@@ -65,11 +65,11 @@ def discover_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the log table to the seven datasets, and describe each."""
+    """Go from the log table to the seven datasets, in gzip parts, and describe each."""
     study = Study(spark, data_dir)
-    out_dir = study.new_folder("datasets")
-    manifest = export.export_datasets(study.log, study.blocklist, study.assignments, out_dir)
-    return manifest.drop("reused")
+    out_dir, options = study.new_folder("datasets"), ExportOptions(compressed=True)
+    lists = study.blocklist, study.assignments
+    return export.export_datasets(study.log, *lists, out_dir, options).drop("reused")
 
 
 def prepare_without_lists(spark: SparkSession, data_dir: str) -> DataFrame:
